@@ -4,17 +4,24 @@ A deployed logistic model is a few weights per class (``model_weights``) and a
 dictionary per coded column (``category_codes``); a deployed forest is one row
 per tree node (``forest_nodes``). These are model parameters, not data: they
 are read once on the driver, checked against a size bound, and turned into
-plain Catalyst expressions (arithmetic, ``CASE WHEN`` per tree, a literal map
-for the dictionary). Scoring is then a projection that runs inside whole-stage
-code generation on every executor, with no join, no shuffle and no Python.
+plain Catalyst expressions: arithmetic and a softmax for logistic models, a
+literal map for a dictionary. Scoring a logistic model is then a projection
+inside whole-stage code generation on every executor, with no join, no
+shuffle and no Python. A forest is walked by a vectorised Pandas UDF over
+node arrays (one numpy step per tree level per Arrow batch), because a
+compiled ``CASE WHEN`` per node outgrows the JVM's method size limit and
+interpreted higher-order functions are two orders of magnitude slower.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propensity.operators.indexing import CategoryDictionary, dictionary_from_codes, encode
 
@@ -22,6 +29,7 @@ from propensity.operators.indexing import CategoryDictionary, dictionary_from_co
 MAX_MODEL_ROWS = 200_000
 UNKNOWN_CLASS = "__unknown"
 TERMS = ("intercept", "age", "estimated_salary", "gender_code")
+FOREST_FEATURES = ("age", "estimated_salary", "gender_code")
 
 
 @dataclass(frozen=True)
@@ -141,28 +149,124 @@ def logistic_columns(model: DeployedLogistic, age: Column, salary: Column, code:
     }
 
 
-def _tree_expression(tree: dict[int, Node], node_id: int, features: dict[str, Column], depth: int = 0) -> Column:
-    node = tree[node_id]
-    if node.feature is None:
-        return F.array(*[F.lit(s) for s in node.shares])
-    if depth > 256:
-        raise ValueError("tree deeper than 256 levels")
-    value = features[node.feature]
-    if node.left_codes is not None:
-        goes_left = value.isin([float(c) for c in node.left_codes])
-    else:
-        goes_left = value <= F.lit(float(node.threshold))
-    return F.when(goes_left, _tree_expression(tree, node.left, features, depth + 1)).otherwise(
-        _tree_expression(tree, node.right, features, depth + 1)
-    )
+def _tree_arrays(tree: dict[int, Node]) -> tuple[list, int]:
+    """The tree as parallel arrays indexed by node position (root first), and its depth."""
+    positions: dict[int, int] = {}
+    order: list[int] = []
+    depth = 0
+    frontier = [(0, 0)]
+    while frontier:
+        node_id, level = frontier.pop()
+        if node_id in positions:
+            raise ValueError("tree nodes must form a tree")
+        positions[node_id] = len(order)
+        order.append(node_id)
+        depth = max(depth, level)
+        node = tree[node_id]
+        if node.feature is not None:
+            frontier += [(node.right, level + 1), (node.left, level + 1)]
+    features, thresholds, codes, lefts, rights, shares = [], [], [], [], [], []
+    width = max(len(n.shares) for n in tree.values() if n.shares is not None)
+    for node_id in order:
+        node = tree[node_id]
+        leaf = node.feature is None
+        features.append(-1 if leaf else FOREST_FEATURES.index(node.feature))
+        thresholds.append(float(node.threshold) if node.threshold is not None else 0.0)
+        codes.append([float(c) for c in node.left_codes] if node.left_codes is not None else [])
+        lefts.append(0 if leaf else positions[node.left])
+        rights.append(0 if leaf else positions[node.right])
+        shares.append(list(node.shares) if leaf else [0.0] * width)
+    return [features, thresholds, codes, lefts, rights, shares], depth
+
+
+@dataclass(frozen=True)
+class ForestArrays:
+    """All trees as padded node arrays, one row per tree, root at position 0."""
+
+    feature: np.ndarray  # (trees, nodes) int: feature index, -1 at leaves
+    threshold: np.ndarray  # (trees, nodes) float
+    categorical: np.ndarray  # (trees, nodes) bool: split on category membership
+    left_mask: np.ndarray  # (trees, nodes, categories) bool: category goes left
+    left: np.ndarray  # (trees, nodes) int
+    right: np.ndarray  # (trees, nodes) int
+    shares: np.ndarray  # (trees, nodes, classes) float, zero at inner nodes
+    depth: int
+
+
+def forest_arrays(model: DeployedForest) -> ForestArrays:
+    built = [_tree_arrays(tree) for tree in model.trees]
+    n_nodes = max(len(b[0][0]) for b in built)
+    n_trees = len(built)
+    width = len(model.class_values)
+    n_cats = 1 + max([int(c) for b in built for codes in b[0][2] for c in codes] + [model.gender.size])
+    feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
+    threshold = np.zeros((n_trees, n_nodes))
+    categorical = np.zeros((n_trees, n_nodes), dtype=bool)
+    left_mask = np.zeros((n_trees, n_nodes, n_cats), dtype=bool)
+    left = np.zeros((n_trees, n_nodes), dtype=np.int64)
+    right = np.zeros((n_trees, n_nodes), dtype=np.int64)
+    shares = np.zeros((n_trees, n_nodes, width))
+    for t, ((feats, thrs, codes, lefts, rights, leaf_shares), _) in enumerate(built):
+        m = len(feats)
+        feature[t, :m] = feats
+        threshold[t, :m] = thrs
+        left[t, :m] = lefts
+        right[t, :m] = rights
+        shares[t, :m, :] = np.asarray(leaf_shares)[:, :width]
+        for i, cs in enumerate(codes):
+            if cs:
+                categorical[t, i] = True
+                left_mask[t, i, [int(c) for c in cs]] = True
+    depth = max(b[1] for b in built)
+    return ForestArrays(feature, threshold, categorical, left_mask, left, right, shares, depth)
+
+
+def forest_walker(arrays: ForestArrays):
+    """A function from feature rows (n, 3) to summed leaf shares (n, classes).
+
+    Built as a closure over plain numpy arrays so that it pickles by value and
+    runs on executors that do not have this package installed.
+    """
+    feature, threshold, categorical = arrays.feature, arrays.threshold, arrays.categorical
+    left_mask, left, right, shares, depth = arrays.left_mask, arrays.left, arrays.right, arrays.shares, arrays.depth
+
+    def walk(x: np.ndarray) -> np.ndarray:
+        n = x.shape[0]
+        rows = np.arange(n)
+        votes = np.zeros((n, shares.shape[2]))
+        n_cats = left_mask.shape[2]
+        for t in range(feature.shape[0]):
+            pos = np.zeros(n, dtype=np.int64)
+            for _ in range(depth):
+                f = feature[t, pos]
+                value = x[rows, np.maximum(f, 0)]
+                code = np.nan_to_num(value, nan=-1.0).astype(np.int64)
+                in_range = (code >= 0) & (code < n_cats) & (code == value)
+                member = in_range & left_mask[t, pos, np.clip(code, 0, n_cats - 1)]
+                goes_left = np.where(categorical[t, pos], member, value <= threshold[t, pos])
+                step = np.where(goes_left, left[t, pos], right[t, pos])
+                pos = np.where(f >= 0, step, pos)
+            votes += shares[t, pos]
+        return votes
+
+    return walk
 
 
 def forest_votes(model: DeployedForest, age: Column, salary: Column, code: Column) -> Column:
-    """Per class, the sum over trees of the reached leaf's class shares."""
-    features = {"age": age.cast("double"), "estimated_salary": salary.cast("double"), "gender_code": code}
-    leaves = [_tree_expression(tree, 0, features) for tree in model.trees]
-    zero = F.array(*[F.lit(0.0) for _ in model.class_values])
-    return F.aggregate(F.array(*leaves), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+    """Per class, the sum over trees of the reached leaf's class shares.
+
+    A vectorised Pandas UDF: each Arrow batch walks all trees level by level
+    with numpy indexing. The node arrays travel with the task closure; their
+    size is bounded by ``MAX_MODEL_ROWS``.
+    """
+    walk = forest_walker(forest_arrays(model))
+
+    def votes(a: pd.Series, s: pd.Series, g: pd.Series) -> pd.Series:
+        x = np.column_stack([a.to_numpy(float), s.to_numpy(float), g.to_numpy(float)])
+        return pd.Series(list(walk(x)))
+
+    udf = F.pandas_udf(votes, T.ArrayType(T.DoubleType()))
+    return udf(age.cast("double"), salary.cast("double"), code.cast("double"))
 
 
 def forest_columns(votes: Column, model: DeployedForest) -> dict[str, Column]:

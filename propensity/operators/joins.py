@@ -60,12 +60,14 @@ def skew_safe_join(
     salts: int = 32,
     min_share: float = 0.01,
     keys: list | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``large`` joined to ``other`` on ``key`` with hot keys of ``large`` salted.
 
     ``how`` is 'inner' or 'left' (rows of ``large`` kept). Hot rows of ``large``
-    are spread over ``salts`` buckets by a hash of the whole row (stable under
-    task retries); the matching rows of ``other`` are copied to every bucket.
+    are spread over ``salts`` buckets by a hash of ``salt_by`` (default: the
+    whole row), which is stable under task retries; the matching rows of
+    ``other`` are copied to every bucket.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports 'inner' and 'left'")
@@ -74,7 +76,7 @@ def skew_safe_join(
         return large.join(other, on=key, how=how)
     is_hot = F.col(key).isin(hot)
     cold = large.where(~is_hot | F.col(key).isNull()).join(other.where(~is_hot), on=key, how=how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts)).cast("int")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or large.columns)]), F.lit(salts)).cast("int")
     large_hot = large.where(is_hot).withColumn("_salt", salt)
     other_hot = other.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     warm = large_hot.join(other_hot, on=[key, "_salt"], how=how).drop("_salt")

@@ -34,7 +34,7 @@ def pair_predictions(leads: DataFrame, predictions: DataFrame) -> DataFrame:
     """
     lead_rows = leads.select(*LEAD_ATTRIBUTES).where(F.col("user_id").isNotNull())
     predicted = predictions.select("user_id", "request_id", "predicted").where(F.col("user_id").isNotNull())
-    paired = skew_safe_join(predicted, lead_rows, "user_id", how="inner")
+    paired = skew_safe_join(predicted, lead_rows, "user_id", how="inner", salt_by=["request_id"])
     return paired.select(*LEAD_ATTRIBUTES, "request_id", "predicted")
 
 
