@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: either a double-quoted run (a doubled quote stands for a quote) or
-# anything up to the next comma; each field follows the line start or a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# anything up to the next comma; each field starts at the line start or right
+# after a comma (a lookbehind, so that empty fields are separate matches).
+_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
