@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.models import deployed
-from propensity.operators.requests import chosen_requests, not_scorable, scorable
+from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, not_scorable, scorable
 from propensity.sources import tables
 from propensity.storage import new_run_dir
 
@@ -65,12 +65,12 @@ def saved_logistic_predictions(
 ) -> DataFrame:
     """Chosen, scorable requests scored by a deployed logistic model (all columns)."""
     model = load_logistic(spark, data_dir, model_id)
-    return apply_logistic(scorable(chosen_requests(tables.score_requests(spark, data_dir))), model)
+    return apply_logistic(scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)), model)
 
 
 def saved_forest_predictions(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_FOREST) -> DataFrame:
     model = load_forest(spark, data_dir, model_id)
-    return apply_forest(scorable(chosen_requests(tables.score_requests(spark, data_dir))), model)
+    return apply_forest(scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)), model)
 
 
 def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame)
 
 
 def requests_not_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return not_scorable(chosen_requests(tables.score_requests(spark, data_dir)))
+    return not_scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS))
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

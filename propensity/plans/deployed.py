@@ -15,7 +15,7 @@ from propensity.models.deployed import logistic_columns
 from propensity.models.features import has_features
 from propensity.operators.joins import join_small, skew_safe_join
 from propensity.operators.metrics import binary_quality
-from propensity.operators.requests import chosen_requests, scorable
+from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, scorable
 from propensity.plans import common
 from propensity.plans.common import (
     DEFAULT_FOREST,
@@ -114,7 +114,7 @@ def metrics_by_dealer_saved(spark: SparkSession, data_dir: str, model_id: str =
 
 def request_predictions_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen scorable requests scored by every deployed model."""
-    requests = scorable(chosen_requests(tables.score_requests(spark, data_dir))).select(
+    requests = scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)).select(
         "request_id", "batch_id", "user_id", "gender", "age", "estimated_salary"
     )
     return common.all_deployed_predictions(spark, data_dir, requests)
@@ -156,7 +156,7 @@ def evaluate_dictionary_swap(spark: SparkSession, data_dir: str, model_id: str =
     """
     model = load_logistic(spark, data_dir, model_id)
     requests = tables.score_requests(spark, data_dir)
-    reused = apply_logistic(scorable(chosen_requests(requests)), model)
+    reused = apply_logistic(scorable(chosen_requests(requests, SCORING_COLUMNS)), model)
     batch_dict = batch_dictionaries(requests).select(
         "batch_id", "gender", F.col("batch_code").alias("_refit_code")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from propensity.models import training as ml
 from propensity.operators.profile import column_profile
 from propensity.operators.reconcile import RECONCILED_COLUMNS, reconcile
-from propensity.operators.requests import chosen_requests, not_scorable, scorable
+from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, not_scorable, scorable
 from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read
 from propensity.plans.reconciliation import write_cohorts
 from propensity.plans.training import holdout_quality, train_forest, train_logistic
@@ -44,7 +44,7 @@ def purchase_prediction_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     for name, trained in (("logistic", logistic), ("forest", forest)):
         record(f"holdout_quality_{name}", holdout_quality(trained), f"{out}/quality/{name}")
 
-    chosen = chosen_requests(tables.score_requests(spark, data_dir))
+    chosen = chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)
     record("requests_not_scored", not_scorable(chosen), f"{out}/predictions/not_scored")
     requests = scorable(chosen).select(*REQUEST_COLUMNS)
     predictions = {}

@@ -81,7 +81,7 @@ class IncrementalScorer:
             return 0
         todo = self.spark.createDataFrame([(b,) for b in batch_ids], self.RECORD_SCHEMA)
         rows = join_small(requests, todo, "batch_id", how="left_semi")
-        per_batch = latest_per_key(rows, REQUEST_KEY + ["batch_id"], ["received_at"])
+        per_batch = latest_per_key(rows, REQUEST_KEY + ["batch_id"], ["received_at"], strategy="window")
         scored = apply_logistic(scorable(per_batch), self.model).select(*SAVED_PREDICTION_COLUMNS, "received_at")
         write_batches(scored, self.predictions)
         todo.write.mode("append").parquet(self.record)
@@ -89,7 +89,7 @@ class IncrementalScorer:
 
     def table(self) -> DataFrame:
         stored = self.spark.read.parquet(self.predictions).withColumn("batch_id", F.col("batch_id").cast("long"))
-        return latest_per_key(stored, REQUEST_KEY, ARRIVAL_ORDER).select(*SAVED_PREDICTION_COLUMNS)
+        return latest_per_key(stored, REQUEST_KEY, ARRIVAL_ORDER, strategy="window").select(*SAVED_PREDICTION_COLUMNS)
 
 
 def score_new_batches_incremental(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:

@@ -17,7 +17,7 @@ from propensity.models import training as ml
 from propensity.models.features import holdout_side, rows_left_out, training_side, usable_leads, with_label
 from propensity.operators.indexing import CategoryDictionary, fit_dictionary
 from propensity.operators.metrics import binary_quality
-from propensity.operators.requests import chosen_requests, not_scorable, scorable
+from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, not_scorable, scorable
 from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read
 from propensity.sources import tables
 
@@ -149,7 +149,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_requests(spark: SparkSession, data_dir: str, trained: TrainedModel, job: str) -> DataFrame:
-    chosen = chosen_requests(tables.score_requests(spark, data_dir))
+    chosen = chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)
     out = run_dir(spark, job)
     not_scorable(chosen).write.mode("overwrite").parquet(f"{out}/not_scored")
     scored = ml.score(trained.model, scorable(chosen)).select(*REQUEST_COLUMNS, "prob_buy", "predicted")
@@ -190,7 +190,9 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests with the trained model and with its saved-and-reloaded copy."""
     trained = train_logistic(spark, data_dir)
     reloaded = PipelineModel.load(trained.path)
-    requests = scorable(chosen_requests(tables.score_requests(spark, data_dir))).select(*REQUEST_COLUMNS)
+    requests = scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)).select(
+        *REQUEST_COLUMNS
+    )
     before = ml.score(trained.model, requests).select(
         "request_id", F.col("prob_buy").alias("prob_before"), F.col("predicted").alias("predicted_before")
     )

@@ -49,7 +49,7 @@ class ScoredRequestLog:
         self.not_scored = CommitLog(spark, f"{folder}/not_scored")
 
     def on_batch(self, rows: DataFrame, epoch: int) -> None:
-        chosen = latest_per_key(rows, REQUEST_KEY, ARRIVAL_ORDER)
+        chosen = latest_per_key(rows, REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
         scored = apply_logistic(chosen, self.model).withColumn("scorable", has_features(chosen))
         for c in ("gender_code", "prob_buy", "predicted_class", "predicted"):
             scored = scored.withColumn(c, F.when(F.col("scorable"), F.col(c)))
@@ -57,7 +57,7 @@ class ScoredRequestLog:
         self.not_scored.append(chosen.where(~has_features(chosen)), epoch)
 
     def table(self) -> DataFrame:
-        latest = latest_per_key(self.log.read(), REQUEST_KEY, ARRIVAL_ORDER)
+        latest = latest_per_key(self.log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
         return latest.where(F.col("scorable"))
 
 
@@ -213,7 +213,7 @@ def score_stream_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     log = CommitLog(spark, f"{folder}/scored")
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
-        chosen = latest_per_key(rows, REQUEST_KEY, ARRIVAL_ORDER).select(*REQUEST_COLUMNS, *ARRIVAL_ORDER[:1])
+        chosen = latest_per_key(rows, REQUEST_KEY, ARRIVAL_ORDER, strategy="window").select(*REQUEST_COLUMNS, *ARRIVAL_ORDER[:1])
         usable = has_features(chosen)
         scored = score(model, chosen.where(usable)).select(*REQUEST_COLUMNS, "received_at", "prob_buy", "predicted")
         unscored = chosen.where(~usable).withColumn("prob_buy", F.lit(None).cast("double")).withColumn(
@@ -223,5 +223,5 @@ def score_stream_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
             unscored.withColumn("scorable", F.lit(False))), epoch)
 
     _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint")
-    latest = latest_per_key(log.read(), REQUEST_KEY, ARRIVAL_ORDER)
+    latest = latest_per_key(log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
     return latest.where(F.col("scorable")).select("request_id", "batch_id", "user_id", "prob_buy", "predicted")
