@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.timeparts import seconds_between
+from propensity.functions.timeparts import seconds_between, utc_date
 from propensity.models.features import has_features
 from propensity.operators.dedupe import latest_per_key
 from propensity.operators.keyed import COMMIT, CommitLog
@@ -152,7 +152,7 @@ def stream_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
-        log.append(rows.select(F.to_date(F.col("window.start")).alias("request_date"), "rows", "late_rows",
+        log.append(rows.select(utc_date(F.col("window.start")).alias("request_date"), "rows", "late_rows",
                                "max_delay_seconds"), epoch)
 
     _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint", per_day,
