@@ -40,15 +40,18 @@ def hot_keys(
 ) -> list:
     """Keys holding at least ``min_share`` of the rows of ``df``, from a sample.
 
-    At most ``1 / min_share`` keys can qualify, so the list is bounded.
+    Pass the cheapest frame that has the key's distribution, ideally the raw
+    key column of a table: its row count then comes from Parquet metadata and
+    the sample scan reads one column. At most ``1 / min_share`` keys can
+    qualify, so the collected list is bounded.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
+    total = df.count()
     if total == 0:
         return []
-    limit = max(2, int(min_share * total))
-    rows = counts.where(F.col("count") >= limit).orderBy(F.desc("count")).limit(int(1 / min_share)).collect()
+    threshold = max(2.0, min_share * total * sample_fraction)
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= threshold)
+    rows = counts.orderBy(F.desc("rows")).limit(int(1 / min_share)).collect()
     return [r[0] for r in rows]
 
 

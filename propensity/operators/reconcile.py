@@ -26,15 +26,16 @@ def reconcile(leads: DataFrame, predictions: DataFrame) -> DataFrame:
     return lead_rows.join(predicted, on="user_id", how="inner").select(*RECONCILED_COLUMNS)
 
 
-def pair_predictions(leads: DataFrame, predictions: DataFrame) -> DataFrame:
+def pair_predictions(leads: DataFrame, predictions: DataFrame, hot: list | None = None) -> DataFrame:
     """Every lead row with every predicted request of the same customer.
 
     The output legitimately holds a x r rows for a customer with a lead rows
-    and r requests, so hot customers are spread over salted tasks.
+    and r requests, so hot customers (``hot``, or found from a sample of the
+    predictions) are spread over salted tasks.
     """
     lead_rows = leads.select(*LEAD_ATTRIBUTES).where(F.col("user_id").isNotNull())
     predicted = predictions.select("user_id", "request_id", "predicted").where(F.col("user_id").isNotNull())
-    paired = skew_safe_join(predicted, lead_rows, "user_id", how="inner", salt_by=["request_id"])
+    paired = skew_safe_join(predicted, lead_rows, "user_id", how="inner", keys=hot, salt_by=["request_id"])
     return paired.select(*LEAD_ATTRIBUTES, "request_id", "predicted")
 
 

@@ -87,6 +87,13 @@ def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame)
     return out
 
 
+def hot_request_users(spark: SparkSession, data_dir: str) -> list:
+    """Customers holding a large share of scoring requests (such as walk-ins)."""
+    from propensity.operators.joins import hot_keys
+
+    return hot_keys(tables.score_requests(spark, data_dir).select("user_id"), "user_id")
+
+
 def requests_not_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS))
 

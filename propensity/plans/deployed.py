@@ -139,8 +139,9 @@ def prediction_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scored = request_predictions_all_models(spark, data_dir)
     latest = latest_outcomes(tables.outcomes(spark, data_dir)).select("user_id", "purchased")
+    hot = common.hot_request_users(spark, data_dir)
     joined = skew_safe_join(
-        scored.where(F.col("user_id").isNotNull()), latest, "user_id", how="inner", salt_by=["request_id"]
+        scored.where(F.col("user_id").isNotNull()), latest, "user_id", how="inner", keys=hot, salt_by=["request_id"]
     )
     quality = binary_quality(joined.withColumn("true_class", F.col("purchased")), "true_class", "predicted",
                              ["model_id"])

@@ -83,7 +83,8 @@ def export_cohorts(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_L
 def join_predictions_labels(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
     """Every lead row paired with every predicted request of its customer."""
     predictions = common.saved_logistic_predictions(spark, data_dir, model_id)
-    return pair_predictions(tables.leads(spark, data_dir), predictions)
+    hot = common.hot_request_users(spark, data_dir)
+    return pair_predictions(tables.leads(spark, data_dir), predictions, hot=hot)
 
 
 def conflicting_predictions(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
@@ -103,7 +104,10 @@ def unmatched_requests(spark: SparkSession, data_dir: str, model_id: str = DEFAU
         "request_id", "batch_id", "user_id"
     )
     known = tables.leads(spark, data_dir).select("user_id").distinct().withColumn("_known", F.lit(True))
-    flagged = skew_safe_join(predictions, known, "user_id", how="left", salt_by=["request_id"])
+    flagged = skew_safe_join(
+        predictions, known, "user_id", how="left", keys=common.hot_request_users(spark, data_dir),
+        salt_by=["request_id"]
+    )
     per_batch = flagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("scored"),
         F.sum(F.when(F.col("user_id").isNull(), 1).otherwise(0)).cast("long").alias("null_user"),
