@@ -77,7 +77,12 @@ def fit_logistic(
 
 
 def fit_forest(train: DataFrame, dictionary: CategoryDictionary, label_col: str = LABEL) -> PipelineModel:
-    """20-tree Gini forest, depth 10, bootstrap rows, gender split as a category."""
+    """20-tree Gini forest, depth 10, bootstrap rows, gender split as a category.
+
+    Node ids are cached per row and checkpointed every 10 levels (when the
+    session has a checkpoint folder), and each pass over the data grows more
+    nodes at once, which cuts the number of passes for deep trees.
+    """
     categories = dictionary.size + 1
     rf = RandomForestClassifier(
         featuresCol="features",
@@ -89,6 +94,9 @@ def fit_forest(train: DataFrame, dictionary: CategoryDictionary, label_col: str
         bootstrap=True,
         seed=FOREST_SEED,
         maxBins=max(32, categories),
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[gender_stage(dictionary), assembler(), rf]).fit(train)
 

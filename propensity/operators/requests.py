@@ -8,7 +8,6 @@ Requests whose chosen row lacks age or salary are counted but not scored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from propensity.models.features import has_features
 from propensity.operators.dedupe import latest_per_key

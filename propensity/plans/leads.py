@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.splitting import SPLIT_SEED, TRAIN_BUCKETS, split_bucket
 from propensity.models.features import rows_left_out, training_side, usable_leads
-from propensity.models.training import gender_stage
+from propensity.models.training import assembler, gender_stage
 from propensity.operators.dedupe import latest_per_key
-from propensity.operators.indexing import CategoryDictionary, fit_dictionary, label_index, value_counts
+from propensity.operators.indexing import CategoryDictionary, fit_dictionary, label_index
 from propensity.operators.joins import join_small
 from propensity.operators.keyed import CommitLog
 from propensity.operators.profile import column_profile
@@ -206,10 +207,6 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Built with the same MLlib stages the models use, then unpacked to doubles.
     """
-    from pyspark.ml.functions import vector_to_array
-
-    from propensity.models.training import assembler
-
     leads = tables.leads(spark, data_dir)
     usable = leads.where(F.col("age").isNotNull() & F.col("estimated_salary").isNotNull())
     coded = gender_stage(training_dictionary(leads)).transform(usable)

@@ -9,16 +9,26 @@ the restart guarantee the jobs rely on.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.timeparts import seconds_between, utc_date
 from propensity.models.features import has_features
+from propensity.models.training import score
 from propensity.operators.dedupe import latest_per_key
 from propensity.operators.keyed import COMMIT, CommitLog
 from propensity.operators.requests import ARRIVAL_ORDER, REQUEST_KEY
-from propensity.plans.common import DEFAULT_LOGISTIC, SAVED_PREDICTION_COLUMNS, apply_logistic, load_logistic, run_dir
+from propensity.plans.common import (
+    DEFAULT_LOGISTIC,
+    REQUEST_COLUMNS,
+    SAVED_PREDICTION_COLUMNS,
+    apply_logistic,
+    load_logistic,
+    run_dir,
+)
 from propensity.plans.outcomes import latest_outcomes
+from propensity.plans.training import train_logistic
 from propensity.sources import tables, uploads
 from propensity.streaming.runner import parquet_stream, run_until_caught_up
 
@@ -202,12 +212,6 @@ def score_stream_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     appends them to a commit log, from which the latest delivery per request
     is read.
     """
-    from pyspark.ml import PipelineModel
-
-    from propensity.models.training import score
-    from propensity.plans.common import REQUEST_COLUMNS
-    from propensity.plans.training import train_logistic
-
     model = PipelineModel.load(train_logistic(spark, data_dir).path)
     folder = run_dir(spark, "stream_trained_scoring")
     log = CommitLog(spark, f"{folder}/scored")
