@@ -102,7 +102,7 @@ def load_forest(nodes: DataFrame, codes: DataFrame, model_id: str) -> DeployedFo
             tuple(r["left_codes"]) if r["left_codes"] is not None else None,
             r["left_child"],
             r["right_child"],
-            tuple(float(s) for s in r["class_shares"]) if r["class_shares"] is not None else None,
+            tuple(r["class_shares"]) if r["class_shares"] is not None else None,
         )
     gender, class_values = _dictionaries(codes, model_id)
     return DeployedForest(model_id, tuple(trees[t] for t in sorted(trees)), gender, class_values)
@@ -150,32 +150,45 @@ def logistic_columns(model: DeployedLogistic, age: Column, salary: Column, code:
 
 
 def _tree_arrays(tree: dict[int, Node]) -> tuple[list, int]:
-    """The tree as parallel arrays indexed by node position (root first), and its depth."""
+    """The tree as parallel arrays indexed by node position, and its depth.
+
+    Position 0 is the root and position 1 an empty leaf that stands for any
+    node the table lacks (a missing root or child). A leaf without class
+    shares, or a walk that ends on the empty leaf, casts no vote. A numeric
+    split without a threshold sends every row right, as a SQL ``CASE`` would.
+    """
     positions: dict[int, int] = {}
-    order: list[int] = []
+    order: list[int | None] = []
     depth = 0
     frontier = [(0, 0)]
     while frontier:
         node_id, level = frontier.pop()
         if node_id in positions:
-            raise ValueError("tree nodes must form a tree")
+            continue
         positions[node_id] = len(order)
         order.append(node_id)
+        if len(order) == 1:
+            order.append(None)
         depth = max(depth, level)
-        node = tree[node_id]
-        if node.feature is not None:
-            frontier += [(node.right, level + 1), (node.left, level + 1)]
+        node = tree.get(node_id)
+        if node is not None and node.feature is not None:
+            for child in (node.right, node.left):
+                if child is not None and child in tree:
+                    frontier.append((child, level + 1))
+    if 0 not in tree:
+        order = [None, None]
     features, thresholds, codes, lefts, rights, shares = [], [], [], [], [], []
-    width = max(len(n.shares) for n in tree.values() if n.shares is not None)
+    width = max([len(n.shares) for n in tree.values() if n.shares is not None] + [1])
     for node_id in order:
-        node = tree[node_id]
-        leaf = node.feature is None
-        features.append(-1 if leaf else FOREST_FEATURES.index(node.feature))
-        thresholds.append(float(node.threshold) if node.threshold is not None else 0.0)
-        codes.append([float(c) for c in node.left_codes] if node.left_codes is not None else [])
-        lefts.append(0 if leaf else positions[node.left])
-        rights.append(0 if leaf else positions[node.right])
-        shares.append(list(node.shares) if leaf else [0.0] * width)
+        node = tree.get(node_id) if node_id is not None else None
+        inner = node is not None and node.feature is not None
+        features.append(FOREST_FEATURES.index(node.feature) if inner else -1)
+        thresholds.append(float(node.threshold) if inner and node.threshold is not None else float("nan"))
+        codes.append([float(c) for c in node.left_codes if c is not None] if inner and node.left_codes else [])
+        lefts.append(positions.get(node.left, 1) if inner else 0)
+        rights.append(positions.get(node.right, 1) if inner else 0)
+        leaf_shares = list(node.shares) if node is not None and not inner and node.shares is not None else []
+        shares.append([float(v) if v is not None else 0.0 for v in leaf_shares] + [0.0] * (width - len(leaf_shares)))
     return [features, thresholds, codes, lefts, rights, shares], depth
 
 
@@ -198,7 +211,7 @@ def forest_arrays(model: DeployedForest) -> ForestArrays:
     n_nodes = max(len(b[0][0]) for b in built)
     n_trees = len(built)
     width = len(model.class_values)
-    n_cats = 1 + max([int(c) for b in built for codes in b[0][2] for c in codes] + [model.gender.size])
+    n_cats = 1 + max([int(c) for b in built for codes in b[0][2] for c in codes if c >= 0] + [model.gender.size])
     feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
     threshold = np.zeros((n_trees, n_nodes))
     categorical = np.zeros((n_trees, n_nodes), dtype=bool)
@@ -212,11 +225,13 @@ def forest_arrays(model: DeployedForest) -> ForestArrays:
         threshold[t, :m] = thrs
         left[t, :m] = lefts
         right[t, :m] = rights
-        shares[t, :m, :] = np.asarray(leaf_shares)[:, :width]
+        block = np.asarray(leaf_shares, dtype=float)
+        cols = min(width, block.shape[1])
+        shares[t, :m, :cols] = block[:, :cols]
         for i, cs in enumerate(codes):
             if cs:
                 categorical[t, i] = True
-                left_mask[t, i, [int(c) for c in cs]] = True
+                left_mask[t, i, [int(c) for c in cs if 0 <= c < n_cats]] = True
     depth = max(b[1] for b in built)
     return ForestArrays(feature, threshold, categorical, left_mask, left, right, shares, depth)
 

@@ -106,3 +106,19 @@ def test_deployed_model_tables_score_every_usable_lead(spark, small_dir):
     assert len(logistic) == len(forest) == usable
     assert all(abs(sum(r.probability) - 1) < 1e-9 for r in logistic)
     assert all(abs(sum(r.votes) - 20) < 1e-9 for r in forest)
+
+
+def test_broken_forest_nodes_cast_no_vote(spark):
+    # Made-up damaged tree: a missing child, a split without threshold, a leaf without shares.
+    tree = {
+        0: Node("age", 40.0, None, 1, 2, None),
+        1: Node("estimated_salary", None, None, 3, 4, None),
+        2: Node("age", 60.0, None, 5, None, None),
+        4: Node(None, None, None, None, None, (0.25, 0.75, 0.0)),
+        5: Node(None, None, None, None, None, None),
+    }
+    model = DeployedForest("damaged", (tree,), GENDER, ("0", "1", "__unknown"))
+    rows = [(30, 1000, 0.0), (50, 1000, 0.0), (70, 1000, 0.0)]
+    df = spark.createDataFrame(rows, "age int, estimated_salary int, gender_code double")
+    got = [r.v for r in df.select(forest_votes(model, F.col("age"), F.col("estimated_salary"), F.col("gender_code")).alias("v")).collect()]
+    assert got == [[0.25, 0.75, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
