@@ -1,7 +1,9 @@
 -- Reconciled customers who bought.
 WITH chosen AS (SELECT * EXCLUDE (rn) FROM (
              SELECT *, request_id AS row_key,
-                    row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, batch_id DESC) AS rn
+                    row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, batch_id DESC,
+                                           user_id DESC NULLS LAST, gender DESC NULLS LAST,
+                                           age DESC NULLS LAST, estimated_salary DESC NULLS LAST) AS rn
              FROM score_requests) WHERE rn = 1),
 g AS (SELECT value, code FROM category_codes WHERE model_id = 'lr_2class_v2' AND column_name = 'gender'),
 k AS (SELECT CAST(count(*) AS DOUBLE) AS k FROM g),

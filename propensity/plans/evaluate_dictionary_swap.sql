@@ -1,7 +1,9 @@
 -- Per batch: requests whose gender code or prediction changes if the dictionary is refitted per batch.
 WITH chosen AS (SELECT * EXCLUDE (rn) FROM (
              SELECT *, request_id AS row_key,
-                    row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, batch_id DESC) AS rn
+                    row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, batch_id DESC,
+                                           user_id DESC NULLS LAST, gender DESC NULLS LAST,
+                                           age DESC NULLS LAST, estimated_salary DESC NULLS LAST) AS rn
              FROM score_requests) WHERE rn = 1),
 batch_counts AS (SELECT batch_id, gender, count(*) AS rows FROM score_requests WHERE gender IS NOT NULL
                  GROUP BY batch_id, gender),

@@ -1,7 +1,9 @@
 -- Per hour of request time and dealer: requests, scored requests and predicted buyers.
 WITH per_request AS (
   SELECT *, row_number() OVER (PARTITION BY hour_start, dealer_code, request_id
-                               ORDER BY received_at DESC, batch_id DESC) AS rn
+                               ORDER BY received_at DESC, batch_id DESC, user_id DESC NULLS LAST,
+                                        gender DESC NULLS LAST, age DESC NULLS LAST,
+                                        estimated_salary DESC NULLS LAST) AS rn
   FROM (SELECT *, make_timestamp(CAST(floor(epoch_us(requested_at) / 3600000000) AS BIGINT) * 3600000000) AS hour_start
         FROM score_requests)),
 chosen AS (SELECT *, request_id AS row_key FROM per_request WHERE rn = 1),

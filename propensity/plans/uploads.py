@@ -36,7 +36,8 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: data, blank, loaded, malformed and repeated lines."""
-    return uploads.load_summary(uploads.classify_lines(tables.csv_lines(spark, data_dir)))
+    lines = tables.csv_lines(spark, data_dir)
+    return uploads.load_summary(lines, uploads.classify_lines(lines))
 
 
 def normalize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,25 +149,32 @@ def quarantined(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_summary(classified: DataFrame) -> DataFrame:
-    """Per file: data, blank, loaded, malformed and repeated lines.
+def load_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per upload file: data, blank, loaded, malformed and repeated lines.
 
     Repeats are counted per (file, text) first, so a file full of one line
-    combines map-side.
+    combines map-side. Files with a header and no data lines report zeros.
     """
+    files = (
+        lines.where(file_kind(F.col("file_name")).isNotNull())
+        .groupBy("file_name")
+        .agg(F.first("loaded_at").alias("loaded_at"))
+    )
     per_text = classified.groupBy("file_name", "text").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("loaded_at").alias("loaded_at"),
         F.sum(F.when(F.col("status") == LOADED, 1).otherwise(0)).alias("loaded"),
         F.sum(F.when(F.col("status") == BLANK, 1).otherwise(0)).alias("blank"),
     )
-    return per_text.groupBy("file_name").agg(
-        F.first("loaded_at").alias("loaded_at"),
-        F.sum("copies").cast("long").alias("data_lines"),
-        F.sum("blank").cast("long").alias("blank_lines"),
-        F.sum("loaded").cast("long").alias("loaded_rows"),
-        (F.sum("copies") - F.sum("loaded") - F.sum("blank")).cast("long").alias("malformed_lines"),
-        F.sum(F.when(F.col("text") != "", F.col("copies") - 1).otherwise(0)).cast("long").alias("repeated_lines"),
+    per_file = per_text.groupBy("file_name").agg(
+        F.sum("copies").alias("data_lines"),
+        F.sum("blank").alias("blank_lines"),
+        F.sum("loaded").alias("loaded_rows"),
+        (F.sum("copies") - F.sum("loaded") - F.sum("blank")).alias("malformed_lines"),
+        F.sum(F.when(F.col("text") != "", F.col("copies") - 1).otherwise(0)).alias("repeated_lines"),
+    )
+    counts = ["data_lines", "blank_lines", "loaded_rows", "malformed_lines", "repeated_lines"]
+    return files.join(per_file, "file_name", "left").select(
+        "file_name", "loaded_at", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 

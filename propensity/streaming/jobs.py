@@ -115,7 +115,12 @@ def stream_hourly_scoring_counts(spark: SparkSession, data_dir: str, model_id: s
         scored = apply_logistic(stream, model).withColumn(
             "predicted", F.when(has_features(stream), F.col("predicted"))
         )
-        latest = F.max(F.struct("received_at", "batch_id", "predicted", has_features(stream).alias("scored")))
+        latest = F.max(
+            F.struct(
+                "received_at", "batch_id", "user_id", "gender", "age", "estimated_salary", "predicted",
+                has_features(stream).alias("scored"),
+            )
+        )
         return (
             scored.withWatermark("requested_at", REQUEST_LATENESS)
             .groupBy(F.window("requested_at", "1 hour"), "dealer_code", "request_id")

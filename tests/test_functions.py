@@ -30,6 +30,7 @@ def test_split_fields_handles_quotes_and_empty_fields(spark):
         ('1,"Male",30,40000', ["1", "Male", "30", "40000"]),
         ('2,"Doe, Jane",,5', ["2", "Doe, Jane", "", "5"]),
         ('3,"say ""hi""",1,', ["3", 'say "hi"', "1", ""]),
+        ('4,"Male"x,1', ["4", '"Male"x', "1"]),
         (",,", ["", "", ""]),
         ("one", ["one"]),
     ]

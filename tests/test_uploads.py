@@ -79,7 +79,7 @@ def test_lines_load_or_are_quarantined_with_a_reason(spark):
         ("leads-0000003.csv", 2): "bad_header",
         ("score-0000004.csv", 2): "bad_header",
     }
-    summary = {r.file_name.split("/")[-1]: r for r in uploads.load_summary(classified).collect()}
+    summary = {r.file_name.split("/")[-1]: r for r in uploads.load_summary(lines_frame(spark), classified).collect()}
     first = summary["leads-0000001.csv"]
     assert (first.data_lines, first.blank_lines, first.loaded_rows, first.malformed_lines, first.repeated_lines) == (
         11, 1, 4, 6, 1)
