@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from propensity.storage import path_exists
+
 COMMIT = "commit"
 
 
@@ -28,15 +30,9 @@ class CommitLog:
         """Write ``rows`` as commit number ``commit``, replacing an earlier try."""
         rows.write.mode("overwrite").parquet(self.commit_path(commit))
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
     def read(self, with_commit: bool = False) -> DataFrame:
         """All committed rows (and the commit number when asked)."""
-        if not self._exists():
+        if not path_exists(self.spark, self.path):
             if self.schema is None:
                 raise FileNotFoundError(self.path)
             empty = self.spark.createDataFrame([], self.schema)

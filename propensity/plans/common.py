@@ -89,8 +89,12 @@ def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame)
 
 
 def hot_request_users(spark: SparkSession, data_dir: str) -> list:
-    """Customers holding a large share of scoring requests (such as walk-ins)."""
-    return hot_keys(tables.score_requests(spark, data_dir).select("user_id"), "user_id")
+    """Customers holding a large share of scoring requests (such as walk-ins).
+
+    Found from a sample of the table's files, reading the key column only.
+    """
+    sample = tables.sample_files(spark, tables.score_requests(spark, data_dir)).select("user_id")
+    return hot_keys(sample, "user_id", sample_fraction=1.0)
 
 
 def requests_not_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from propensity.operators.requests import ARRIVAL_ORDER, REQUEST_KEY, scorable
 from propensity.plans import common
 from propensity.plans.common import DEFAULT_LOGISTIC, SAVED_PREDICTION_COLUMNS, apply_logistic, load_logistic, run_dir
 from propensity.sources import tables
+from propensity.storage import checkpoint, path_exists
 
 
 def write_batches(predictions: DataFrame, path: str) -> None:
@@ -65,27 +66,30 @@ class IncrementalScorer:
         self.data_dir = data_dir
 
     def completed(self) -> DataFrame:
-        try:
+        if path_exists(self.spark, self.record):
             return self.spark.read.schema(self.RECORD_SCHEMA).parquet(self.record)
-        except Exception:
-            return self.spark.createDataFrame([], self.RECORD_SCHEMA)
+        return self.spark.createDataFrame([], self.RECORD_SCHEMA)
 
     def run(self, max_batches: int | None = None) -> int:
-        """Score pending batches (at most ``max_batches`` of them); returns how many."""
+        """Score pending batches (at most ``max_batches`` of them); returns how many.
+
+        The pending batch ids stay on the executors: they are checkpointed
+        once, so the scoring write and the record append see the same set.
+        """
         requests = tables.score_requests(self.spark, self.data_dir)
         pending = requests.select("batch_id").distinct().join(self.completed(), "batch_id", "left_anti")
         if max_batches is not None:
             pending = pending.orderBy("batch_id").limit(max_batches)
-        batch_ids = [r[0] for r in pending.collect()]
-        if not batch_ids:
+        pending = checkpoint(pending)
+        count = pending.count()
+        if count == 0:
             return 0
-        todo = self.spark.createDataFrame([(b,) for b in batch_ids], self.RECORD_SCHEMA)
-        rows = join_small(requests, todo, "batch_id", how="left_semi")
+        rows = join_small(requests, pending, "batch_id", how="left_semi")
         per_batch = latest_per_key(rows, REQUEST_KEY + ["batch_id"], ["received_at"], strategy="window")
         scored = apply_logistic(scorable(per_batch), self.model).select(*SAVED_PREDICTION_COLUMNS, "received_at")
         write_batches(scored, self.predictions)
-        todo.write.mode("append").parquet(self.record)
-        return len(batch_ids)
+        pending.write.mode("append").parquet(self.record)
+        return count
 
     def table(self) -> DataFrame:
         stored = self.spark.read.parquet(self.predictions).withColumn("batch_id", F.col("batch_id").cast("long"))

@@ -7,6 +7,8 @@ the Parquet scan of whatever query uses them.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 
 LEADS = "leads"
@@ -27,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def sample_files(spark: SparkSession, df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """``df``'s table read from a seeded sample of its files (at least one).
+
+    For cheap statistics such as hot-key detection: unlike a row sample,
+    which still reads every row, this reads only the sampled files.
+    """
+    files = sorted(df.inputFiles())
+    if len(files) <= 1:
+        return df
+    rng = random.Random(seed)
+    chosen = [f for f in files if rng.random() < fraction] or [files[rng.randrange(len(files))]]
+    return spark.read.schema(df.schema).parquet(*chosen)
+
+
 def leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LEADS)
 

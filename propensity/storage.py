@@ -41,3 +41,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    return _status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return bool(status is not None and status.isDirectory())
