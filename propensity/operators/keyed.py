@@ -1,26 +1,37 @@
-"""Keyed tables kept as a commit log, merged on read.
+"""Keyed tables kept as a commit log, merged on read, with snapshots.
 
 A merge appends its rows as one commit folder; writing the same commit again
 replaces that folder, so a retried batch or a replayed stream epoch never
 doubles rows. Readers reduce the log to one row per key with an aggregation
 (see ``dedupe.latest_per_key``), which combines map-side. Appends cost only
 the size of the new batch, however large the table grows.
+
+So that reads do not grow with the number of commits, ``compact`` writes the
+reduced table as a snapshot that covers every commit up to the newest one;
+later reads take the newest snapshot plus only the commit folders after it
+(found by partition pruning). Compaction never deletes anything: older
+commits and snapshots stay until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensity.storage import path_exists
 
 COMMIT = "commit"
+UPTO = "upto"
 
 
 class CommitLog:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.schema = schema
 
     def commit_path(self, commit: int) -> str:
@@ -30,12 +41,39 @@ class CommitLog:
         """Write ``rows`` as commit number ``commit``, replacing an earlier try."""
         rows.write.mode("overwrite").parquet(self.commit_path(commit))
 
+    def _latest_snapshot(self) -> int | None:
+        if not path_exists(self.spark, self.snapshots):
+            return None
+        found = self.spark.read.parquet(self.snapshots).agg(F.max(UPTO)).first()[0]
+        return int(found) if found is not None else None
+
     def read(self, with_commit: bool = False) -> DataFrame:
         """All committed rows (and the commit number when asked)."""
         if not path_exists(self.spark, self.path):
             if self.schema is None:
                 raise FileNotFoundError(self.path)
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn(COMMIT, empty[empty.columns[0]].cast("long") * 0) if with_commit else empty
+            empty = self.spark.createDataFrame([], self.schema).withColumn(COMMIT, F.lit(0).cast("int"))
+            return empty if with_commit else empty.drop(COMMIT)
         df = self.spark.read.parquet(self.path)
+        upto = self._latest_snapshot()
+        if upto is not None:
+            base = self.spark.read.parquet(f"{self.snapshots}/{UPTO}={upto:012d}").withColumn(
+                COMMIT, F.col(COMMIT).cast(df.schema[COMMIT].dataType)
+            )
+            df = base.unionByName(df.where(F.col(COMMIT) > upto))
         return df if with_commit else df.drop(COMMIT)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Snapshot ``reduce`` of the rows (with their commit numbers) so far.
+
+        ``reduce`` must keep the ``commit`` column and be idempotent, such as
+        keeping the latest row per key. Returns the commit the snapshot covers.
+        """
+        if not path_exists(self.spark, self.path):
+            return None
+        rows = self.read(with_commit=True)
+        upto = rows.agg(F.max(COMMIT)).first()[0]
+        if upto is None:
+            return None
+        reduce(rows).write.mode("overwrite").parquet(f"{self.snapshots}/{UPTO}={int(upto):012d}")
+        return int(upto)

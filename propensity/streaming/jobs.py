@@ -36,6 +36,17 @@ from propensity.streaming.runner import parquet_stream, run_until_caught_up
 # 36 hours after they were made).
 REQUEST_LATENESS = "37 hours"
 RUNS = 2
+# Snapshot each commit log every this many epochs, so reads stay bounded.
+COMPACT_EVERY = 50
+
+
+def maybe_compact(log: CommitLog, epoch: int, reduce) -> None:
+    if epoch > 0 and epoch % COMPACT_EVERY == 0:
+        log.compact(reduce)
+
+
+def _latest_request(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
 
 
 def _run(spark: SparkSession, source: str, on_batch, checkpoint: str, transform=None, mode: str = "append") -> None:
@@ -65,6 +76,7 @@ class ScoredRequestLog:
             scored = scored.withColumn(c, F.when(F.col("scorable"), F.col(c)))
         self.log.append(scored.drop("probability"), epoch)
         self.not_scored.append(chosen.where(~has_features(chosen)), epoch)
+        maybe_compact(self.log, epoch, _latest_request)
 
     def table(self) -> DataFrame:
         latest = latest_per_key(self.log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
@@ -127,6 +139,8 @@ def stream_hourly_scoring_counts(spark: SparkSession, data_dir: str, model_id: s
             .agg(latest.alias("latest"))
         )
 
+    keys = ["window_start", "dealer_code", "request_id"]
+
     def on_batch(rows: DataFrame, epoch: int) -> None:
         log.append(
             rows.select(
@@ -138,10 +152,11 @@ def stream_hourly_scoring_counts(spark: SparkSession, data_dir: str, model_id: s
             ),
             epoch,
         )
+        maybe_compact(log, epoch, lambda r: latest_per_key(r, keys, [COMMIT]))
 
     _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint",
          per_request, "update")
-    per_key = _latest_commit(log, ["window_start", "dealer_code", "request_id"])
+    per_key = _latest_commit(log, keys)
     return per_key.groupBy("window_start", "dealer_code").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.when(F.col("scored"), 1).otherwise(0)).cast("long").alias("scored"),
@@ -169,6 +184,7 @@ def stream_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def on_batch(rows: DataFrame, epoch: int) -> None:
         log.append(rows.select(utc_date(F.col("window.start")).alias("request_date"), "rows", "late_rows",
                                "max_delay_seconds"), epoch)
+        maybe_compact(log, epoch, lambda r: latest_per_key(r, ["request_date"], [COMMIT]))
 
     _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint", per_day,
          "update")
@@ -182,6 +198,7 @@ def stream_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
         log.append(rows.where(F.col("purchased").isNotNull()).dropDuplicates(), epoch)
+        maybe_compact(log, epoch, lambda r: r.dropDuplicates([c for c in r.columns if c != COMMIT]))
 
     _run(spark, tables.table_path(data_dir, tables.OUTCOMES), on_batch, f"{folder}/checkpoint")
     return latest_outcomes(log.read())
@@ -230,6 +247,7 @@ def score_stream_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         log.append(scored.withColumn("scorable", F.lit(True)).unionByName(
             unscored.withColumn("scorable", F.lit(False))), epoch)
+        maybe_compact(log, epoch, _latest_request)
 
     _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint")
     latest = latest_per_key(log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")

@@ -114,3 +114,23 @@ def test_label_index_ties_compare_as_text(spark):
     df = spark.createDataFrame([(2,), (10,), (None,)], "purchased int")
     got = {r.value: (r.code_by_frequency, r.code_by_value) for r in label_index(df, "purchased").collect()}
     assert got == {"10": (0.0, 1.0), "2": (1.0, 0.0)}
+
+
+def test_commit_log_replays_and_snapshots(spark, tmp_path):
+    from propensity.operators.keyed import COMMIT, CommitLog
+
+    log = CommitLog(spark, str(tmp_path / "log"))
+    schema = "k int, v int"
+    log.append(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    log.append(spark.createDataFrame([(1, 11)], schema), 1)
+    log.append(spark.createDataFrame([(1, 11)], schema), 1)
+
+    def latest(rows):
+        return latest_per_key(rows, ["k"], [COMMIT])
+
+    assert sorted(tuple(r) for r in latest(log.read(with_commit=True)).drop(COMMIT).collect()) == [(1, 11), (2, 20)]
+    assert log.compact(latest) == 1
+    log.append(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
+    got = sorted(tuple(r) for r in latest(log.read(with_commit=True)).drop(COMMIT).collect())
+    assert got == [(1, 11), (2, 21), (3, 30)]
+    assert log.read().count() == 4

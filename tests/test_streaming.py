@@ -48,7 +48,11 @@ def model_dir(spark, small_dir, tmp_path):
     return str(folder)
 
 
-def test_scoring_stream_keeps_latest_delivery_across_restarts(spark, model_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_scoring_stream_keeps_latest_delivery_across_restarts(spark, model_dir, tmp_path, monkeypatch, compact_every):
+    from propensity.streaming import jobs
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", compact_every)
     source = tmp_path / "incoming"
     log = ScoredRequestLog(spark, str(tmp_path / "out"), "lr_2class_v2", model_dir)
     checkpoint = str(tmp_path / "checkpoint")
