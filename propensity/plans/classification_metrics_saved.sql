@@ -109,16 +109,16 @@ result_d AS (SELECT c.*, 'rf_3class_v1' AS model_id,
 scored AS (SELECT * FROM result_a UNION ALL BY NAME SELECT * FROM result_b
                 UNION ALL BY NAME SELECT * FROM result_c UNION ALL BY NAME SELECT * FROM result_d)
 SELECT model_id, count(*) AS n,
-       sum(CASE WHEN purchased = 0 AND predicted_class = 0 THEN 1 ELSE 0 END) AS true_neg,
-       sum(CASE WHEN purchased = 0 AND predicted_class = 1 THEN 1 ELSE 0 END) AS false_pos,
-       sum(CASE WHEN purchased = 1 AND predicted_class = 0 THEN 1 ELSE 0 END) AS false_neg,
-       sum(CASE WHEN purchased = 1 AND predicted_class = 1 THEN 1 ELSE 0 END) AS true_pos,
-       (sum(CASE WHEN purchased = 0 AND predicted_class = 0 THEN 1 ELSE 0 END) + sum(CASE WHEN purchased = 1 AND predicted_class = 1 THEN 1 ELSE 0 END)) / count(*) AS accuracy,
-       (sum(CASE WHEN purchased = 0 THEN 1 ELSE 0 END) *
-          coalesce(2.0 * sum(CASE WHEN purchased = 0 AND predicted_class = 0 THEN 1 ELSE 0 END)
-                   / nullif(sum(CASE WHEN purchased = 0 THEN 1 ELSE 0 END) + sum(CASE WHEN predicted_class = 0 THEN 1 ELSE 0 END), 0), 0)
-        + sum(CASE WHEN purchased = 1 THEN 1 ELSE 0 END) *
-          coalesce(2.0 * sum(CASE WHEN purchased = 1 AND predicted_class = 1 THEN 1 ELSE 0 END)
-                   / nullif(sum(CASE WHEN purchased = 1 THEN 1 ELSE 0 END) + sum(CASE WHEN predicted_class = 1 THEN 1 ELSE 0 END), 0), 0)
+       CAST(sum(CASE WHEN purchased = 0 AND predicted_class = 0 THEN 1 ELSE 0 END) AS BIGINT) AS true_neg,
+       CAST(sum(CASE WHEN purchased = 0 AND predicted_class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS false_pos,
+       CAST(sum(CASE WHEN purchased = 1 AND predicted_class = 0 THEN 1 ELSE 0 END) AS BIGINT) AS false_neg,
+       CAST(sum(CASE WHEN purchased = 1 AND predicted_class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS true_pos,
+       (CAST(sum(CASE WHEN purchased = 0 AND predicted_class = 0 THEN 1 ELSE 0 END) AS BIGINT) + CAST(sum(CASE WHEN purchased = 1 AND predicted_class = 1 THEN 1 ELSE 0 END) AS BIGINT)) / count(*) AS accuracy,
+       (CAST(sum(CASE WHEN purchased = 0 THEN 1 ELSE 0 END) AS BIGINT) *
+          coalesce(2.0 * CAST(sum(CASE WHEN purchased = 0 AND predicted_class = 0 THEN 1 ELSE 0 END) AS BIGINT)
+                   / nullif(CAST(sum(CASE WHEN purchased = 0 THEN 1 ELSE 0 END) AS BIGINT) + CAST(sum(CASE WHEN predicted_class = 0 THEN 1 ELSE 0 END) AS BIGINT), 0), 0)
+        + CAST(sum(CASE WHEN purchased = 1 THEN 1 ELSE 0 END) AS BIGINT) *
+          coalesce(2.0 * CAST(sum(CASE WHEN purchased = 1 AND predicted_class = 1 THEN 1 ELSE 0 END) AS BIGINT)
+                   / nullif(CAST(sum(CASE WHEN purchased = 1 THEN 1 ELSE 0 END) AS BIGINT) + CAST(sum(CASE WHEN predicted_class = 1 THEN 1 ELSE 0 END) AS BIGINT), 0), 0)
        ) / count(*) AS weighted_f1
 FROM scored GROUP BY model_id

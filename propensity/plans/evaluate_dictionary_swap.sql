@@ -35,6 +35,6 @@ ranked AS (SELECT row_key, class_index,
            FROM margins),
 picks AS (SELECT row_key, max(CASE WHEN r1 = 1 THEN class_index END) AS p1, max(CASE WHEN r2 = 1 THEN class_index END) AS p2
           FROM ranked GROUP BY row_key)
-SELECT c.batch_id, count(*) AS scored, sum(CASE WHEN c.reused <> c.refit THEN 1 ELSE 0 END) AS changed_code,
-       sum(CASE WHEN p.p1 <> p.p2 THEN 1 ELSE 0 END) AS changed_prediction
+SELECT c.batch_id, count(*) AS scored, CAST(sum(CASE WHEN c.reused <> c.refit THEN 1 ELSE 0 END) AS BIGINT) AS changed_code,
+       CAST(sum(CASE WHEN p.p1 <> p.p2 THEN 1 ELSE 0 END) AS BIGINT) AS changed_prediction
 FROM coded c JOIN picks p USING (row_key) GROUP BY c.batch_id

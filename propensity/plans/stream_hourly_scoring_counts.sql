@@ -24,6 +24,6 @@ scored AS (SELECT c.hour_start, c.dealer_code, c.request_id,
                   c.age IS NOT NULL AND c.estimated_salary IS NOT NULL AS usable
            FROM chosen c LEFT JOIN g ON c.gender = g.value CROSS JOIN k)
 SELECT hour_start AS window_start, dealer_code, count(*) AS requests,
-       sum(CASE WHEN usable THEN 1 ELSE 0 END) AS scored,
-       sum(CASE WHEN usable AND predicted_class = (SELECT class_index FROM buy) THEN 1 ELSE 0 END) AS predicted_buyers
+       CAST(sum(CASE WHEN usable THEN 1 ELSE 0 END) AS BIGINT) AS scored,
+       CAST(sum(CASE WHEN usable AND predicted_class = (SELECT class_index FROM buy) THEN 1 ELSE 0 END) AS BIGINT) AS predicted_buyers
 FROM scored GROUP BY hour_start, dealer_code
