@@ -134,3 +134,15 @@ def test_commit_log_replays_and_snapshots(spark, tmp_path):
     got = sorted(tuple(r) for r in latest(log.read(with_commit=True)).drop(COMMIT).collect())
     assert got == [(1, 11), (2, 21), (3, 30)]
     assert log.read().count() == 4
+
+
+@pytest.mark.parametrize("counts", [(72, 6, 11, 28), (70, 8, 6, 33), (5, 0, 7, 0)])
+def test_weighted_f1_equals_mllib_evaluator(spark, counts):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    rows = [(float(y), float(p)) for y, p in _expand(*counts)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = binary_quality(df, "label", "prediction").first()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert ours.weighted_f1 == pytest.approx(evaluator.setMetricName("f1").evaluate(df), abs=1e-12)
+    assert ours.accuracy == pytest.approx(evaluator.setMetricName("accuracy").evaluate(df), abs=1e-12)

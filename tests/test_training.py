@@ -107,3 +107,52 @@ def test_train_evaluate_on_leads_beats_majority(spark, small_dir):
         row = job(spark, small_dir).first()
         n1 = row.holdout_buyers
         assert row.weighted_f1 > majority_weighted_f1(row.holdout_rows - n1, n1)
+
+
+def reference_multinomial(x, y, classes, l1=0.016, l2=0.002, iters=30000):
+    """Multinomial elastic-net logistic regression by accelerated proximal gradient.
+
+    Same penalty as the binomial solver, over all class weights; intercepts
+    free and reported centred to sum zero.
+    """
+    sigma = x.std(axis=0, ddof=1)
+    scale = np.where(sigma > 0, sigma, 1.0)
+    z = x / scale
+    mean = z.mean(axis=0)
+    zc = z - mean
+    n, d = zc.shape
+    onehot = np.eye(classes)[y]
+    a = np.hstack([np.ones((n, 1)), zc])
+    step = 1 / (np.linalg.eigvalsh(a.T @ a / n).max() + 2 * l2)
+    theta = np.zeros((d + 1, classes))
+    prev = theta.copy()
+    for k in range(1, iters + 1):
+        look = theta + (k - 1) / (k + 2) * (theta - prev)
+        m = a @ look
+        p = np.exp(m - m.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        grad = a.T @ (p - onehot) / n
+        grad[1:] += 2 * l2 * look[1:]
+        nxt = look - step * grad
+        nxt[1:] = np.sign(nxt[1:]) * np.maximum(np.abs(nxt[1:]) - step * l1, 0)
+        prev, theta = theta, nxt
+    w = theta[1:] / scale[:, None]
+    b = theta[0] - mean @ theta[1:]
+    return b - b.mean(), w
+
+
+def test_multinomial_fit_is_the_elastic_net_minimiser(spark):
+    df = made_leads(spark, n=500, seed=21)
+    # Made-up third class: a few rows relabelled so that all three classes occur.
+    df = df.withColumn("label3", F.when(F.col("user_id") % 9 == 0, 2.0).otherwise(F.col("label")))
+    dictionary = fit_dictionary(df, "gender")
+    model = ml.fit_logistic(df, dictionary, family="multinomial", label_col="label3")
+    got = {(r.class_index, r.term): r.weight for r in ml.logistic_terms(spark, model).collect()}
+    pdf = df.toPandas()
+    codes = pdf["gender"].map({g: i for i, g in enumerate(dictionary.labels)}).fillna(dictionary.size)
+    x = np.column_stack([pdf["age"], pdf["estimated_salary"], codes]).astype(float)
+    b, w = reference_multinomial(x, pdf["label3"].to_numpy(int), 3)
+    for c in range(3):
+        expected = dict(zip(ml.TERMS, [b[c], *w[:, c]]))
+        for term, value in expected.items():
+            assert got[(c, term)] == pytest.approx(value, rel=1e-3, abs=1e-6), (c, term)
