@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propensity.models import training as ml
 from propensity.models.features import holdout_side, rows_left_out, training_side, usable_leads, with_label
@@ -49,15 +50,30 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, in
     return training_side(usable), holdout_side(usable), left_out
 
 
+def _keep(spark: SparkSession, trained: TrainedModel, job: str) -> None:
+    """Save the pipeline (dictionary included) and a one-row training summary."""
+    folder = run_dir(spark, job)
+    trained.path = f"{folder}/model"
+    trained.model.write().overwrite().save(trained.path)
+    summary = T.StructType(
+        [
+            T.StructField("rows_left_out_for_nulls", T.LongType()),
+            T.StructField("dictionary_size", T.LongType()),
+            T.StructField("model_path", T.StringType()),
+        ]
+    )
+    spark.createDataFrame([(trained.left_out, trained.dictionary.size, trained.path)], summary).write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/training_summary")
+
+
 def train_logistic(spark: SparkSession, data_dir: str, save: bool = True) -> TrainedModel:
     """Fit the logistic pipeline and keep it (with its dictionary) for scoring."""
     train, holdout, left_out = _split(spark, data_dir)
     dictionary = fit_dictionary(train, "gender")
-    model = ml.fit_logistic(train, dictionary)
-    trained = TrainedModel(model, dictionary, train, holdout, left_out)
+    trained = TrainedModel(ml.fit_logistic(train, dictionary), dictionary, train, holdout, left_out)
     if save:
-        trained.path = f"{run_dir(spark, 'logistic_model')}/model"
-        model.write().overwrite().save(trained.path)
+        _keep(spark, trained, "logistic_model")
     return trained
 
 
@@ -65,11 +81,9 @@ def train_forest(spark: SparkSession, data_dir: str, save: bool = True) -> Train
     """Fit the forest pipeline and keep it (with its dictionary) for scoring."""
     train, holdout, left_out = _split(spark, data_dir)
     dictionary = fit_dictionary(train, "gender")
-    model = ml.fit_forest(train, dictionary)
-    trained = TrainedModel(model, dictionary, train, holdout, left_out)
+    trained = TrainedModel(ml.fit_forest(train, dictionary), dictionary, train, holdout, left_out)
     if save:
-        trained.path = f"{run_dir(spark, 'forest_model')}/model"
-        model.write().overwrite().save(trained.path)
+        _keep(spark, trained, "forest_model")
     return trained
 
 
