@@ -97,3 +97,40 @@ def test_outcome_stream_merges_out_of_order(spark, tmp_path):
     by_user = {r[0]: r for r in got}
     assert by_user[2][1] == 13 and by_user[2][6] == 2
     assert by_user[1][1] == 10 and by_user[1][6] == 2
+
+
+def test_hourly_counts_include_late_rows_within_the_watermark(spark, model_dir, tmp_path):
+    import os
+    import time
+    from pathlib import Path
+
+    from propensity.streaming.jobs import stream_hourly_scoring_counts
+
+    data = Path(model_dir)
+    source = data / "score_requests.parquet"
+
+    def at(hours, minutes=0):
+        return T0 + dt.timedelta(hours=hours, minutes=minutes)
+
+    # Made-up requests: (request_id, batch, age, requested_at, received_at, dealer).
+    first = [
+        (1, 0, 7, "Male", 30, 50000, "DLR001", "web", at(100), at(100, 1)),
+        (2, 0, 7, "Male", None, 50000, "DLR001", "web", at(100, 5), at(100, 6)),
+        (3, 0, 8, "Female", 60, 150000, "DLR002", "web", at(101), at(101, 1)),
+    ]
+    second = [
+        (4, 1, 9, "Male", 45, 90000, "DLR001", "web", at(70), at(106)),
+        (1, 1, 7, "Male", 30, 50000, "DLR001", "web", at(100), at(105)),
+        (5, 1, 9, "Female", 50, 80000, "DLR002", "web", at(101, 30), at(101, 31)),
+    ]
+    drop_file(source, "a.parquet", first, REQUEST_SCHEMA)
+    time.sleep(1.1)
+    drop_file(source, "b.parquet", second, REQUEST_SCHEMA)
+    os.utime(source / "b.parquet")
+    got = {(r.window_start, r.dealer_code): (r.requests, r.scored) for r in
+           stream_hourly_scoring_counts(spark, str(data)).collect()}
+    assert got == {
+        (at(100), "DLR001"): (2, 1),
+        (at(101), "DLR002"): (2, 2),
+        (at(70), "DLR001"): (1, 1),
+    }
