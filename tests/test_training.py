@@ -26,7 +26,7 @@ def made_leads(spark, n: int = 600, seed: int = 3):
     return df.withColumn("label", F.col("purchased").cast("double"))
 
 
-def reference_fit(x: np.ndarray, y: np.ndarray, l1: float = 0.016, l2: float = 0.002, iters: int = 20000):
+def proximal_gradient_fit(x: np.ndarray, y: np.ndarray, l1: float = 0.016, l2: float = 0.002, iters: int = 20000):
     """Elastic-net logistic regression by accelerated proximal gradient.
 
     Penalties apply to weights of features divided by their sample standard
@@ -65,7 +65,7 @@ def test_logistic_fit_is_the_elastic_net_minimiser(spark):
     pdf = df.toPandas()
     codes = pdf["gender"].map({g: i for i, g in enumerate(dictionary.labels)}).fillna(dictionary.size)
     x = np.column_stack([pdf["age"], pdf["estimated_salary"], codes]).astype(float)
-    intercept, weights = reference_fit(x, pdf["purchased"].to_numpy(float))
+    intercept, weights = proximal_gradient_fit(x, pdf["purchased"].to_numpy(float))
     expected = dict(zip(ml.TERMS, [intercept, *weights]))
     for term, value in expected.items():
         assert terms[term] == pytest.approx(value, rel=1e-3, abs=1e-6), term
@@ -109,7 +109,7 @@ def test_train_evaluate_on_leads_beats_majority(spark, small_dir):
         assert row.weighted_f1 > majority_weighted_f1(row.holdout_rows - n1, n1)
 
 
-def reference_multinomial(x, y, classes, l1=0.016, l2=0.002, iters=30000):
+def proximal_gradient_multinomial(x, y, classes, l1=0.016, l2=0.002, iters=30000):
     """Multinomial elastic-net logistic regression by accelerated proximal gradient.
 
     Same penalty as the binomial solver, over all class weights; intercepts
@@ -151,7 +151,7 @@ def test_multinomial_fit_is_the_elastic_net_minimiser(spark):
     pdf = df.toPandas()
     codes = pdf["gender"].map({g: i for i, g in enumerate(dictionary.labels)}).fillna(dictionary.size)
     x = np.column_stack([pdf["age"], pdf["estimated_salary"], codes]).astype(float)
-    b, w = reference_multinomial(x, pdf["label3"].to_numpy(int), 3)
+    b, w = proximal_gradient_multinomial(x, pdf["label3"].to_numpy(int), 3)
     for c in range(3):
         expected = dict(zip(ml.TERMS, [b[c], *w[:, c]]))
         for term, value in expected.items():
