@@ -9,6 +9,7 @@ caps or samples result rows: sampling only decides which path a key takes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,28 +32,42 @@ def join_small(
     return big.join(small, on=on, how=how)
 
 
+# Rows one salted task should receive, and the most salts one key may get.
+ROWS_PER_TASK = 2_000_000
+MAX_SALTS = 10_000
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
     min_share: float = 0.01,
     sample_fraction: float = 0.05,
     seed: int = 17,
-) -> list:
-    """Keys holding at least ``min_share`` of the rows of ``df``, from a sample.
+    scale: float = 1.0,
+) -> dict:
+    """Keys holding at least ``min_share`` of the rows of ``df``, with estimated rows.
 
     Pass the cheapest frame that has the key's distribution, ideally the raw
-    key column of a table: its row count then comes from Parquet metadata and
-    the sample scan reads one column. At most ``1 / min_share`` keys can
-    qualify, so the collected list is bounded.
+    key column of a table (or a sample of its files, with ``scale`` the
+    inverse of the fraction of rows it holds): its row count then comes from
+    Parquet metadata and the scan reads one column. At most ``1 / min_share``
+    keys can qualify, so the collected result is bounded.
     """
     total = df.count()
     if total == 0:
-        return []
+        return {}
     threshold = max(2.0, min_share * total * sample_fraction)
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    sample = df.select(key).where(F.col(key).isNotNull())
+    if sample_fraction < 1.0:
+        sample = sample.sample(fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= threshold)
     rows = counts.orderBy(F.desc("rows")).limit(int(1 / min_share)).collect()
-    return [r[0] for r in rows]
+    return {r[0]: r[1] * scale / sample_fraction for r in rows}
+
+
+def salts_for(estimated_rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Number of salted tasks a key of ``estimated_rows`` rows is spread over."""
+    return int(min(MAX_SALTS, max(2, math.ceil(estimated_rows / rows_per_task))))
 
 
 def skew_safe_join(
@@ -60,27 +75,34 @@ def skew_safe_join(
     other: DataFrame,
     key: str,
     how: str = "inner",
-    salts: int = 32,
     min_share: float = 0.01,
-    keys: list | None = None,
+    keys: dict | list | None = None,
     salt_by: Sequence[str] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``large`` joined to ``other`` on ``key`` with hot keys of ``large`` salted.
 
-    ``how`` is 'inner' or 'left' (rows of ``large`` kept). Hot rows of ``large``
-    are spread over ``salts`` buckets by a hash of ``salt_by`` (default: the
-    whole row), which is stable under task retries; the matching rows of
-    ``other`` are copied to every bucket.
+    ``how`` is 'inner' or 'left' (rows of ``large`` kept). ``keys`` maps hot
+    keys to their estimated rows (a list means 32 salts each); by default hot
+    keys are found from a sample of ``large``. Each hot key's rows are spread
+    over enough salts that a task receives about ``rows_per_task`` rows, by a
+    hash of ``salt_by`` (default: the whole row), which is stable under task
+    retries; the matching rows of ``other`` are copied to every salt of their
+    key. All other keys join normally.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports 'inner' and 'left'")
     hot = hot_keys(large, key, min_share=min_share) if keys is None else keys
     if not hot:
         return large.join(other, on=key, how=how)
-    is_hot = F.col(key).isin(hot)
+    if not isinstance(hot, dict):
+        hot = {k: 32 * rows_per_task for k in hot}
+    salts = {k: salts_for(n, rows_per_task) for k, n in hot.items()}
+    is_hot = F.col(key).isin(list(salts))
+    count_of = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])[F.col(key)]
     cold = large.where(~is_hot | F.col(key).isNull()).join(other.where(~is_hot), on=key, how=how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or large.columns)]), F.lit(salts)).cast("int")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or large.columns)]), count_of).cast("int")
     large_hot = large.where(is_hot).withColumn("_salt", salt)
-    other_hot = other.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    other_hot = other.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), count_of - 1)))
     warm = large_hot.join(other_hot, on=[key, "_salt"], how=how).drop("_salt")
     return cold.unionByName(warm)

@@ -88,13 +88,16 @@ def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame)
     return out
 
 
-def hot_request_users(spark: SparkSession, data_dir: str) -> list:
+def hot_request_users(spark: SparkSession, data_dir: str) -> dict:
     """Customers holding a large share of scoring requests (such as walk-ins).
 
-    Found from a sample of the table's files, reading the key column only.
+    Found from a sample of the table's files, reading the key column only;
+    the estimated rows per customer are scaled up to the whole table.
     """
-    sample = tables.sample_files(spark, tables.score_requests(spark, data_dir)).select("user_id")
-    return hot_keys(sample, "user_id", sample_fraction=1.0)
+    requests = tables.score_requests(spark, data_dir)
+    sample = tables.sample_files(spark, requests).select("user_id")
+    total, sampled = requests.count(), sample.count()
+    return hot_keys(sample, "user_id", sample_fraction=1.0, scale=total / max(sampled, 1))
 
 
 def requests_not_scored(spark: SparkSession, data_dir: str) -> DataFrame:

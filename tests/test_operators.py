@@ -146,3 +146,17 @@ def test_weighted_f1_equals_mllib_evaluator(spark, counts):
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
     assert ours.weighted_f1 == pytest.approx(evaluator.setMetricName("f1").evaluate(df), abs=1e-12)
     assert ours.accuracy == pytest.approx(evaluator.setMetricName("accuracy").evaluate(df), abs=1e-12)
+
+
+def test_hot_keys_get_salts_in_proportion_to_their_rows(spark):
+    from propensity.operators.joins import hot_keys, salts_for
+
+    rows = [(1, i) for i in range(500)] + [(k, k) for k in range(2, 200)]
+    df = spark.createDataFrame(rows, "key int, v int")
+    found = hot_keys(df, "key", min_share=0.1, sample_fraction=1.0)
+    assert list(found) == [1] and found[1] == 500
+    assert salts_for(500, rows_per_task=100) == 5
+    assert salts_for(10, rows_per_task=100) == 2
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c")], "key int, tag string")
+    joined = skew_safe_join(df, right, "key", keys=found, salt_by=["v"], rows_per_task=100)
+    assert joined.count() == 1000 + 1
