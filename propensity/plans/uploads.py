@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.plans.common import run_dir, write_and_read
 from propensity.sources import tables, uploads
 
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    classified = uploads.classify_lines(tables.csv_lines(spark, data_dir))
+    """Quarantine the bad lines of one kind of upload and append the good ones.
+
+    The classified lines are kept in memory (spilling to disk) for the two
+    writes; a lost partition is recomputed from the deterministic parse.
+    """
+    classified = uploads.classify_lines(tables.csv_lines(spark, data_dir)).where(F.col("kind") == kind)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     out = run_dir(spark, f"ingest_{kind}")
-    written = write_and_read(classified, f"{out}/classified")
-    uploads.quarantined(written.where(written.kind == kind)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    landing = uploads.loaded_rows(written, kind)
-    landing.write.mode("append").parquet(f"{out}/landing_{kind}")
+    uploads.quarantined(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    uploads.loaded_rows(classified, kind).write.mode("append").parquet(f"{out}/landing_{kind}")
+    classified.unpersist()
     return spark.read.parquet(f"{out}/landing_{kind}")
 
 
