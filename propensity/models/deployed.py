@@ -122,6 +122,14 @@ def _class_value(class_index: Column, class_values: tuple[str, ...]) -> Column:
     return out
 
 
+def class_index_of(value: Column, class_values: tuple[str, ...]) -> Column:
+    """The model's class index of a label value (as int); null when unlisted."""
+    out = F.lit(None).cast("int")
+    for i, v in enumerate(class_values):
+        out = F.when(value.cast("string") == F.lit(v), F.lit(i)).otherwise(out)
+    return out
+
+
 def _buy_index(class_values: tuple[str, ...]) -> int:
     return class_values.index("1")
 

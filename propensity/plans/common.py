@@ -29,9 +29,19 @@ SAVED_PREDICTION_COLUMNS = [
 ]
 
 
+def _with_true_class(df: DataFrame, model) -> DataFrame:
+    """Add true_class, the model's class code of purchased, when df has labels."""
+    if "purchased" not in df.columns:
+        return df
+    return df.withColumn("true_class", deployed.class_index_of(F.col("purchased"), model.class_values))
+
+
 def apply_logistic(df: DataFrame, model: deployed.DeployedLogistic) -> DataFrame:
-    """``df`` plus model_id, gender_code, probability, prob_buy, predicted_class, predicted."""
-    scored = df.withColumn("model_id", F.lit(model.model_id)).withColumn(
+    """``df`` plus model_id, gender_code, probability, prob_buy, predicted_class, predicted.
+
+    Labelled rows also get true_class, the model's code of their purchased value.
+    """
+    scored = _with_true_class(df, model).withColumn("model_id", F.lit(model.model_id)).withColumn(
         "gender_code", deployed.gender_code(model, F.col("gender"))
     )
     cols = deployed.logistic_columns(model, F.col("age"), F.col("estimated_salary"), F.col("gender_code"))
@@ -40,7 +50,7 @@ def apply_logistic(df: DataFrame, model: deployed.DeployedLogistic) -> DataFrame
 
 def apply_forest(df: DataFrame, model: deployed.DeployedForest) -> DataFrame:
     """``df`` plus model_id, gender_code, votes, prob_buy, predicted_class, predicted."""
-    coded = df.withColumn("model_id", F.lit(model.model_id)).withColumn(
+    coded = _with_true_class(df, model).withColumn("model_id", F.lit(model.model_id)).withColumn(
         "gender_code", deployed.gender_code(model, F.col("gender"))
     )
     with_votes = coded.withColumn(
@@ -80,6 +90,8 @@ def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame)
     Columns of ``df`` plus model_id, prob_buy, predicted_class and predicted.
     """
     keep = df.columns + ["model_id", "prob_buy", "predicted_class", "predicted"]
+    if "purchased" in df.columns:
+        keep.append("true_class")
     parts = [apply_logistic(df, load_logistic(spark, data_dir, m)).select(*keep) for m in DEPLOYED_LOGISTIC_MODELS]
     parts.append(apply_forest(df, load_forest(spark, data_dir)).select(*keep))
     out = parts[0]

@@ -74,15 +74,13 @@ def score_leads_saved_forest(spark: SparkSession, data_dir: str, model_id: str =
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout leads scored by every deployed model, with the true class.
 
-    The true class is the model's class code of the purchased value; for all
-    deployed models that is the value itself (0 or 1).
+    The true class is each model's class code of the purchased value.
     """
     leads = tables.leads(spark, data_dir)
     holdout = leads.where(
         has_features(leads) & F.col("purchased").isNotNull() & ~is_train(F.col("user_id"))
     ).select("user_id", "gender", "age", "estimated_salary", "purchased", "dealer_code")
-    scored = common.all_deployed_predictions(spark, data_dir, holdout)
-    return scored.withColumn("true_class", F.col("purchased").cast("int"))
+    return common.all_deployed_predictions(spark, data_dir, holdout)
 
 
 def classification_metrics_saved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +105,7 @@ def metrics_by_dealer_saved(spark: SparkSession, data_dir: str, model_id: str =
     scored = apply_logistic(holdout, load_logistic(spark, data_dir, model_id))
     dealers = tables.dealers(spark, data_dir).select("dealer_code", "region")
     with_region = join_small(scored, dealers, "dealer_code", how="left")
-    quality = binary_quality(with_region.withColumn("true_class", F.col("purchased")), "true_class",
-                             "predicted_class", ["region"])
+    quality = binary_quality(with_region, "true_class", "predicted_class", ["region"])
     return quality.select("region", "n", "buyers", "accuracy", "weighted_f1")
 
 
