@@ -10,7 +10,7 @@ inside whole-stage code generation on every executor, with no join, no
 shuffle and no Python. A forest is walked by a vectorised Pandas UDF over
 node arrays (one numpy step per tree level per Arrow batch), because a
 compiled ``CASE WHEN`` per node outgrows the JVM's method size limit and
-interpreted higher-order functions are two orders of magnitude slower.
+interpreted higher-order functions measured ten times slower.
 """
 
 from __future__ import annotations
@@ -202,7 +202,10 @@ def _tree_arrays(tree: dict[int, Node]) -> tuple[list, int]:
 
 @dataclass(frozen=True)
 class ForestArrays:
-    """All trees as padded node arrays, one row per tree, root at position 0."""
+    """All trees as padded node arrays, one row per tree.
+
+    Position 0 is each tree's root and position 1 its empty leaf (no vote).
+    """
 
     feature: np.ndarray  # (trees, nodes) int: feature index, -1 at leaves
     threshold: np.ndarray  # (trees, nodes) float
