@@ -25,6 +25,7 @@ from propensity.sources import tables, uploads
 
 
 def purchase_prediction_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run, uploads to cohorts; one row per written output with its size."""
     out = run_dir(spark, "end_to_end")
     results: list[tuple[str, int, str]] = []
 
