@@ -147,6 +147,13 @@ def forest_shape(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def forest_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Per feature: the forest's mean decrease in Gini impurity, normalised to sum 1."""
+    importances = classifier(model).featureImportances.toArray()
+    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
+    return spark.createDataFrame([(f, float(v)) for f, v in zip(FEATURE_COLUMNS, importances)], schema)
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus prob_buy (probability of class 1) and predicted (0 or 1).
 

@@ -164,6 +164,11 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.forest_shape(spark, train_forest(spark, data_dir).model)
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input drives the trained forest (impurity decrease, summing to 1)."""
+    return ml.forest_importance(spark, train_forest(spark, data_dir).model)
+
+
 def _score_requests(spark: SparkSession, data_dir: str, trained: TrainedModel, job: str) -> DataFrame:
     chosen = chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)
     out = run_dir(spark, job)

@@ -70,3 +70,10 @@ def test_forest_trees_obey_their_laws(spark, small_dir):
     shape = training.fit_random_forest(spark, small_dir).collect()
     assert sorted(r.tree_id for r in shape) == list(range(20))
     assert all(r.depth <= 10 and r.nodes == 2 * r.leaves - 1 for r in shape)
+
+
+def test_forest_importances_are_a_distribution(spark, small_dir):
+    rows = training.forest_feature_importance(spark, small_dir).collect()
+    assert [r.feature for r in rows] == ["age", "estimated_salary", "gender_code"]
+    assert all(r.importance >= 0 for r in rows)
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
