@@ -198,7 +198,7 @@ def apply_gender_index_keep_invalid(spark: SparkSession, data_dir: str) -> DataF
 
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class codes of purchased: by frequency (as the project did) and by value."""
+    """Class codes of purchased: by frequency (ties compared as text) and by value."""
     return label_index(tables.leads(spark, data_dir), "purchased")
 
 
@@ -232,7 +232,7 @@ def split_train_holdout_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_random_seeded(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Rows on each side of a seeded 70/30 ``randomSplit``, as the project did."""
+    """Rows on each side of a seeded 70/30 ``randomSplit`` (row-level draws; sides depend on layout)."""
     leads = tables.leads(spark, data_dir)
     train, holdout = leads.randomSplit([0.7, 0.3], seed)
     t = train.agg(F.count(F.lit(1)).alias("rows")).withColumn("side", F.lit("train"))

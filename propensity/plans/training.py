@@ -141,7 +141,7 @@ def fit_logistic_two_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic_three_class_keep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic model fitted as the project originally did.
+    """The three-class logistic model: frequency-ordered label codes plus a class for null labels.
 
     The label is indexed as text by frequency with an extra class for null
     labels (three classes whatever their counts), the gender dictionary is

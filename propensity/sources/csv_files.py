@@ -1,9 +1,8 @@
 """Readers for CSV files on shared storage.
 
-``read_csv_native`` is Spark's CSV reader the way the original workflow used
-it: the first line of each file names the columns, types are inferred from
-the values, and malformed records are dropped. It is kept for fidelity; note
-that with ``DROPMALFORMED`` which rows survive can depend on the columns a
+``read_csv_native`` is Spark's CSV reader in its simplest use: the first line
+of each file names the columns, types are inferred from the values, and
+malformed records are dropped. Note that with ``DROPMALFORMED`` which rows survive can depend on the columns a
 query reads, and inference costs an extra pass over the files.
 
 ``read_csv_stable`` takes a fixed schema instead, parses every column of every
