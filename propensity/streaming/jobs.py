@@ -1,6 +1,7 @@
 """Streaming jobs over scoring requests, outcomes and CSV uploads.
 
-Every job reads its table as a file stream, keeps its output in commit logs
+Every job reads its table as a file stream (``source``: the folder or glob
+where the table's files land, by default the table itself), keeps its output in commit logs
 (one commit per epoch, replaced if the epoch is replayed) and derives keyed
 tables from the logs on read. Each job is run twice in a row: the second run
 resumes from the checkpoint, finds nothing new and changes nothing, which is
@@ -83,19 +84,31 @@ class ScoredRequestLog:
         return latest.where(F.col("scorable"))
 
 
-def stream_score_requests_saved(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
+def stream_score_requests_saved(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = DEFAULT_LOGISTIC,
+    source: str | None = None,
+) -> DataFrame:
     """Score requests as they arrive; one prediction per request across restarts."""
     folder = run_dir(spark, "stream_scoring")
     log = ScoredRequestLog(spark, folder, model_id, data_dir)
-    _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), log.on_batch, f"{folder}/checkpoint")
+    requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
+    _run(spark, requests, log.on_batch, f"{folder}/checkpoint")
     return log.table().select(*SAVED_PREDICTION_COLUMNS)
 
 
-def stream_batch_positive_rate(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
+def stream_batch_positive_rate(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = DEFAULT_LOGISTIC,
+    source: str | None = None,
+) -> DataFrame:
     """Per batch of the chosen deliveries: scored requests and buyer share."""
     folder = run_dir(spark, "stream_batch_rate")
     log = ScoredRequestLog(spark, folder, model_id, data_dir)
-    _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), log.on_batch, f"{folder}/checkpoint")
+    requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
+    _run(spark, requests, log.on_batch, f"{folder}/checkpoint")
     buyers = F.sum(F.when(F.col("predicted") == 1, 1).otherwise(0)).cast("long")
     return (
         log.table()
@@ -111,7 +124,12 @@ def _latest_commit(log: CommitLog, keys: list[str]) -> DataFrame:
     return latest_per_key(rows, keys, [COMMIT]).drop(COMMIT)
 
 
-def stream_hourly_scoring_counts(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
+def stream_hourly_scoring_counts(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = DEFAULT_LOGISTIC,
+    source: str | None = None,
+) -> DataFrame:
     """Per hour of request time and dealer: requests, scored and predicted buyers.
 
     The stream keeps, per hourly window, dealer and request, the latest
@@ -154,8 +172,8 @@ def stream_hourly_scoring_counts(spark: SparkSession, data_dir: str, model_id: s
         )
         maybe_compact(log, epoch, lambda r: latest_per_key(r, keys, [COMMIT]))
 
-    _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint",
-         per_request, "update")
+    requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
+    _run(spark, requests, on_batch, f"{folder}/checkpoint", per_request, "update")
     per_key = _latest_commit(log, keys)
     return per_key.groupBy("window_start", "dealer_code").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -164,7 +182,11 @@ def stream_hourly_scoring_counts(spark: SparkSession, data_dir: str, model_id: s
     )
 
 
-def stream_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_arrival_report(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+) -> DataFrame:
     """Per UTC day of request time: rows, rows later than 10 minutes, worst delay."""
     folder = run_dir(spark, "stream_lateness")
     log = CommitLog(spark, f"{folder}/days")
@@ -186,12 +208,16 @@ def stream_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                "max_delay_seconds"), epoch)
         maybe_compact(log, epoch, lambda r: latest_per_key(r, ["request_date"], [COMMIT]))
 
-    _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint", per_day,
-         "update")
+    requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
+    _run(spark, requests, on_batch, f"{folder}/checkpoint", per_day, "update")
     return _latest_commit(log, ["request_date"])
 
 
-def stream_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+) -> DataFrame:
     """Merge the outcome stream into a keyed latest-outcome table."""
     folder = run_dir(spark, "stream_outcomes")
     log = CommitLog(spark, f"{folder}/outcomes")
@@ -200,11 +226,15 @@ def stream_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         log.append(rows.where(F.col("purchased").isNotNull()).dropDuplicates(), epoch)
         maybe_compact(log, epoch, lambda r: r.dropDuplicates([c for c in r.columns if c != COMMIT]))
 
-    _run(spark, tables.table_path(data_dir, tables.OUTCOMES), on_batch, f"{folder}/checkpoint")
+    _run(spark, source or tables.table_path(data_dir, tables.OUTCOMES), on_batch, f"{folder}/checkpoint")
     return latest_outcomes(log.read())
 
 
-def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+) -> DataFrame:
     """Load arriving CSV uploads into landing tables per kind, with quarantine."""
     folder = run_dir(spark, "stream_uploads")
     landing = {kind: CommitLog(spark, f"{folder}/landing_{kind}") for kind in uploads.KINDS}
@@ -217,7 +247,7 @@ def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine.append(uploads.quarantined(classified), epoch)
         classified.unpersist()
 
-    _run(spark, tables.table_path(data_dir, tables.CSV_LINES), on_batch, f"{folder}/checkpoint")
+    _run(spark, source or tables.table_path(data_dir, tables.CSV_LINES), on_batch, f"{folder}/checkpoint")
     leads = landing["leads"].read().withColumn("kind", F.lit("leads"))
     score = landing["score"].read().withColumn("kind", F.lit("score")).withColumn(
         "purchased", F.lit(None).cast("int")
@@ -226,7 +256,11 @@ def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.select(*cols).unionByName(score.select(*cols))
 
 
-def score_stream_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+) -> DataFrame:
     """Score the request stream with the trained logistic model, loaded from disk.
 
     The model is trained on leads and saved with its gender dictionary; the
@@ -249,6 +283,7 @@ def score_stream_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
             unscored.withColumn("scorable", F.lit(False))), epoch)
         maybe_compact(log, epoch, _latest_request)
 
-    _run(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), on_batch, f"{folder}/checkpoint")
+    requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
+    _run(spark, requests, on_batch, f"{folder}/checkpoint")
     latest = latest_per_key(log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
     return latest.where(F.col("scorable")).select("request_id", "batch_id", "user_id", "prob_buy", "predicted")

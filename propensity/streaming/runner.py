@@ -19,14 +19,14 @@ from propensity.storage import is_directory
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of a table, in arrival order.
+    """A stream over the Parquet files of a table, oldest file first.
 
-    ``path`` is a folder of part files or a single file; for a single file the
-    stream watches its folder, filtered to that file name.
+    ``path`` is a folder of part files, a glob of files, or a single file; for
+    a single file the stream watches its folder, filtered to that file name.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
+    if "*" in path or is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder)
