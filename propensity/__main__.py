@@ -36,14 +36,15 @@ MODULES = [deployed, end_to_end, evaluation, leads, monitoring, outcomes, publis
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Public functions of the job modules whose first parameters are (spark, data_dir)."""
+    """Public functions of the job modules taking (spark, data_dir) and returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
