@@ -68,3 +68,33 @@ def threshold_sweep_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = train_logistic(spark, data_dir)
     return threshold_curve(ml.score(trained.model, trained.holdout))
 
+
+
+def calibration_table(
+    scored: DataFrame, label: str = "purchased", score: str = "prob_buy", bands: int = 10
+) -> DataFrame:
+    """Per band of predicted probability: rows, mean prediction and observed buyer rate.
+
+    One aggregation keyed by the band (at most ``bands`` groups, combined
+    map-side); a well-calibrated model has mean prediction close to the rate.
+    """
+    band = F.least(F.floor(F.col(score) * bands), F.lit(bands - 1)).cast("int")
+    labelled = scored.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+    return labelled.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_prob_buy"),
+        F.avg(F.col(label).cast("double")).alias("buyer_rate"),
+    ).select(
+        "band",
+        (F.col("band") / F.lit(float(bands))).alias("prob_from"),
+        ((F.col("band") + 1) / F.lit(float(bands))).alias("prob_to"),
+        F.col("rows").cast("long"),
+        "mean_prob_buy",
+        "buyer_rate",
+    )
+
+
+def calibration_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the trained logistic model on holdout rows, by tenths of probability."""
+    trained = train_logistic(spark, data_dir)
+    return calibration_table(ml.score(trained.model, trained.holdout))
