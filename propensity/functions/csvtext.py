@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # One field: either a double-quoted run (a doubled quote stands for a quote)
 # that ends at a comma or the line end, or anything up to the next comma. Each
 # field starts at the line start or right after a comma (a lookbehind, so that
-# empty fields are separate matches).
-_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# empty fields are separate matches). Possessive repeats keep the matcher from
+# using stack for each character, so a field can be of any length.
+_FIELD = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 

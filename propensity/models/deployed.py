@@ -25,8 +25,6 @@ from pyspark.sql import types as T
 
 from propensity.operators.indexing import CategoryDictionary, dictionary_from_codes, encode
 
-# Largest model, in table rows, that is compiled into expressions.
-MAX_MODEL_ROWS = 200_000
 UNKNOWN_CLASS = "__unknown"
 TERMS = ("intercept", "age", "estimated_salary", "gender_code")
 FOREST_FEATURES = ("age", "estimated_salary", "gender_code")
@@ -58,17 +56,16 @@ class DeployedForest:
     class_values: tuple[str, ...]
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"{what} has more than {MAX_MODEL_ROWS} rows; too large to compile")
+def _model_rows(df: DataFrame, what: str) -> list:
+    """All rows of one model, which every executor has to hold anyway."""
+    rows = df.collect()
     if not rows:
         raise ValueError(f"{what} is empty")
     return rows
 
 
 def _dictionaries(codes: DataFrame, model_id: str) -> tuple[CategoryDictionary, tuple[str, ...]]:
-    rows = _bounded_collect(
+    rows = _model_rows(
         codes.where(F.col("model_id") == model_id).select("column_name", "value", "code").distinct(),
         f"category codes of {model_id}",
     )
@@ -78,7 +75,7 @@ def _dictionaries(codes: DataFrame, model_id: str) -> tuple[CategoryDictionary,
 
 
 def load_logistic(weights: DataFrame, codes: DataFrame, model_id: str) -> DeployedLogistic:
-    rows = _bounded_collect(
+    rows = _model_rows(
         weights.where(F.col("model_id") == model_id).select("class_index", "term", "weight").distinct(),
         f"weights of {model_id}",
     )
@@ -93,7 +90,7 @@ def load_logistic(weights: DataFrame, codes: DataFrame, model_id: str) -> Deploy
 
 
 def load_forest(nodes: DataFrame, codes: DataFrame, model_id: str) -> DeployedForest:
-    rows = _bounded_collect(nodes.where(F.col("model_id") == model_id), f"nodes of {model_id}")
+    rows = _model_rows(nodes.where(F.col("model_id") == model_id), f"nodes of {model_id}")
     trees: dict[int, dict[int, Node]] = {}
     for r in rows:
         trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(

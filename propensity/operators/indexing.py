@@ -1,8 +1,8 @@
 """Category dictionaries: value -> code, most frequent value first.
 
 A dictionary is learned from counts computed on the executors; only the
-distinct values and their counts (bounded by the category's cardinality, and
-checked) come back to the driver, exactly as MLlib's ``StringIndexer`` does.
+distinct values and their counts come back to the driver, exactly as MLlib's
+``StringIndexer`` does.
 Ties in frequency are broken by code-point order of the value, which is also
 Spark's string order. Values outside the dictionary, null included, take the
 code ``k``, the number of listed values.
@@ -20,9 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Most distinct values a learned dictionary may hold.
-MAX_CATEGORIES = 100_000
-
 
 @dataclass(frozen=True)
 class CategoryDictionary:
@@ -58,11 +55,9 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def fit_dictionary(df: DataFrame, col: str, max_values: int = MAX_CATEGORIES) -> CategoryDictionary:
+def fit_dictionary(df: DataFrame, col: str) -> CategoryDictionary:
     """Learn a frequency-ordered dictionary of the non-null values of ``col``."""
-    counts = value_counts(df, col).limit(max_values + 1).collect()
-    if len(counts) > max_values:
-        raise ValueError(f"column {col!r} has more than {max_values} distinct values")
+    counts = value_counts(df, col).collect()
     ordered = sorted(((r[0], r[1]) for r in counts), key=lambda vc: (-vc[1], vc[0]))
     return CategoryDictionary(tuple(v for v, _ in ordered), tuple(n for _, n in ordered))
 

@@ -83,8 +83,13 @@ def leads_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("r")
     ).select("r.*")
+    # Instants as numbers: as local time, two that are an hour apart can read the same.
     as_text = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in LEAD_COLUMNS
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.unix_micros(c) if c == "captured_at" else F.col(c)).cast("string").alias("value"),
+        )
+        for c in LEAD_COLUMNS
     ]
     values = (
         grouped.select(F.explode(F.array(*as_text)).alias("kv"))

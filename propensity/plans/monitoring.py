@@ -22,8 +22,9 @@ from propensity.sources import tables
 
 FLOOR = 1e-4
 DRIFT = 0.2
-# Fewest requests in a dealer-month for its PSI to raise the drift flag.
-MIN_REQUESTS = 100
+# What chance alone seldom adds to the PSI, times the number of requests: mean plus two
+# standard deviations of a chi-square variable with nine degrees of freedom.
+CHANCE = 17.5
 DECILES = [0.1 * i for i in range(1, 10)]
 
 
@@ -58,8 +59,8 @@ def decile_edges(train: DataFrame) -> tuple[list[float], list[float]]:
 def lead_drift_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of age, salary and gender per dealer and month against training leads.
 
-    ``drifted`` flags dealer-months of at least 100 requests whose largest
-    PSI exceeds 0.2.
+    ``drifted`` flags dealer-months whose largest PSI exceeds 0.2 by more than
+    chance explains for their number of requests.
     """
     leads = tables.leads(spark, data_dir)
     train = training_side(usable_leads(leads))
@@ -108,4 +109,4 @@ def lead_drift_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("feature") == "gender", F.col("psi"))).alias("psi_gender"),
     )
     worst = F.greatest("psi_age", "psi_salary", "psi_gender")
-    return wide.withColumn("drifted", (F.col("requests") >= MIN_REQUESTS) & (worst > F.lit(DRIFT)))
+    return wide.withColumn("drifted", worst > DRIFT + CHANCE / F.col("requests"))

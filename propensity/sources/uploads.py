@@ -152,7 +152,8 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def load_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
     """Per upload file: data, blank, loaded, malformed and repeated lines.
 
-    Repeats are counted per (file, text) first, so a file full of one line
+    A data line that repeats the header counts as repeated, too. Repeats are
+    counted per (file, text) first, so a file full of one line
     combines map-side. Files with a header and no data lines report zeros.
     """
     files = (
@@ -160,8 +161,13 @@ def load_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.first("loaded_at").alias("loaded_at"))
     )
-    per_text = classified.groupBy("file_name", "text").agg(
-        F.count(F.lit(1)).alias("copies"),
+    header = lines.where((F.col("line_no") == 1) & file_kind(F.col("file_name")).isNotNull()).select(
+        "file_name", drop_trailing_cr(F.col("line")).alias("text"), F.lit(None).alias("status"), F.lit(1).alias("header")
+    )
+    every = classified.select("file_name", "text", "status", F.lit(0).alias("header")).union(header)
+    per_text = every.groupBy("file_name", "text").agg(
+        F.sum(1 - F.col("header")).alias("copies"),
+        F.max("header").alias("header"),
         F.sum(F.when(F.col("status") == LOADED, 1).otherwise(0)).alias("loaded"),
         F.sum(F.when(F.col("status") == BLANK, 1).otherwise(0)).alias("blank"),
     )
@@ -170,7 +176,7 @@ def load_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
         F.sum("blank").alias("blank_lines"),
         F.sum("loaded").alias("loaded_rows"),
         (F.sum("copies") - F.sum("loaded") - F.sum("blank")).alias("malformed_lines"),
-        F.sum(F.when(F.col("text") != "", F.col("copies") - 1).otherwise(0)).alias("repeated_lines"),
+        F.sum(F.when(F.col("text") != "", F.col("copies") + F.col("header") - 1).otherwise(0)).alias("repeated_lines"),
     )
     counts = ["data_lines", "blank_lines", "loaded_rows", "malformed_lines", "repeated_lines"]
     return files.join(per_file, "file_name", "left").select(

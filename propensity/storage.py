@@ -8,7 +8,6 @@ job ever has to delete anything it did not create.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required. A session with a ``local`` master
-    runs every task in one process, so there a fresh local folder is made and
-    recorded as the session's checkpoint folder when the setting is absent.
+    Where it isn't set, the session's warehouse folder, which executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="propensity-"))
-        root = spark.sparkContext.getCheckpointDir()
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

@@ -11,7 +11,7 @@ the restart guarantee the jobs rely on.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.timeparts import seconds_between, utc_date
@@ -187,30 +187,36 @@ def stream_late_arrival_report(
     data_dir: str,
     source: str | None = None,
 ) -> DataFrame:
-    """Per UTC day of request time: rows, rows later than 10 minutes, worst delay."""
+    """Per UTC day of request time: rows, rows later than 10 minutes, worst delay.
+
+    Each epoch appends its own counts per day, which are combined on read, so a
+    row counts however late it arrives.
+    """
     folder = run_dir(spark, "stream_lateness")
     log = CommitLog(spark, f"{folder}/days")
 
-    def per_day(stream: DataFrame) -> DataFrame:
-        delay = seconds_between(F.col("received_at"), F.col("requested_at"))
-        return (
-            stream.withWatermark("requested_at", REQUEST_LATENESS)
-            .groupBy(F.window("requested_at", "1 day"))
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.sum(F.when(delay > 600, 1).otherwise(0)).cast("long").alias("late_rows"),
-                F.max(delay).alias("max_delay_seconds"),
-            )
+    def combine(parts: DataFrame, *more: Column) -> DataFrame:
+        return parts.groupBy("request_date").agg(
+            F.sum("rows").alias("rows"),
+            F.sum("late_rows").alias("late_rows"),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+            *more,
         )
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
-        log.append(rows.select(utc_date(F.col("window.start")).alias("request_date"), "rows", "late_rows",
-                               "max_delay_seconds"), epoch)
-        maybe_compact(log, epoch, lambda r: latest_per_key(r, ["request_date"], [COMMIT]))
+        delay = seconds_between(F.col("received_at"), F.col("requested_at"))
+        parts = rows.select(
+            utc_date(F.col("requested_at")).alias("request_date"),
+            F.lit(1).cast("long").alias("rows"),
+            F.when(delay > 600, 1).otherwise(0).cast("long").alias("late_rows"),
+            delay.alias("max_delay_seconds"),
+        )
+        log.append(combine(parts), epoch)
+        maybe_compact(log, epoch, lambda r: combine(r, F.max(COMMIT).alias(COMMIT)).select(*r.columns))
 
     requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
-    _run(spark, requests, on_batch, f"{folder}/checkpoint", per_day, "update")
-    return _latest_commit(log, ["request_date"])
+    _run(spark, requests, on_batch, f"{folder}/checkpoint")
+    return combine(log.read())
 
 
 def stream_upsert_outcomes(
