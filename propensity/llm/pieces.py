@@ -36,7 +36,7 @@ from propensity.llm import words
 #: Texts of more characters are split into chunks of this size.
 CHUNK_CHARS = 1 << 16
 #: Words whose ids a task remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 SPACE = "▁"
 #: The state before the first piece of a text.

@@ -30,8 +30,11 @@ from propensity.llm.pieces import Remembered
 #: How many ids a word holds and how many bits each has, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
-#: Ids in a block.
+#: Ids in a block, and cells that its row has while packing: a word may reach past the end.
 BLOCK = 1024
+ROW = BLOCK + 60
+#: Bits that each id of up to 20 bits needs.
+BITS = np.frexp(np.arange(1 << 20))[1].astype(np.uint8)
 
 FILE = (
     "part int, row int, doc_ids array<long>, lengths array<long>, words binary, blocks array<long>, "
@@ -44,12 +47,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     escaped_at = np.flatnonzero(ids >> 20)
     escaped = ids[escaped_at]
     blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros(blocks * BLOCK + 60, np.uint64)
+    padded = np.zeros(blocks * BLOCK, np.uint64)
     padded[: len(ids)] = ids
     padded[escaped_at] = 0
-    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
-    inner = bits[: blocks * BLOCK].reshape(blocks, BLOCK)
-    inner = np.pad(inner, ((0, 0), (0, 60)))  # what lies past a block's end is free
+    table = np.zeros((blocks, ROW), np.uint64)
+    table[:, :BLOCK] = padded.reshape(blocks, BLOCK)
+    inner, flat = BITS[table], table.ravel()
     choice = np.full((blocks, BLOCK), 255, np.uint8)
     widest, reach = {1: inner}, 1
     while reach < 32:
@@ -71,33 +74,32 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     if not steps:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), escaped_at, escaped
     row, at, chosen = (np.concatenate(x) for x in zip(*steps, strict=True))
-    order = np.lexsort((at, row))
+    order = np.argsort(row.astype(np.uint16) if blocks < 1 << 16 else row, kind="stable")  # places come in order
     row, at, chosen = row[order], at[order], chosen[order]
     out = chosen.astype(np.uint64) << np.uint64(60)
     for selector, (n, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist(), strict=True)):
         here = np.flatnonzero(chosen == selector)
+        place, packed = row[here] * ROW + at[here], out[here]
         for lane in range(n) if len(here) else ():
-            place = at[here] + lane
-            value = np.where(place < BLOCK, padded[row[here] * BLOCK + np.minimum(place, BLOCK - 1)], np.uint64(0))
-            out[here] |= value << np.uint64(lane * width)
+            packed |= flat[place + lane] << np.uint64(lane * width)
+        out[here] = packed
     return out, np.searchsorted(row, np.arange(blocks)), escaped_at, escaped
 
 
 def unpack(packed: np.ndarray, blocks: np.ndarray, escaped_at: np.ndarray, escaped: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ids that ``pack`` was given."""
-    out = np.zeros(len(blocks) * BLOCK + 60, np.uint64)
+    table = np.zeros(len(blocks) * ROW, np.uint32)
     chosen = (packed >> np.uint64(60)).astype(np.int64)
     sizes = COUNTS[chosen]
     before = np.cumsum(sizes) - sizes
     of = np.repeat(np.arange(len(blocks)), np.diff(np.append(blocks, len(packed))))
-    at = before - before[blocks][of] if len(blocks) else before
+    at = of * ROW + before - before[blocks][of] if len(blocks) else before
     for selector, (count, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist(), strict=True)):
         here = np.flatnonzero(chosen == selector)
+        place, words_here, mask = at[here], packed[here], np.uint64((1 << width) - 1)
         for lane in range(count) if len(here) else ():
-            value = (packed[here] >> np.uint64(lane * width)) & np.uint64((1 << width) - 1)
-            place = at[here] + lane
-            inside = place < BLOCK
-            out[(of[here] * BLOCK + place)[inside]] = value[inside]
+            table[place + lane] = (words_here >> np.uint64(lane * width)) & mask
+    out = table.reshape(-1, ROW)[:, :BLOCK].ravel().astype(np.uint64)
     out[escaped_at] = escaped
     return out[:n]
 
@@ -108,11 +110,40 @@ def word_ids(tokenizer: str) -> Remembered:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
 
-    def encode(new: list[bytes]) -> list[bytes]:
-        found = model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+    def encode(texts: list[bytes]) -> list[bytes]:
+        found = model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    return Remembered(encode)
+    suffix = getattr(model.model, "end_of_word_suffix", None)
+    probe = encode([b"Word.", b"word", b".", b"word,", b","])
+    if not suffix or probe[0] != probe[1] + probe[2] or probe[3] != probe[1] + probe[4]:
+        return Remembered(encode)
+
+    # The model lower-cases, parts letters from stops, and marks each part's last id. So one call can take many
+    # words, and words that differ in case or in the stop behind them share their letters' ids.
+    last = np.zeros(model.get_vocab_size(), bool)
+    last[[i for piece, i in model.get_vocab().items() if piece.endswith(suffix)]] = True
+
+    def encode_letters(texts: list[bytes]) -> list[bytes]:
+        joined = b"".join(encode([b" ".join(texts[at : at + 500]) for at in range(0, len(texts), 500)]))
+        ends = 4 * (np.flatnonzero(last[np.frombuffer(joined, np.uint32)]) + 1)
+        if len(ends) != len(texts):  # some letter became several parts
+            return encode(texts)
+        return [joined[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    letters, stops = Remembered(encode_letters), Remembered(encode)
+
+    def encode_words(texts: list[bytes]) -> list[bytes]:
+        stems = [t.lower().rstrip(b".,") for t in texts]
+        plain = [s.decode().isalpha() for s in stems]
+        rest = [t[len(s) :] if p else t for t, s, p in zip(texts, stems, plain, strict=True)]
+        letters.learn(s for s, p in zip(stems, plain, strict=True) if p)
+        stops.learn(r for r in rest if r)
+        return [
+            (letters[s] if p else b"") + (stops[r] if r else b"") for s, p, r in zip(stems, plain, rest, strict=True)
+        ]
+
+    return Remembered(encode_words)
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
