@@ -8,8 +8,9 @@ windows meet, and sorting them finds the first document of each, exactly.
 
 Passages that very many documents hold would crowd one bucket. Word triples that
 are that frequent are therefore taken for minimisers only in windows without any
-other triple. Such windows are all alike, so they are grouped by their text, which
-combines on the way.
+other triple. Stretches of such windows are mostly alike, so they are first grouped by
+their text, which combines on the way, and only different ones are compared window
+by window.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def _runs(found: words.Words, window: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one minimiser: first window, window after the last, and minimiser.
 
-    Windows of frequent triples only are runs of their own, unless they repeat the one before them.
+    Windows of frequent triples only form runs whatever their minimisers.
     """
     none = np.zeros(0, np.int64)
     if len(found.starts) < window:
@@ -86,16 +87,11 @@ def _runs(found: words.Words, window: int, frequent: np.ndarray) -> tuple[np.nda
     common = frequent[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
     rank = (words.mix(grams) >> np.uint64(1)) | np.where(common, FREQUENT_BIT, np.uint64(0))
     least = _smallest(rank, window - GRAM + 1)[: len(grams) - window + 1]
+    least = np.minimum(least, FREQUENT_BIT)
     valid = np.arange(len(least)) + window <= found.text_ends()[: len(least)]
     texts = found.texts()[: len(least)]
     new = np.ones(len(least), bool)
     new[1:] = (least[1:] != least[:-1]) | (texts[1:] != texts[:-1]) | ~valid[:-1]
-    lone = least >= FREQUENT_BIT
-    if lone.any():
-        hashed = words.hashes(found)
-        periodic = np.concatenate([[0], np.cumsum(hashed[1:] != hashed[:-1])])  # grows where a word differs from the last
-        same = periodic[window:] == periodic[: len(periodic) - window]
-        new[1:] |= lone[1:] & ~same[: len(least) - 1]
     new |= ~valid
     begin = np.flatnonzero(new)
     end = np.append(begin[1:], len(least))
@@ -210,21 +206,21 @@ def _search_buckets(packed: DataFrame, window: int) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(search, ranges)
 
 
-def _frequent_windows(documents: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
-    """Ranges covered by windows that hold frequent word triples only."""
+def _frequent_stretches(documents: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
+    """Ranges covered by repeated windows that hold frequent word triples only."""
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch):
                 found = words.find(*words.flat(part["text"]))
                 begin, end, least = _runs(found, window, frequent)
-                hot = least >= FREQUENT_BIT
+                hot = least == FREQUENT_BIT
                 begin, end = begin[hot], end[hot]
                 if len(begin):
                     joined, starts, ends = words.join(found)
                     text = found.texts()[begin]
                     first = begin - found.first[text]
-                    spans = zip(starts[begin].tolist(), ends[begin + window - 1].tolist(), strict=True)
+                    spans = zip(starts[begin].tolist(), ends[end + window - 2].tolist(), strict=True)
                     columns = [
                         pa.array(part["doc_id"].to_numpy()[text]),
                         pa.array(part["version"].to_numpy()[text]),
@@ -236,12 +232,37 @@ def _frequent_windows(documents: DataFrame, window: int, frequent: np.ndarray) -
                         columns, names=["doc_id", "version", "from_word", "to_word", "words"]
                     )
 
-    rows = checkpoint(
-        documents.mapInArrow(single, "doc_id long, version long, from_word long, to_word long, words binary")
-    )
-    first = rows.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = rows.join(first.where("last > first").drop("last"), "words").where("doc_id > first")
-    return later.select("doc_id", "version", "from_word", "to_word")
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, owner, text in zip(batch["key"], batch["first"], batch["words"], strict=True):
+                found = words.find(*words.flat(pa.array([text.as_py()])))
+                joined, starts, ends = words.join(found)
+                spans = zip(starts[: len(starts) - window + 1].tolist(), ends[window - 1 :].tolist(), strict=True)
+                at: dict[bytes, list[int]] = {}
+                for i, (a, b) in enumerate(spans):
+                    at.setdefault(joined[a:b], []).append(i)
+                columns = [[key.as_py()] * len(at), [owner.as_py()] * len(at), list(at), list(at.values())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["key", "first", "window", "at"]
+                )
+
+    types = [pa.string(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    rows = documents.mapInArrow(
+        stretches, "doc_id long, version long, from_word long, to_word long, words binary"
+    ).withColumn("key", F.md5("words"))
+    rows = checkpoint(rows)
+    kinds = checkpoint(rows.groupBy("key", "words").agg(F.min("doc_id").alias("first")))
+    # A stretch that an earlier document holds as a whole goes as a whole.
+    owned = rows.drop("words").join(kinds.select("key", "first"), "key")
+    whole = owned.where("doc_id > first").select("doc_id", "version", "from_word", "to_word")
+    # In the first document with a stretch, parts of it may come from other stretches.
+    single = kinds.mapInArrow(windows, "key string, first long, window binary, at array<long>")
+    least = single.groupBy("window").agg(F.min("first").alias("least"), F.max("first").alias("most"))
+    later = single.join(least.where("most > least"), "window").where("first > least")
+    later = later.groupBy("key").agg(F.flatten(F.collect_list("at")).alias("at"))
+    partly = owned.where("doc_id = first").join(later, "key").select("doc_id", "version", "from_word", F.explode("at").alias("at"))
+    start = F.col("from_word") + F.col("at")
+    return whole.union(partly.select("doc_id", "version", start.alias("from_word"), (start + window).alias("to_word")))
 
 
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -260,7 +281,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = _search_buckets(_pack(named, window, frequent, max(spread, grams // BUCKET_WINDOWS)), window)
     if frequent.any():
-        found = found.union(_frequent_windows(named, window, frequent))
+        found = found.union(_frequent_stretches(named, window, frequent))
     cuts = found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("from_word", "to_word")).alias("cuts"))
     cuts = cuts.withColumnsRenamed({"doc_id": "cut_id", "version": "cut_version"})
     joined = rows.join(cuts.hint("shuffle_hash"), (F.col("doc_id") == F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")
