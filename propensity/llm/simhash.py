@@ -199,6 +199,7 @@ def _link_groups(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[p
     def links(table: pa.Table) -> pa.RecordBatch:
         keys = np.stack([table[c].to_numpy() for c in ("mask", "value", "block", "against")])
         ids, marks, own = (table[c].to_numpy() for c in ("id", "fingerprint", "own"))
+        marks = marks.view(np.uint64)  # bits of a negative number would be those of its absolute value
         cuts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0), [True]]))
         sizes = np.diff(cuts)
         two = cuts[:-1][sizes == 2]
