@@ -36,6 +36,7 @@ classified AS (
               ELSE 'loaded' END AS status
   FROM fielded),
 files AS (SELECT file_name, min(loaded_at) AS loaded_at FROM lines WHERE kind IS NOT NULL GROUP BY file_name),
+first_lines AS (SELECT DISTINCT file_name, text AS header FROM lines WHERE line_no = 1),
 per_text AS (SELECT file_name, text, count(*) AS copies,
                     CAST(sum(CASE WHEN status = 'loaded' THEN 1 ELSE 0 END) AS BIGINT) AS loaded,
                     CAST(sum(CASE WHEN status = 'blank' THEN 1 ELSE 0 END) AS BIGINT) AS blank
@@ -43,8 +44,8 @@ per_text AS (SELECT file_name, text, count(*) AS copies,
 per_file AS (SELECT file_name, CAST(sum(copies) AS BIGINT) AS data_lines, CAST(sum(blank) AS BIGINT) AS blank_lines,
                     CAST(sum(loaded) AS BIGINT) AS loaded_rows,
                     CAST(sum(copies) - sum(loaded) - sum(blank) AS BIGINT) AS malformed_lines,
-                    CAST(sum(CASE WHEN text <> '' THEN copies - 1 ELSE 0 END) AS BIGINT) AS repeated_lines
-             FROM per_text GROUP BY file_name)
+                    CAST(sum(CASE WHEN text <> '' THEN copies - 1 + CAST(coalesce(text = header, false) AS INT) ELSE 0 END) AS BIGINT) AS repeated_lines
+             FROM per_text LEFT JOIN first_lines USING (file_name) GROUP BY file_name)
 SELECT f.file_name, f.loaded_at, coalesce(p.data_lines, 0) AS data_lines, coalesce(p.blank_lines, 0) AS blank_lines,
        coalesce(p.loaded_rows, 0) AS loaded_rows, coalesce(p.malformed_lines, 0) AS malformed_lines,
        coalesce(p.repeated_lines, 0) AS repeated_lines
