@@ -1,66 +1,68 @@
 """Keyed tables kept as a commit log, merged on read, with snapshots.
 
-A merge appends its rows as one commit folder; writing the same commit again
-replaces that folder, so a retried batch or a replayed stream epoch never
-doubles rows. Readers reduce the log to one row per key with an aggregation
+A merge appends its rows as one numbered commit. Every try at a commit has a
+folder of its own, and readers take the last one that was finished. So a write
+that stops midway is never seen, and a retried batch or a replayed stream epoch
+never doubles rows. Readers reduce the log to one row per key with an aggregation
 (see ``dedupe.latest_per_key``), which combines map-side. Appends cost only
 the size of the new batch, however large the table grows.
 
 So that reads do not grow with the number of commits, ``compact`` writes the
 reduced table as a snapshot that covers every commit up to the newest one;
-later reads take the newest snapshot plus only the commit folders after it
-(found by partition pruning). Compaction never deletes anything: older
-commits and snapshots stay until an operator's retention policy removes them.
+later reads take the newest snapshot plus only the commits after it. Nothing is
+ever deleted or overwritten: older commits and snapshots stay until an
+operator's retention policy removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propensity.storage import path_exists
+from propensity.storage import finished_writes
 
 COMMIT = "commit"
-UPTO = "upto"
 
 
 class CommitLog:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.snapshots = f"{self.path}_snapshots"
+        self.rows = f"{self.path}/rows"
+        self.snapshots = f"{self.path}/snapshots"
         self.schema = schema
 
-    def commit_path(self, commit: int) -> str:
-        return f"{self.path}/{COMMIT}={commit:012d}"
-
     def append(self, rows: DataFrame, commit: int) -> None:
-        """Write ``rows`` as commit number ``commit``, replacing an earlier try."""
-        rows.write.mode("overwrite").parquet(self.commit_path(commit))
+        """Write ``rows`` as commit number ``commit``; they take the place of an earlier try."""
+        rows.write.parquet(f"{self.rows}/{COMMIT}={commit:012d}/try=t{uuid.uuid4().hex}")
 
-    def _latest_snapshot(self) -> int | None:
-        if not path_exists(self.spark, self.snapshots):
-            return None
-        found = self.spark.read.parquet(self.snapshots).agg(F.max(UPTO)).first()[0]
-        return int(found) if found is not None else None
+    def _finished(self, folder: str) -> dict[int, str]:
+        """The finished writes below ``folder`` by commit number; of several tries the last one."""
+        found = finished_writes(self.spark, f"{folder}/{COMMIT}=*/try=*")
+        return {int(path.rsplit(f"/{COMMIT}=", 1)[1].split("/")[0]): path for path in found}
+
+    def next_commit(self) -> int:
+        """The number after the largest one in use."""
+        return max(self._finished(self.rows), default=-1) + 1
 
     def read(self, with_commit: bool = False) -> DataFrame:
         """All committed rows (and the commit number when asked)."""
-        if not path_exists(self.spark, self.path):
+        snapshots = self._finished(self.snapshots)
+        upto = max(snapshots, default=-1)
+        newer = [path for commit, path in self._finished(self.rows).items() if commit > upto]
+        parts = [self.spark.read.parquet(snapshots[upto])] if snapshots else []
+        if newer:
+            rows = self.spark.read.option("basePath", self.rows).parquet(*newer)
+            parts.append(rows.withColumn(COMMIT, F.col(COMMIT).cast("long")).drop("try"))
+        if not parts:
             if self.schema is None:
                 raise FileNotFoundError(self.path)
-            empty = self.spark.createDataFrame([], self.schema).withColumn(COMMIT, F.lit(0).cast("int"))
-            return empty if with_commit else empty.drop(COMMIT)
-        df = self.spark.read.parquet(self.path)
-        upto = self._latest_snapshot()
-        if upto is not None:
-            base = self.spark.read.parquet(f"{self.snapshots}/{UPTO}={upto:012d}").withColumn(
-                COMMIT, F.col(COMMIT).cast(df.schema[COMMIT].dataType)
-            )
-            df = base.unionByName(df.where(F.col(COMMIT) > upto))
+            parts = [self.spark.createDataFrame([], self.schema).withColumn(COMMIT, F.lit(0).cast("long"))]
+        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return df if with_commit else df.drop(COMMIT)
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
@@ -69,11 +71,9 @@ class CommitLog:
         ``reduce`` must keep the ``commit`` column and be idempotent, such as
         keeping the latest row per key. Returns the commit the snapshot covers.
         """
-        if not path_exists(self.spark, self.path):
-            return None
-        rows = self.read(with_commit=True)
-        upto = rows.agg(F.max(COMMIT)).first()[0]
-        if upto is None:
+        upto = self.next_commit() - 1
+        if upto < 0:
             return None
-        reduce(rows).write.mode("overwrite").parquet(f"{self.snapshots}/{UPTO}={int(upto):012d}")
-        return int(upto)
+        reduced = reduce(self.read(with_commit=True))
+        reduced.write.parquet(f"{self.snapshots}/{COMMIT}={upto:012d}/try=t{uuid.uuid4().hex}")
+        return upto

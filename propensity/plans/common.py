@@ -112,8 +112,14 @@ def hot_request_users(spark: SparkSession, data_dir: str) -> dict:
     return hot_keys(sample, "user_id", sample_fraction=1.0, scale=total / max(sampled, 1))
 
 
-def requests_not_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return not_scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS))
+def written_requests(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The latest delivery of every request: those that can be scored, and those that lack age or salary.
+
+    They are chosen and written once; both results read what was written.
+    """
+    chosen = chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)
+    chosen = write_and_read(chosen, f"{folder}/requests")
+    return scorable(chosen), not_scorable(chosen)
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

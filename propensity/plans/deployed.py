@@ -31,6 +31,7 @@ from propensity.plans.common import (
 from propensity.plans.outcomes import latest_outcomes
 from propensity.plans.requests import batch_dictionaries
 from propensity.sources import tables
+from propensity.storage import checkpoint
 
 QUALITY_COLUMNS = ["n", "true_neg", "false_pos", "false_neg", "true_pos", "accuracy", "weighted_f1"]
 
@@ -41,8 +42,9 @@ def score_batch_saved_logistic(spark: SparkSession, data_dir: str, model_id: str
     Requests not scored for a missing age or salary are written beside it.
     """
     out = run_dir(spark, "saved_logistic_predictions")
-    common.requests_not_scored(spark, data_dir).write.mode("overwrite").parquet(f"{out}/not_scored")
-    predictions = common.saved_logistic_predictions(spark, data_dir, model_id).select(*SAVED_PREDICTION_COLUMNS)
+    requests, not_scored = common.written_requests(spark, data_dir, out)
+    not_scored.write.parquet(f"{out}/not_scored")
+    predictions = apply_logistic(requests, load_logistic(spark, data_dir, model_id)).select(*SAVED_PREDICTION_COLUMNS)
     return write_and_read(predictions, f"{out}/predictions")
 
 
@@ -131,17 +133,19 @@ def predicted_positive_rate_saved(spark: SparkSession, data_dir: str) -> DataFra
 def prediction_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's request predictions against the latest known outcome.
 
-    Requests are joined to one outcome row per customer; the walk-in
-    placeholder and other hot customers go through the salted path.
+    Requests are joined to one outcome row per customer, once, and then scored by
+    every model; the walk-in placeholder and other hot customers go through the salted path.
     """
-    scored = request_predictions_all_models(spark, data_dir)
-    latest = latest_outcomes(tables.outcomes(spark, data_dir)).select("user_id", "purchased")
-    hot = common.hot_request_users(spark, data_dir)
+    requests = scorable(chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)).select(
+        "request_id", "user_id", "gender", "age", "estimated_salary"
+    )
+    latest = latest_outcomes(tables.outcomes(spark, data_dir)).select("user_id", F.col("purchased").alias("bought"))
     joined = skew_safe_join(
-        scored.where(F.col("user_id").isNotNull()), latest, "user_id", how="inner", keys=hot, salt_by=["request_id"]
+        requests.where(F.col("user_id").isNotNull()), latest, "user_id", how="inner",
+        keys=common.hot_request_users(spark, data_dir), salt_by=["request_id"],
     )
-    quality = binary_quality(joined.withColumn("true_class", F.col("purchased")), "true_class", "predicted",
-                             ["model_id"])
+    known = checkpoint(joined.select("gender", "age", "estimated_salary", "bought"))
+    quality = binary_quality(common.all_deployed_predictions(spark, data_dir, known), "bought", "predicted", ["model_id"])
     return quality.select("model_id", *QUALITY_COLUMNS)
 
 

@@ -3,8 +3,8 @@
 1. Ingest dealer CSV uploads into typed landing tables, quarantining bad lines.
 2. Train and evaluate the logistic model and the forest on leads.
 3. Score every request with both trained models (dictionary reused).
-4. Reconcile the logistic predictions with lead labels, write the cohorts and
-   the profile of the reconciled rows.
+4. Reconcile each model's predictions with lead labels and write the cohorts.
+5. Write column profiles of the leads, the predictions and the reconciled rows.
 
 Returns one row per step output with its row count and location.
 """
@@ -17,12 +17,14 @@ from pyspark.sql import types as T
 from propensity.models import training as ml
 from propensity.operators.profile import column_profile
 from propensity.operators.reconcile import RECONCILED_COLUMNS, reconcile
-from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, not_scorable, scorable
-from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read
+from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read, written_requests
 from propensity.plans.reconciliation import write_cohorts
 from propensity.plans.training import holdout_quality, train_forest, train_logistic
 from propensity.sources import tables, uploads
 
+LEAD_PROFILE = ["user_id", "gender", "age", "estimated_salary", "purchased"]
+PREDICTION_PROFILE = ["user_id", "gender", "age", "estimated_salary", "predicted"]
+
 
 def purchase_prediction_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run, uploads to cohorts; one row per written output with its size."""
@@ -45,20 +47,21 @@ def purchase_prediction_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     for name, trained in (("logistic", logistic), ("forest", forest)):
         record(f"holdout_quality_{name}", holdout_quality(trained), f"{out}/quality/{name}")
 
-    chosen = chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)
-    record("requests_not_scored", not_scorable(chosen), f"{out}/predictions/not_scored")
-    requests = scorable(chosen).select(*REQUEST_COLUMNS)
-    predictions = {}
+    leads = tables.leads(spark, data_dir)
+    record("profile_leads", column_profile(leads, LEAD_PROFILE, ["gender"]), f"{out}/profiles/leads")
+    requests, not_scored = written_requests(spark, data_dir, f"{out}/predictions")
+    record("requests_not_scored", not_scored, f"{out}/predictions/not_scored")
     for name, trained in (("logistic", logistic), ("forest", forest)):
         scored = ml.score(trained.model, requests).select(*REQUEST_COLUMNS, "prob_buy", "predicted")
-        predictions[name] = record(f"predictions_{name}", scored, f"{out}/predictions/{name}")
+        scored = record(f"predictions_{name}", scored, f"{out}/predictions/{name}")
+        profile = column_profile(scored, PREDICTION_PROFILE, ["gender"])
+        record(f"profile_predictions_{name}", profile, f"{out}/profiles/predictions_{name}")
 
-    reconciled = record(
-        "reconciled", reconcile(tables.leads(spark, data_dir), predictions["logistic"]), f"{out}/reconciled"
-    )
-    for name, path in write_cohorts(reconciled, f"{out}/cohorts").items():
-        results.append((f"cohort_{name}", spark.read.parquet(path).count(), path))
-    record("profile_reconciled", column_profile(reconciled, RECONCILED_COLUMNS, ["gender"]), f"{out}/profile")
+        reconciled = record(f"reconciled_{name}", reconcile(leads, scored), f"{out}/reconciled/{name}")
+        for side, path in write_cohorts(reconciled, f"{out}/cohorts/{name}").items():
+            results.append((f"cohort_{side}_{name}", spark.read.parquet(path).count(), path))
+        profile = column_profile(reconciled, RECONCILED_COLUMNS, ["gender"])
+        record(f"profile_reconciled_{name}", profile, f"{out}/profiles/reconciled_{name}")
 
     schema = T.StructType(
         [

@@ -12,10 +12,10 @@ from propensity.models.training import assembler, gender_stage
 from propensity.operators.dedupe import latest_per_key
 from propensity.operators.indexing import CategoryDictionary, fit_dictionary, label_index
 from propensity.operators.joins import join_small
-from propensity.operators.keyed import CommitLog
 from propensity.operators.profile import column_profile
 from propensity.plans.common import run_dir, write_and_read
 from propensity.sources import tables
+from propensity.streaming.runner import append_new_files
 
 LEAD_COLUMNS = [
     "user_id",
@@ -267,15 +267,13 @@ def latest_leads(leads: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_leads(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge leads into a keyed customer table and return the table.
 
-    The table is a commit log of distinct lead versions: a merge appends the
-    new batch as one commit (a re-run of the same commit replaces it), and the
-    latest version per user is derived from all stored versions. Merging any
-    batches in any order, or the same batch twice, gives the same table.
+    The table is a log of lead versions: a merge appends the files that arrived since
+    the last call with the same ``state_dir``, and the latest version per user is
+    derived from all stored versions. Merging any batches in any order, or the same
+    batch twice, gives the same table.
     """
-    table = CommitLog(spark, f"{run_dir(spark, 'customer_table')}/versions")
-    table.append(tables.leads(spark, data_dir).select(*LEAD_COLUMNS).distinct(), commit=0)
-    return latest_leads(table.read())
-
+    folder = state_dir or run_dir(spark, "customer_table")
+    return latest_leads(append_new_files(spark, tables.table_path(data_dir, tables.LEADS), folder, LEAD_COLUMNS))

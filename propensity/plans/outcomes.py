@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators.dedupe import latest_per_key
-from propensity.operators.keyed import CommitLog
+from propensity.operators.keyed import COMMIT, CommitLog
 from propensity.plans.common import run_dir
 from propensity.plans.leads import LEAD_COLUMNS, latest_leads
 from propensity.sources import tables
+from propensity.streaming.runner import append_new_files
 
 OUTCOME_COLUMNS = ["user_id", "outcome_id", "purchased", "price_paid", "source", "recorded_at"]
 
@@ -63,16 +64,20 @@ def merge_labels(latest_lead_rows: DataFrame, latest_outcome_rows: DataFrame) ->
     )
 
 
-def merge_outcomes_into_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_outcomes_into_labels(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Upsert the latest outcomes into the keyed customer label table.
 
-    Lead versions and outcomes are appended to their commit logs; the label
-    table is rebuilt per key from both, so matched users are updated and new
-    users inserted, whatever order the commits arrived in.
+    Lead versions and outcomes that arrived since the last call with the same
+    ``state_dir`` are appended to their logs; the label table is rebuilt per key from
+    both, so matched users are updated and new users inserted, whatever order they
+    arrived in. Each call writes the table as a new commit and returns it.
     """
-    base = run_dir(spark, "label_table")
-    lead_log = CommitLog(spark, f"{base}/lead_versions")
-    lead_log.append(tables.leads(spark, data_dir).select(*LEAD_COLUMNS).distinct(), commit=0)
-    outcome_log = CommitLog(spark, f"{base}/outcomes")
-    outcome_log.append(tables.outcomes(spark, data_dir), commit=0)
-    return merge_labels(latest_leads(lead_log.read()), latest_outcomes(outcome_log.read()))
+    folder = state_dir or run_dir(spark, "label_table")
+    leads = append_new_files(spark, tables.table_path(data_dir, tables.LEADS), f"{folder}/leads", LEAD_COLUMNS)
+    outcomes = append_new_files(
+        spark, tables.table_path(data_dir, tables.OUTCOMES), f"{folder}/outcomes", OUTCOME_COLUMNS
+    )
+    labels = CommitLog(spark, f"{folder}/labels")
+    version = labels.next_commit()
+    labels.append(merge_labels(latest_leads(leads), latest_outcomes(outcomes)), version)
+    return labels.read(with_commit=True).where(F.col(COMMIT) == version).drop(COMMIT)

@@ -1,30 +1,34 @@
 """Publish predictions as tables that re-runs can safely rewrite.
 
-Predictions are stored partitioned by batch_id and written with dynamic
-partition overwrite: a run replaces exactly the batches it wrote, and Spark's
-commit protocol makes all of a job's partitions visible at once, so a run
-that stops midway leaves no partial batch behind.
+A table partitioned by batch_id is written with dynamic partition overwrite, so a run
+replaces exactly the batches it wrote. Incremental scoring appends to a commit log,
+which shows a run's batches only when all of them are written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from propensity.models.features import has_features
 from propensity.operators.dedupe import latest_per_key
 from propensity.operators.joins import join_small
-from propensity.operators.requests import ARRIVAL_ORDER, REQUEST_KEY, scorable
+from propensity.operators.keyed import CommitLog
+from propensity.operators.requests import ARRIVAL_ORDER, REQUEST_KEY, SCORING_COLUMNS
 from propensity.plans import common
 from propensity.plans.common import DEFAULT_LOGISTIC, SAVED_PREDICTION_COLUMNS, apply_logistic, load_logistic, run_dir
 from propensity.sources import tables
-from propensity.storage import checkpoint, path_exists
+from propensity.storage import checkpoint
 
 
 def write_batches(predictions: DataFrame, path: str) -> None:
-    """Write predictions partitioned by batch_id, replacing only those batches."""
+    """Write predictions partitioned by batch_id, replacing only those batches.
+
+    Rows are gathered by batch first: a small batch gets one file, a large one is split.
+    """
     (
-        predictions.write.mode("overwrite")
+        predictions.hint("rebalance", F.col("batch_id"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
@@ -32,74 +36,67 @@ def write_batches(predictions: DataFrame, path: str) -> None:
 
 
 def write_predictions_partitioned(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
-    """Write deployed-model predictions by batch, re-write one batch, report rows.
-
-    The second write of a single batch shows the overwrite is idempotent: the
-    table keeps every batch once.
-    """
+    """Write deployed-model predictions by batch and report the rows of each, read back."""
     path = f"{run_dir(spark, 'predictions_by_batch')}/predictions"
     predictions = common.saved_logistic_predictions(spark, data_dir, model_id).select(*SAVED_PREDICTION_COLUMNS)
     write_batches(predictions, path)
-    first_batch = predictions.agg(F.min("batch_id")).first()[0]
-    if first_batch is not None:
-        write_batches(predictions.where(F.col("batch_id") == first_batch), path)
-    stored = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    stored = spark.read.schema(predictions.schema).parquet(path)
     return stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 class IncrementalScorer:
-    """Scores request batches not yet in the predictions table.
+    """Scores request batches that the predictions table doesn't hold yet.
 
-    The table holds, per batch, the latest delivery of each request in that
-    batch with its prediction; a record of completed batches is appended after
-    each successful write. The final table takes, per request, the delivery
-    received last, so a re-delivery in a later batch replaces the earlier one.
+    The table is a commit log with, per batch, the latest delivery of each request and
+    its prediction. Deliveries without age or salary are kept unscored, as they replace
+    earlier ones, too. Each run is one commit, so a run that stops midway leaves nothing
+    that readers or later runs would see.
     """
 
-    RECORD_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
     def __init__(self, spark: SparkSession, folder: str, model_id: str, data_dir: str):
-        self.spark = spark
-        self.predictions = f"{folder}/predictions"
-        self.record = f"{folder}/completed_batches"
+        self.requests = tables.score_requests(spark, data_dir).select(*SCORING_COLUMNS)
         self.model = load_logistic(spark, data_dir, model_id)
-        self.data_dir = data_dir
+        scored = self._score(self.requests)
+        self.log = CommitLog(spark, f"{folder}/predictions", scored.schema)
 
-    def completed(self) -> DataFrame:
-        if path_exists(self.spark, self.record):
-            return self.spark.read.schema(self.RECORD_SCHEMA).parquet(self.record)
-        return self.spark.createDataFrame([], self.RECORD_SCHEMA)
+    def _score(self, rows: DataFrame) -> DataFrame:
+        scored = apply_logistic(rows, self.model).withColumn("scorable", has_features(rows))
+        return scored.select(*SAVED_PREDICTION_COLUMNS, "received_at", "scorable")
 
     def run(self, max_batches: int | None = None) -> int:
-        """Score pending batches (at most ``max_batches`` of them); returns how many.
+        """Score the batches that are missing (at most ``max_batches`` of them); returns how many.
 
-        The pending batch ids stay on the executors: they are checkpointed
-        once, so the scoring write and the record append see the same set.
+        Their ids are checkpointed, so that the scoring doesn't see another set than the count.
         """
-        requests = tables.score_requests(self.spark, self.data_dir)
-        pending = requests.select("batch_id").distinct().join(self.completed(), "batch_id", "left_anti")
+        pending = self.requests.select("batch_id").distinct()
+        pending = pending.join(self.log.read().select("batch_id").distinct(), "batch_id", "left_anti")
         if max_batches is not None:
             pending = pending.orderBy("batch_id").limit(max_batches)
         pending = checkpoint(pending)
         count = pending.count()
-        if count == 0:
-            return 0
-        rows = join_small(requests, pending, "batch_id", how="left_semi")
-        per_batch = latest_per_key(rows, REQUEST_KEY + ["batch_id"], ["received_at"], strategy="window")
-        scored = apply_logistic(scorable(per_batch), self.model).select(*SAVED_PREDICTION_COLUMNS, "received_at")
-        write_batches(scored, self.predictions)
-        pending.write.mode("append").parquet(self.record)
+        if count:
+            rows = join_small(self.requests, pending, "batch_id", how="left_semi")
+            latest = latest_per_key(rows, REQUEST_KEY + ["batch_id"], ["received_at"], strategy="window")
+            self.log.append(self._score(latest), self.log.next_commit())
         return count
 
     def table(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.predictions).withColumn("batch_id", F.col("batch_id").cast("long"))
-        return latest_per_key(stored, REQUEST_KEY, ARRIVAL_ORDER, strategy="window").select(*SAVED_PREDICTION_COLUMNS)
+        """Per request the prediction of the delivery received last, unless that can't be scored."""
+        latest = latest_per_key(self.log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
+        return latest.where("scorable").select(*SAVED_PREDICTION_COLUMNS)
+
 
+def score_new_batches_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = DEFAULT_LOGISTIC,
+    state_dir: str | None = None,
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Score the batches that the table in ``state_dir`` lacks and return the table.
 
-def score_new_batches_incremental(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
-    """Score batches in two runs (the first stops after one batch) and return the table."""
-    scorer = IncrementalScorer(spark, run_dir(spark, "incremental_scoring"), model_id, data_dir)
-    scorer.run(max_batches=1)
-    scorer.run()
-    scorer.run()
+    Without ``state_dir`` the table begins empty. ``max_batches`` limits what one call scores.
+    """
+    scorer = IncrementalScorer(spark, state_dir or run_dir(spark, "incremental_scoring"), model_id, data_dir)
+    scorer.run(max_batches)
     return scorer.table()

@@ -21,8 +21,8 @@ from propensity.operators.indexing import CategoryDictionary, fit_dictionary
 from propensity.operators.metrics import binary_quality
 from propensity.operators.profile import column_profile
 from propensity.operators.reconcile import RECONCILED_COLUMNS, reconcile
-from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, not_scorable, scorable
-from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read
+from propensity.operators.requests import SCORING_COLUMNS, chosen_requests, scorable
+from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read, written_requests
 from propensity.plans.reconciliation import write_cohorts
 from propensity.sources import tables
 
@@ -170,10 +170,10 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_requests(spark: SparkSession, data_dir: str, trained: TrainedModel, job: str) -> DataFrame:
-    chosen = chosen_requests(tables.score_requests(spark, data_dir), SCORING_COLUMNS)
     out = run_dir(spark, job)
-    not_scorable(chosen).write.mode("overwrite").parquet(f"{out}/not_scored")
-    scored = ml.score(trained.model, scorable(chosen)).select(*REQUEST_COLUMNS, "prob_buy", "predicted")
+    requests, not_scored = written_requests(spark, data_dir, out)
+    not_scored.write.parquet(f"{out}/not_scored")
+    scored = ml.score(trained.model, requests).select(*REQUEST_COLUMNS, "prob_buy", "predicted")
     return write_and_read(scored, f"{out}/predictions")
 
 
@@ -187,22 +187,25 @@ def score_batch_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_requests(spark, data_dir, train_forest(spark, data_dir), "forest_predictions")
 
 
-def reconcile_predictions_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the trained logistic model's predictions with lead labels.
-
-    Writes the reconciled rows, the buyer and non-buyer cohorts from those
-    same rows, and their column profile.
-    """
-    predictions = score_batch_logistic(spark, data_dir)
-    out = run_dir(spark, "logistic_reconciled")
+def _reconcile(spark: SparkSession, data_dir: str, predictions: DataFrame, job: str) -> DataFrame:
+    """Write the reconciled rows, and from them both cohorts and the column profile."""
+    out = run_dir(spark, job)
     written = write_and_read(reconcile(tables.leads(spark, data_dir), predictions), f"{out}/reconciled")
     write_cohorts(written, f"{out}/cohorts")
-    column_profile(written, RECONCILED_COLUMNS, text_columns=["gender"]).write.mode("overwrite").parquet(
-        f"{out}/profile"
-    )
+    column_profile(written, RECONCILED_COLUMNS, text_columns=["gender"]).write.parquet(f"{out}/profile")
     return written
 
 
+def reconcile_predictions_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the trained logistic model's predictions with lead labels; cohorts and profile are written."""
+    return _reconcile(spark, data_dir, score_batch_logistic(spark, data_dir), "logistic_reconciled")
+
+
+def reconcile_predictions_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the trained forest's predictions with lead labels; cohorts and profile are written."""
+    return _reconcile(spark, data_dir, score_batch_forest(spark, data_dir), "forest_reconciled")
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests with the trained model and with its saved-and-reloaded copy."""
     trained = train_logistic(spark, data_dir)

@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.plans.common import run_dir, write_and_read
 from propensity.sources import tables, uploads
+from propensity.streaming.landing import UploadLanding
+from propensity.streaming.runner import parquet_stream, run_until_caught_up
 
 
-def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Quarantine the bad lines of one kind of upload and append the good ones.
+def _ingest(spark: SparkSession, data_dir: str, kind: str, state_dir: str | None) -> DataFrame:
+    """Append the good lines of one kind of upload to its landing table and quarantine the bad ones.
 
-    The classified lines are kept in memory (spilling to disk) for the two
-    writes; a lost partition is recomputed from the deterministic parse.
+    A later call with the same ``state_dir`` loads only files that arrived since.
     """
-    classified = uploads.classify_lines(tables.csv_lines(spark, data_dir)).where(F.col("kind") == kind)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    out = run_dir(spark, f"ingest_{kind}")
-    uploads.quarantined(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-    uploads.loaded_rows(classified, kind).write.mode("append").parquet(f"{out}/landing_{kind}")
-    classified.unpersist()
-    return spark.read.parquet(f"{out}/landing_{kind}")
+    folder = state_dir or run_dir(spark, f"ingest_{kind}")
+    landing = UploadLanding(spark, folder, (kind,))
+    lines = parquet_stream(spark, tables.table_path(data_dir, tables.CSV_LINES))
+    run_until_caught_up(lines, landing.on_batch, f"{folder}/checkpoint")
+    return landing.read(kind)
 
 
-def ingest_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_labelled_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed lead rows from uploaded leads files; bad lines go to quarantine."""
-    return _ingest(spark, data_dir, "leads")
+    return _ingest(spark, data_dir, "leads", state_dir)
 
 
-def ingest_unlabelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_unlabelled_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed rows from uploaded scoring files; bad lines go to quarantine."""
-    return _ingest(spark, data_dir, "score")
+    return _ingest(spark, data_dir, "score", state_dir)
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

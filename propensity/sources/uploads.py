@@ -73,14 +73,16 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every data line (line_no > 1) of a leads or score file with its status.
 
+    ``known`` has the files' ``headers``; without it, they are looked for in ``lines``.
+
     Columns: file_name, line_no, loaded_at, kind, text (line without its
     carriage return), fields, status, plus typed user_id, gender, age,
     estimated_salary and purchased (null unless loaded).
     """
-    head = headers(lines).select("file_name", "kind", F.col("valid").alias("_valid"))
+    head = (headers(lines) if known is None else known).select("file_name", "kind", F.col("valid").alias("_valid"))
     data = lines.where(F.col("line_no") > 1).withColumn("text", drop_trailing_cr(F.col("line")))
     joined = data.join(head, "file_name", "left").withColumn(
         "kind", F.coalesce(F.col("kind"), file_kind(F.col("file_name")))

@@ -48,6 +48,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was finished, in the order in which that happened.
+
+    Spark marks a finished write by a file named ``_SUCCESS``.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = [(m.getModificationTime(), m.getPath().getParent().toString()) for m in fs.globStatus(hpath) or []]
+    return [folder for _, folder in sorted(marks)]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return bool(status is not None and status.isDirectory())

@@ -3,9 +3,9 @@
 Every job reads its table as a file stream (``source``: the folder or glob
 where the table's files land, by default the table itself), keeps its output in commit logs
 (one commit per epoch, replaced if the epoch is replayed) and derives keyed
-tables from the logs on read. Each job is run twice in a row: the second run
-resumes from the checkpoint, finds nothing new and changes nothing, which is
-the restart guarantee the jobs rely on.
+tables from the logs on read. A call takes in all that has arrived and returns the
+result so far. Called again with the same ``state_dir``, a job goes on where it
+stopped; without one, it begins anew. ``max_files`` limits the files of a micro-batch.
 """
 
 from __future__ import annotations
@@ -30,13 +30,13 @@ from propensity.plans.common import (
 )
 from propensity.plans.outcomes import latest_outcomes
 from propensity.plans.training import train_logistic
-from propensity.sources import tables, uploads
+from propensity.sources import tables
+from propensity.streaming.landing import UploadLanding
 from propensity.streaming.runner import parquet_stream, run_until_caught_up
 
 # Event-time lateness the request streams tolerate (requests arrive at most
 # 36 hours after they were made).
 REQUEST_LATENESS = "37 hours"
-RUNS = 2
 # Snapshot each commit log every this many epochs, so reads stay bounded.
 COMPACT_EVERY = 50
 
@@ -50,10 +50,11 @@ def _latest_request(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
 
 
-def _run(spark: SparkSession, source: str, on_batch, checkpoint: str, transform=None, mode: str = "append") -> None:
-    for _ in range(RUNS):
-        stream = parquet_stream(spark, source)
-        run_until_caught_up(transform(stream) if transform else stream, on_batch, checkpoint, mode)
+def _run(
+    spark: SparkSession, source: str, on_batch, folder: str, max_files: int | None, transform=None, mode: str = "append"
+) -> None:
+    stream = parquet_stream(spark, source, max_files)
+    run_until_caught_up(transform(stream) if transform else stream, on_batch, f"{folder}/checkpoint", mode)
 
 
 class ScoredRequestLog:
@@ -89,12 +90,14 @@ def stream_score_requests_saved(
     data_dir: str,
     model_id: str = DEFAULT_LOGISTIC,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Score requests as they arrive; one prediction per request across restarts."""
-    folder = run_dir(spark, "stream_scoring")
+    folder = state_dir or run_dir(spark, "stream_scoring")
     log = ScoredRequestLog(spark, folder, model_id, data_dir)
     requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
-    _run(spark, requests, log.on_batch, f"{folder}/checkpoint")
+    _run(spark, requests, log.on_batch, folder, max_files)
     return log.table().select(*SAVED_PREDICTION_COLUMNS)
 
 
@@ -103,12 +106,14 @@ def stream_batch_positive_rate(
     data_dir: str,
     model_id: str = DEFAULT_LOGISTIC,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per batch of the chosen deliveries: scored requests and buyer share."""
-    folder = run_dir(spark, "stream_batch_rate")
+    folder = state_dir or run_dir(spark, "stream_batch_rate")
     log = ScoredRequestLog(spark, folder, model_id, data_dir)
     requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
-    _run(spark, requests, log.on_batch, f"{folder}/checkpoint")
+    _run(spark, requests, log.on_batch, folder, max_files)
     buyers = F.sum(F.when(F.col("predicted") == 1, 1).otherwise(0)).cast("long")
     return (
         log.table()
@@ -129,6 +134,8 @@ def stream_hourly_scoring_counts(
     data_dir: str,
     model_id: str = DEFAULT_LOGISTIC,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per hour of request time and dealer: requests, scored and predicted buyers.
 
@@ -137,7 +144,7 @@ def stream_hourly_scoring_counts(
     watermark; updated keys go to a commit log and the hourly counts are
     aggregated from it.
     """
-    folder = run_dir(spark, "stream_hourly")
+    folder = state_dir or run_dir(spark, "stream_hourly")
     model = load_logistic(spark, data_dir, model_id)
     log = CommitLog(spark, f"{folder}/requests")
 
@@ -173,7 +180,7 @@ def stream_hourly_scoring_counts(
         maybe_compact(log, epoch, lambda r: latest_per_key(r, keys, [COMMIT]))
 
     requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
-    _run(spark, requests, on_batch, f"{folder}/checkpoint", per_request, "update")
+    _run(spark, requests, on_batch, folder, max_files, per_request, "update")
     per_key = _latest_commit(log, keys)
     return per_key.groupBy("window_start", "dealer_code").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -186,13 +193,15 @@ def stream_late_arrival_report(
     spark: SparkSession,
     data_dir: str,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per UTC day of request time: rows, rows later than 10 minutes, worst delay.
 
     Each epoch appends its own counts per day, which are combined on read, so a
     row counts however late it arrives.
     """
-    folder = run_dir(spark, "stream_lateness")
+    folder = state_dir or run_dir(spark, "stream_lateness")
     log = CommitLog(spark, f"{folder}/days")
 
     def combine(parts: DataFrame, *more: Column) -> DataFrame:
@@ -215,7 +224,7 @@ def stream_late_arrival_report(
         maybe_compact(log, epoch, lambda r: combine(r, F.max(COMMIT).alias(COMMIT)).select(*r.columns))
 
     requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
-    _run(spark, requests, on_batch, f"{folder}/checkpoint")
+    _run(spark, requests, on_batch, folder, max_files)
     return combine(log.read())
 
 
@@ -223,16 +232,18 @@ def stream_upsert_outcomes(
     spark: SparkSession,
     data_dir: str,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Merge the outcome stream into a keyed latest-outcome table."""
-    folder = run_dir(spark, "stream_outcomes")
+    folder = state_dir or run_dir(spark, "stream_outcomes")
     log = CommitLog(spark, f"{folder}/outcomes")
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
         log.append(rows.where(F.col("purchased").isNotNull()).dropDuplicates(), epoch)
         maybe_compact(log, epoch, lambda r: r.dropDuplicates([c for c in r.columns if c != COMMIT]))
 
-    _run(spark, source or tables.table_path(data_dir, tables.OUTCOMES), on_batch, f"{folder}/checkpoint")
+    _run(spark, source or tables.table_path(data_dir, tables.OUTCOMES), on_batch, folder, max_files)
     return latest_outcomes(log.read())
 
 
@@ -240,24 +251,15 @@ def stream_ingest_csv_files(
     spark: SparkSession,
     data_dir: str,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Load arriving CSV uploads into landing tables per kind, with quarantine."""
-    folder = run_dir(spark, "stream_uploads")
-    landing = {kind: CommitLog(spark, f"{folder}/landing_{kind}") for kind in uploads.KINDS}
-    quarantine = CommitLog(spark, f"{folder}/quarantine")
-
-    def on_batch(lines: DataFrame, epoch: int) -> None:
-        classified = uploads.classify_lines(lines).persist()
-        for kind, log in landing.items():
-            log.append(uploads.loaded_rows(classified, kind), epoch)
-        quarantine.append(uploads.quarantined(classified), epoch)
-        classified.unpersist()
-
-    _run(spark, source or tables.table_path(data_dir, tables.CSV_LINES), on_batch, f"{folder}/checkpoint")
-    leads = landing["leads"].read().withColumn("kind", F.lit("leads"))
-    score = landing["score"].read().withColumn("kind", F.lit("score")).withColumn(
-        "purchased", F.lit(None).cast("int")
-    )
+    folder = state_dir or run_dir(spark, "stream_uploads")
+    landing = UploadLanding(spark, folder)
+    _run(spark, source or tables.table_path(data_dir, tables.CSV_LINES), landing.on_batch, folder, max_files)
+    leads = landing.read("leads").withColumn("kind", F.lit("leads"))
+    score = landing.read("score").withColumn("kind", F.lit("score")).withColumn("purchased", F.lit(None).cast("int"))
     cols = ["kind", "file_name", "line_no", "user_id", "gender", "age", "estimated_salary", "purchased"]
     return leads.select(*cols).unionByName(score.select(*cols))
 
@@ -266,16 +268,19 @@ def score_stream_trained_model(
     spark: SparkSession,
     data_dir: str,
     source: str | None = None,
+    state_dir: str | None = None,
+    max_files: int | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Score the request stream with the trained logistic model, loaded from disk.
 
-    The model is trained on leads and saved with its gender dictionary; the
-    stream job loads that folder, scores each epoch's latest deliveries and
+    ``model_path`` names a saved model; without it, one is trained on leads and saved
+    with its gender dictionary. The stream job loads that folder, scores each epoch's latest deliveries and
     appends them to a commit log, from which the latest delivery per request
     is read.
     """
-    model = PipelineModel.load(train_logistic(spark, data_dir).path)
-    folder = run_dir(spark, "stream_trained_scoring")
+    model = PipelineModel.load(model_path or train_logistic(spark, data_dir).path)
+    folder = state_dir or run_dir(spark, "stream_trained_scoring")
     log = CommitLog(spark, f"{folder}/scored")
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
@@ -290,6 +295,6 @@ def score_stream_trained_model(
         maybe_compact(log, epoch, _latest_request)
 
     requests = source or tables.table_path(data_dir, tables.SCORE_REQUESTS)
-    _run(spark, requests, on_batch, f"{folder}/checkpoint")
+    _run(spark, requests, on_batch, folder, max_files)
     latest = latest_per_key(log.read(), REQUEST_KEY, ARRIVAL_ORDER, strategy="window")
     return latest.where(F.col("scorable")).select("request_id", "batch_id", "user_id", "prob_buy", "predicted")

@@ -15,17 +15,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from propensity.operators.keyed import CommitLog
 from propensity.storage import is_directory
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files of a table, oldest file first.
 
     ``path`` is a folder of part files, a glob of files, or a single file; for
     a single file the stream watches its folder, filtered to that file name.
+    A micro-batch takes all files that have arrived, or ``max_files`` at most.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if "*" in path or is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -48,3 +51,15 @@ def run_until_caught_up(
     )
     query.awaitTermination()
     return query
+
+
+def append_new_files(spark: SparkSession, path: str, folder: str, columns: list[str]) -> DataFrame:
+    """All rows of a table that grows by files, kept in a commit log below ``folder``.
+
+    A call appends ``columns`` of the files that no earlier call with the same folder took.
+    """
+    log = CommitLog(spark, f"{folder}/log")
+    run_until_caught_up(
+        parquet_stream(spark, path), lambda rows, epoch: log.append(rows.select(*columns), epoch), f"{folder}/checkpoint"
+    )
+    return log.read()
