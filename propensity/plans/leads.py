@@ -238,7 +238,7 @@ def split_train_holdout_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_random_seeded(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Rows on each side of a seeded 70/30 ``randomSplit`` (row-level draws; sides depend on layout)."""
-    leads = tables.leads(spark, data_dir)
+    leads = tables.leads(spark, data_dir).select("user_id")  # a split sorts whole rows
     train, holdout = leads.randomSplit([0.7, 0.3], seed)
     t = train.agg(F.count(F.lit(1)).alias("rows")).withColumn("side", F.lit("train"))
     h = holdout.agg(F.count(F.lit(1)).alias("rows")).withColumn("side", F.lit("holdout"))

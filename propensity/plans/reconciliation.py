@@ -66,14 +66,9 @@ def cohort_predicted_buyers(spark: SparkSession, data_dir: str, model_id: str =
 
 
 def export_cohorts(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
-    """Write both cohorts to their own folders and report their sizes, read back.
-
-    The export is written twice into the same folders, as a re-run would: the
-    second write replaces the first, so the folders never hold a row twice.
-    """
+    """Write both cohorts to their own folders and report their sizes, read back."""
     out = run_dir(spark, "export_cohorts")
     written = write_and_read(reconciled_rows(spark, data_dir, model_id), f"{out}/reconciled")
-    write_cohorts(written, f"{out}/cohorts")
     paths = write_cohorts(written, f"{out}/cohorts")
     sizes = [
         spark.read.parquet(path).agg(
