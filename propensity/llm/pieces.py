@@ -22,10 +22,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +80,8 @@ class PieceCoder:
         # No piece crosses from one fragment into the next.
         self.fragments = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+").findall
         self.cuts = re.compile(f"(?<=[^{SPACE}])(?={SPACE})|(?<=\n)|(?=\n)")
-        self.known = Remembered(lambda new: [np.array(i, np.int32).tobytes() for i in self._encode(new)])
+        self.known = Remembered(self._encode_fragments)
+        self.words = Remembered(lambda new: self._encode_fragments([w if w[:1] == "\n" else SPACE + w for w in new]))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.bytes = [
             bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i)
@@ -86,11 +89,38 @@ class PieceCoder:
             else self.model.id_to_piece(i).replace(SPACE, " ").encode()
             for i in size
         ]
+        self.table = pa.array(self.bytes, pa.large_binary())
+        self.spaced = np.array([self.model.id_to_piece(i).startswith(SPACE) for i in size])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of prepared texts. A line break in front keeps the model from adding a space; the ids of both are dropped."""
         return [ids[2:] for ids in self.model.encode(["\n" + t.replace(SPACE, " ") for t in texts])]
 
+    def _encode_fragments(self, texts: list[str]) -> list[bytes]:
+        """Ids of each fragment. Words behind one space go many at a time: each has one piece that begins with a space."""
+        plain = [len(t) > 1 and t[0] == SPACE and t[1] != SPACE for t in texts]
+        joined = [t for t, p in zip(texts, plain, strict=True) if p]
+        lines = ["".join(joined[at : at + 200]).replace(SPACE, " ")[1:] for at in range(0, len(joined), 200)]
+        ids = np.fromiter(chain.from_iterable(self.model.encode(lines)), np.int32)
+        begins = np.flatnonzero(self.spaced[ids]) * 4
+        if len(begins) != len(joined):
+            return [np.array(i, np.int32).tobytes() for i in self._encode(texts)]
+        data, cuts = ids.tobytes(), [*begins.tolist(), 4 * len(ids)]
+        words_ids = (data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+        others = iter(self._encode([t for t, p in zip(texts, plain, strict=True) if not p]))
+        return [next(words_ids) if p else np.array(next(others), np.int32).tobytes() for p in plain]
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, as 32-bit integers."""
+        # Where spaces stand alone between words, splitting at them gives the fragments.
+        odd = [not t or SPACE in t or "  " in t or " \n" in t or t[0] == " " or t[-1] == " " for t in texts]
+        split = [[] if o else t.replace("\n", " \n").split(" ") for t, o in zip(texts, odd, strict=True)]
+        self.words.learn(chain.from_iterable(split))
+        return [
+            self.encode_prepared(self.prepare(t)) if o else b"".join(map(self.words.__getitem__, s))
+            for t, o, s in zip(texts, odd, split, strict=True)
+        ]
+
     @staticmethod
     def prepare(text: str) -> str:
         return SPACE + text.replace(" ", SPACE) if text else ""
@@ -105,6 +135,22 @@ class PieceCoder:
         """The text that the ids stand for; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
+    def decode_whole(self, ids: pa.ListArray) -> pa.Array:
+        """What ``decode`` gives for each list, for all at once; null counts as empty."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        joined = self.table.take(ids.flatten())
+        offsets = np.frombuffer(joined.buffers()[1], np.int64)[np.concatenate([[0], ends])]
+        data, full = np.frombuffer(joined.buffers()[2] or b"", np.uint8)[: offsets[-1]], np.diff(offsets) > 0
+        begins = offsets[:-1][full]
+        if (data[begins] == 0x20).all():
+            offsets = offsets - np.concatenate([[0], np.cumsum(full)])
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(data, begins))]
+            try:
+                return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.string())
+            except pa.ArrowInvalid:  # some bytes are no UTF-8
+                pass
+        return pa.array([self.decode(i or ()) for i in ids.to_pylist()], pa.string())
+
     # Long texts. Positions are relative to the chunk's own string.
 
     def _follows(self, left: str, right: str) -> bool:
@@ -233,7 +279,7 @@ def encode_texts(documents: DataFrame, model: bytes, chunk_chars: int = CHUNK_CH
         pieces = coder(shared.value)
         for batch in batches:
             for part in words.slices(batch):
-                ids = [pieces.encode_prepared(pieces.prepare(t)) for t in part["text"].to_pylist()]
+                ids = pieces.encode_whole(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["version"], _int_lists(ids)], names=["doc_id", "version", "token_ids"]
                 )
@@ -306,11 +352,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [pieces.decode(() if i is None else i) for i in map(_numbers, part["token_ids"])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+                texts = pieces.decode_whole(part["token_ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "text"])
 
     return kept.mapInArrow(decode, StructType([*kept.schema, StructField("text", StringType())]))
-
-
-def _numbers(ids: pa.ListScalar) -> list[int] | None:
-    return ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else None

@@ -52,6 +52,23 @@ def test_random_texts_in_chunks_of_random_size():
         assert split_encode(text, size) == LIBRARY.encode(text), (text, size)
 
 
+def test_whole_texts_give_the_librarys_ids_and_come_back():
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcdeinorst    \n\t=é▁") for _ in range(rng.randint(0, 40))) for _ in range(500)]
+    texts += [" ".join(rng.choice(["the", "then\nand", "x", "", "né.", "\n"]) for _ in range(30)) for _ in range(200)]
+    found = [pieces.np.frombuffer(i, pieces.np.int32).tolist() for i in CODER.encode_whole(texts)]
+    assert found == [LIBRARY.encode(t) for t in texts]
+    decoded = CODER.decode_whole(pieces.pa.array([*found, None], pieces.pa.list_(pieces.pa.int32())))
+    assert decoded.to_pylist() == [*[t.replace("▁", " ") for t in texts], ""]
+
+
+def test_ids_that_are_no_text_decode_alike():
+    rng = random.Random(9)
+    ids = [[rng.randrange(LIBRARY.get_piece_size()) for _ in range(rng.randint(0, 5))] for _ in range(300)]
+    decoded = CODER.decode_whole(pieces.pa.array(ids, pieces.pa.list_(pieces.pa.int32()))).to_pylist()
+    assert decoded == [CODER.decode(i) for i in ids]
+
+
 def test_table_of_short_and_long_texts(spark):
     texts = [*TEXTS, "", None, "word " * 400, "nospace" * 200, "twice " * 90, "twice " * 90]
     rows = [(i if i % 5 else None, t, "x") for i, t in enumerate(texts)] + [(77, "same " * 60, "y")] * 2
