@@ -29,8 +29,12 @@ from propensity.storage import checkpoint
 GRAM = 3
 #: Windows that a bucket gets, about.
 BUCKET_WINDOWS = 400_000
-#: Cells that count word triples, and how far over the mean a cell is called frequent.
-CELL_BITS, FREQUENT = 14, 4
+#: Only this many of a window's triples, about, can be its minimiser, those with the smallest hashes.
+#: One window in 20,000 has none of them and is treated like one of frequent triples only.
+CANDIDATES = 9
+#: Bytes of text for each cell that counts triples, the least and largest number of cells as powers of
+#: two, and how far over the mean a cell is called frequent. So a bucket's size does not grow with the input.
+CELL_BYTES, CELL_BITS, FREQUENT = 1 << 15, (14, 24), 8
 FREQUENT_BIT = np.uint64(1 << 63)
 CODEC = "zstd"
 
@@ -45,25 +49,39 @@ def _grams(found: words.Words) -> np.ndarray:
     return out
 
 
-def frequent_cells(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """Which cells hold very frequent word triples, and how many triples there are; counted over all texts."""
+def _rank(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which triples become minimisers, and which of them can."""
+    rank = words.mix(grams) >> np.uint64(1)
+    return rank, rank < np.uint64(min(1, CANDIDATES / (window - GRAM + 1)) * (1 << 63))
+
+
+def _cells(grams: np.ndarray, cells: int) -> np.ndarray:
+    return (grams >> np.uint64(65 - cells.bit_length())).astype(np.int64)
+
+
+def frequent_cells(documents: DataFrame, window: int) -> tuple[np.ndarray, int]:
+    """Which cells hold very frequent word triples, and about how many triples there are; counted over all texts."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = 1 << min(CELL_BITS[1], max(CELL_BITS[0], (size // CELL_BYTES).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
+        total = np.zeros(cells, np.int64)
         for batch in batches:
             for part in words.slices(batch):
                 found = words.find(*words.flat(part["text"]))
                 full = np.arange(len(found.starts)) + GRAM <= found.text_ends()
-                cells = (_grams(found)[full] >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-                total += np.bincount(cells, minlength=len(total))
+                grams = _grams(found)[full]
+                np.add.at(total, _cells(grams[_rank(grams, window)[1]], cells), 1)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "n"])
 
-    cells = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    counts = np.zeros(1 << CELL_BITS, np.int64)
-    for row in cells.collect():  # one row per cell at most
-        counts[row.cell] = row.n
-    return counts > FREQUENT * counts.mean() + 100, int(counts.sum())
+    counted = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    counted = checkpoint(counted)
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    above = counted.where(F.col("n") > FREQUENT * total / cells + 100).select("cell").toArrow()  # an eighth of the cells at most
+    frequent = np.zeros(cells, bool)
+    frequent[above["cell"].to_numpy()] = True
+    return frequent, total * max(1, (window - GRAM + 1) // CANDIDATES)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,10 +102,9 @@ def _runs(found: words.Words, window: int, frequent: np.ndarray) -> tuple[np.nda
     if len(found.starts) < window:
         return none, none, none.astype(np.uint64)
     grams = _grams(found)
-    common = frequent[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-    rank = (words.mix(grams) >> np.uint64(1)) | np.where(common, FREQUENT_BIT, np.uint64(0))
+    rank, able = _rank(grams, window)
+    rank[~able | frequent[_cells(grams, len(frequent))]] = FREQUENT_BIT
     least = _smallest(rank, window - GRAM + 1)[: len(grams) - window + 1]
-    least = np.minimum(least, FREQUENT_BIT)
     valid = np.arange(len(least)) + window <= found.text_ends()[: len(least)]
     texts = found.texts()[: len(least)]
     new = np.ones(len(least), bool)
@@ -277,11 +294,10 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     named = rows.where("doc_id is not null")
-    frequent, grams = frequent_cells(named)
+    frequent, grams = frequent_cells(named, window)
     spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = _search_buckets(_pack(named, window, frequent, max(spread, grams // BUCKET_WINDOWS)), window)
-    if frequent.any():
-        found = found.union(_frequent_stretches(named, window, frequent))
+    found = found.union(_frequent_stretches(named, window, frequent))
     cuts = found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("from_word", "to_word")).alias("cuts"))
     cuts = cuts.withColumnsRenamed({"doc_id": "cut_id", "version": "cut_version"})
     joined = rows.join(cuts.hint("shuffle_hash"), (F.col("doc_id") == F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")

@@ -43,7 +43,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd):
     assert toxicity.fit_index(odd, labels.limit(0)).score({}) == (0.0, [])
 
 
-@pytest.mark.parametrize("window", [4, 9])
+@pytest.mark.parametrize("window", [4, 15])
 def test_repeats_equal_brute_force(spark, window, monkeypatch):
     rng = random.Random(window)
     passage = some_words(rng, 40)
@@ -61,8 +61,8 @@ def test_repeats_equal_brute_force(spark, window, monkeypatch):
         expected[i] = (len(text), len(gone), " ".join(w for k, w in enumerate(text) if k not in gone))
     documents = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
     for frequent in (False, True):  # with and without triples that count as frequent
-        cells = np.arange(1 << repeats.CELL_BITS) % 8 > 0 if frequent else np.zeros(1 << repeats.CELL_BITS, bool)
-        monkeypatch.setattr(repeats, "frequent_cells", lambda _, cells=cells: (cells, 1000))
+        cells = (np.arange(1 << 15) % 8 > 0) & frequent
+        monkeypatch.setattr(repeats, "frequent_cells", lambda *_, cells=cells: (cells, 1000))
         found = repeats.remove_repeats(documents, window).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
 
