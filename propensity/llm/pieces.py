@@ -57,6 +57,8 @@ class Remembered(dict):
 
     def learn(self, keys: Iterable) -> None:
         new = [k for k in set(keys) if k not in self]
+        if not new:
+            return
         made = dict(zip(new, self.make(new), strict=True))
         if len(self) + len(made) <= self.most:
             self.update(made)

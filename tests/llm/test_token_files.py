@@ -35,6 +35,16 @@ def test_words_have_the_tokenizers_ids():
         assert np.frombuffer(known[text.encode()], np.uint32).tolist() == model.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_bring_no_new_letters():
+    model = Tokenizer.from_str(MODEL)
+    known = token_files.word_ids.__wrapped__(MODEL)
+    for batch in (["1984", "..."], ["word"], ["Word,"], ["word", "Word,"], []):
+        known.learn(t.encode() for t in batch)
+        for text in batch:
+            ids = model.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(known[text.encode()], np.uint32).tolist() == ids
+
+
 def test_files_hold_documents_in_order(spark, tmp_path):
     texts = {3: "one two", 1: None, 2: "", 9: "long words " * 3000, 4: "Tab\tand\nline"}
     rows = [*texts.items(), (3, "one two")]
