@@ -275,7 +275,8 @@ def encode_texts(documents: DataFrame, model: bytes, chunk_chars: int = CHUNK_CH
     null or empty text has none. Rows that repeat stay repeated.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = coder(shared.value)

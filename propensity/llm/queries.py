@@ -69,7 +69,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text again."""
     model = tokenizer_file("piece_bpe_32k.model")
     encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
-    restored = F.xxhash64("text") == F.coalesce("version", F.xxhash64(F.lit("")))
+    restored = F.xxhash64("text") == F.col("version")
     return pieces.decode_texts(encoded, model).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored.alias("restored")
     )

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 import sentencepiece
 
-from propensity.llm import pieces
+from propensity.llm import pieces, queries
 
 MODEL = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
 CODER = pieces.PieceCoder(MODEL)
@@ -80,6 +80,13 @@ def test_table_of_short_and_long_texts(spark):
     assert sorted((r.doc_id or -1, r.text, r.token_ids) for r in found) == expected
 
 
+def test_every_text_of_a_table_is_restored(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, "some  text\n"), (None, "x")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.encode_documents(spark, str(tmp_path)).collect()
+    assert len(found) == 4 and all(r.restored for r in found)
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.decode_texts(pieces.encode_texts(documents, MODEL), MODEL).count() == 0
