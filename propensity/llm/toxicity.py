@@ -1,18 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of their TF-IDF
-vectors over telling terms: words that toxic examples hold far more, or far less,
-often than others. The examples lie in an inverted index whose posting lists are
-cut into blocks of examples. The largest weight of a term in a block bounds what
-any example of the block can reach, so blocks that can't hold one of the nearest
-examples are skipped and the result is still exact.
+vectors over all words. Words that toxic examples hold far more, or far less, often
+than others weigh more. The cosines are exact: the commonest words of the examples
+lie in a dense table that is multiplied with many documents at once, all others in
+posting lists.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +22,12 @@ from propensity.llm import words
 
 #: Labelled rows that the index is made of at most. They are taken by a hash of their id.
 MAX_EXAMPLES = 16_000
-#: Telling terms kept at most.
-MAX_TERMS = 512
+#: Terms in the dense table; the others have posting lists.
+COMMON = 512
+#: Documents compared at once, which bounds memory.
+TOGETHER = 64
 #: Examples that vote.
 NEIGHBOURS = 15
-#: Examples in a block of the index.
-BLOCK = 128
 #: Documents that score this much or more are called toxic.
 CUT = 0.3
 #: Weight of the overall toxic share beside the votes; keeps far neighbours from deciding.
@@ -38,18 +36,18 @@ PRIOR_WEIGHT = 1.0
 EXAMPLE = "doc_id long, toxic int, terms array<long>, counts array<int>"
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased letter runs of each text, the text of each, and where texts begin."""
+def _terms(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the distinct lower-cased letter runs of each text, in order, and how often each occurs."""
     data, offsets = words.flat(texts)
     found = words.find(words.LOWER[data], offsets, words.LETTER)
-    return words.hashes(found).view(np.int64), found.texts(), found.first
+    hashed = words.hashes(found).view(np.int64)
+    return [np.unique(hashed[a:b], return_counts=True) for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in words.slices(batch):
-            hashed, _, first = _terms(part["text"])
-            rows = [np.unique(hashed[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:], strict=True)]
+            rows = _terms(part["text"])
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
@@ -61,77 +59,136 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> dict[int, float]:
-    """Inverse document frequency of each term whose presence tells most about the label."""
-    per_term = (
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    )
-    expected = F.col("n") * F.lit(n_toxic / max(1, n_examples))
+def term_weights(held: np.ndarray, toxic: np.ndarray, n_examples: int, n_toxic: int) -> np.ndarray:
+    """Weight of terms that ``held`` examples hold, ``toxic`` of them toxic ones.
+
+    It is the inverse document frequency, raised for terms whose presence tells much about the label.
+    """
+    expected = held * (n_toxic / max(1, n_examples))
     # How far the toxic count lies from what chance gives, in standard deviations.
-    surprise = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 0.5)
-    best = per_term.where((F.col("n") >= 3) & (surprise > 4)).orderBy(surprise.desc(), "term").limit(MAX_TERMS)
-    return {r.term: math.log((1 + n_examples) / (1 + r.n)) + 1 for r in best.collect()}
+    surprise = np.abs(toxic - expected) / np.sqrt(expected + 0.5)
+    return (np.log((1 + n_examples) / (1 + held)) + 1) * np.maximum(1, surprise) ** 1.5
 
 
 class ExampleIndex:
-    """An inverted index of unit vectors, in blocks with the largest weight of each term."""
-
-    def __init__(self, ids: list[int], labels: list[int], vectors: list[dict[int, float]], idf: dict[int, float]):
-        order = sorted(range(len(ids)), key=lambda i: (sorted(vectors[i]), ids[i]))  # like examples share blocks
-        self.idf = idf
-        self.ids = np.array([ids[i] for i in order], np.int64)
-        self.labels = np.array([labels[i] for i in order], float)
-        self.share = float(self.labels.mean()) if order else 0.0
-        self.blocks = -(-len(order) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for at, i in enumerate(order):
-            for term, weight in unit(vectors[i]).items():
-                postings.setdefault(term, []).append((at, weight))
-        self.postings = {}
-        for term, pairs in postings.items():
-            at, weight = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
-            bounds = np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK)
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, at // BLOCK, weight)
-            self.postings[term] = (at, weight, bounds, most)
+    """The unit vectors of all examples by term.
+
+    ``vectors`` holds the weight of each term of each example, ``weights`` that of one
+    occurrence of each term in a document.
+    """
+
+    def __init__(
+        self, ids: list[int], labels: list[int], vectors: Iterable[dict[int, float]], weights: dict[int, float]
+    ):
+        self.terms = np.array(sorted(weights), np.int64)
+        self.weights = np.array([weights[t] for t in self.terms.tolist()], float)
+        self.unseen = float(np.log(1 + len(ids)) + 1)  # weight of a term that no example holds
+        order = np.argsort(np.array(ids, np.int64), kind="stable")
+        self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, float)[order]
+        self.share = float(self.labels.mean()) if len(order) else 0.0
+        columns, parts = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for vector in vectors:
+            weight = np.fromiter(vector.values(), float, len(vector))
+            columns.append(np.searchsorted(self.terms, np.fromiter(vector, np.int64, len(vector))).astype(np.int32))
+            parts.append((weight / (np.sqrt(weight @ weight) or 1.0)).astype(np.float32))
+        # The small types keep what every executor gets small.
+        position = np.argsort(order).astype(np.min_scalar_type(len(order)))
+        at, column = np.repeat(position, [len(c) for c in columns[1:]]), np.concatenate(columns)
+        by_term = np.argsort(column, kind="stable")
+        self.posted, self.posted_weight = at[by_term], np.concatenate(parts)[by_term]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(column, minlength=len(self.terms)))])
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each term in the dense table, or -1, and the table; made where it is used."""
+        chosen = np.argsort(-np.diff(self.bounds), kind="stable")[:COMMON]
+        place, table = np.full(len(self.terms), -1), np.zeros((len(chosen), len(self.ids)))
+        place[chosen] = np.arange(len(chosen))
+        for row, term in zip(table, chosen, strict=True):
+            listed = slice(self.bounds[term], self.bounds[term + 1])
+            row[self.posted[listed]] = self.posted_weight[listed]
+        return place, table
+
+    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms and their weights in the text's unit vector, to which unknown ones count too."""
+        column = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
+        known = self.terms[column] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        weight = 1 + np.log(counts)
+        weight[known] *= self.weights[column[known]]
+        weight[~known] *= self.unseen
+        return column[known], weight[known] / (np.sqrt(weight @ weight) or 1.0)
+
+    def cosines(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of every query, given as term numbers and weights, with every example."""
+        n = len(self.ids)
+        row = np.repeat(np.arange(len(queries)), [len(q[0]) for q in queries])
+        column, weight = (np.concatenate(x) for x in zip(*queries, strict=True))
+        places, common = self.common
+        place = places[column]
+        dense = place >= 0
+        table = np.zeros((len(queries), len(common)))
+        table[row[dense], place[dense]] = weight[dense]
+        row, column, weight = row[~dense], column[~dense], weight[~dense]
+        size = self.bounds[column + 1] - self.bounds[column]
+        post = np.arange(size.sum()) + np.repeat(self.bounds[column] - np.cumsum(size) + size, size)
+        near = np.bincount(
+            self.posted[post] + np.repeat(row * n, size),
+            self.posted_weight[post] * np.repeat(weight, size),
+            len(queries) * n,
+        )
+        return table @ common + near.reshape(len(queries), n)
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, positions and cosines of the ``k`` nearest examples that share a term; ties go to the first."""
+        for start in range(0, len(queries), TOGETHER):
+            near = self.cosines(queries[start : start + TOGETHER])
+            k = min(k, near.shape[1])
+            least = np.partition(near, -k, axis=1)[:, -k] if k else np.zeros(len(near))
+            for cosine, bound in zip(near, least, strict=True):
+                at = np.flatnonzero(cosine >= max(bound - 1e-9, 1e-9))
+                found = cosine[at].round(9)
+                best = np.lexsort((at, -found))[:k]
+                yield at[best], found[best]
 
     def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples that share a term; ties go to the first."""
-        lists = [(q, *self.postings[t]) for t, q in unit(query).items() if t in self.postings]
-        at, near = np.zeros(0, int), np.zeros(0)
-        if not lists:
-            return at, near
-        bound = sum(q * most for q, _, _, _, most in lists)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(near) == k and bound[block] < near[-1] - 1e-12:
-                break
-            cosine = np.zeros(BLOCK)
-            for q, where, weight, bounds, _ in lists:
-                a, b = bounds[block], bounds[block + 1]
-                cosine[where[a:b] - block * BLOCK] += q * weight[a:b]
-            hits = np.flatnonzero(cosine)
-            at, near = np.concatenate([at, hits + block * BLOCK]), np.concatenate([near, cosine[hits]])
-            best = np.lexsort((at, -near.round(12)))[:k]
-            at, near = at[best], near[best]
-        return at, near
+        """The same for one query, given as the weight of each term."""
+        weight = np.array(list(query.values()), float)
+        column = np.searchsorted(self.terms, np.array(list(query), np.int64))
+        return next(self.search([(column, weight / (np.sqrt(weight @ weight) or 1.0))], k))
 
-    def score(self, query: dict[int, float]) -> tuple[float, list[int]]:
+    def vote(self, at: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
         """Share of toxic votes, each weighed by its squared cosine, and the ids of the voters."""
-        at, near = self.nearest(query)
         weight = near**2
         score = (weight @ self.labels[at] + PRIOR_WEIGHT * self.share) / (weight.sum() + PRIOR_WEIGHT)
         return float(min(1.0, max(0.0, score))), self.ids[at].tolist()
 
+    def score(self, query: dict[int, float]) -> tuple[float, list[int]]:
+        return self.vote(*self.nearest(query))
+
 
 def unit(vector: dict[int, float]) -> dict[int, float]:
-    norm = math.sqrt(sum(w * w for w in vector.values())) or 1.0
+    norm = sum(w * w for w in vector.values()) ** 0.5 or 1.0
     return {t: w / norm for t, w in vector.items()}
 
 
-def weigh(terms, counts, idf: dict[int, float]) -> dict[int, float]:
-    return {int(t): (1 + math.log(c)) * idf[int(t)] for t, c in zip(terms, counts, strict=True) if int(t) in idf}
+def make_index(examples: pa.Table) -> ExampleIndex:
+    """An index of examples ``(doc_id, toxic, terms, counts)``."""
+    ids, labels = examples["doc_id"].to_pylist(), examples["toxic"].to_pylist()
+    chunks = examples["terms"].chunks
+    ends = np.cumsum([n for c in chunks for n in c.value_lengths().to_pylist()], dtype=int)
+    flat = np.concatenate([np.zeros(0, np.int64), *[c.flatten().to_numpy() for c in chunks]])
+    counts = np.concatenate([np.zeros(0, np.int32), *[c.flatten().to_numpy() for c in examples["counts"].chunks]])
+    terms, column = np.unique(flat, return_inverse=True)
+    held = np.bincount(column, minlength=len(terms))
+    toxic = np.bincount(column, np.repeat(np.array(labels, float), np.diff(ends, prepend=0)), len(terms))
+    weights = term_weights(held, toxic, len(ids), sum(labels))
+
+    def vectors() -> Iterator[dict[int, float]]:
+        for a, b in zip(ends - np.diff(ends, prepend=0), ends, strict=True):
+            weight = (1 + np.log(counts[a:b])) * weights[column[a:b]]
+            yield dict(zip(flat[a:b].tolist(), weight.tolist(), strict=True))
+
+    return ExampleIndex(ids, labels, vectors(), dict(zip(terms.tolist(), weights.tolist(), strict=True)))
 
 
 def fit_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -149,22 +206,15 @@ def fit_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_E
         .limit(max_examples)
     )
     examples = documents.select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("doc_id", "toxic", "text")
-    counted = examples.mapInArrow(_count_terms, EXAMPLE).dropDuplicates(["doc_id"]).persist()
-    size = counted.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    idf = telling_terms(counted, size.n, size.toxic)
-    known = F.array(*[F.lit(t) for t in idf]) if idf else F.array().cast("array<long>")
-    pairs = F.filter(F.arrays_zip("terms", "counts"), lambda p: F.array_contains(known, p["terms"]))
-    rows = counted.select("doc_id", "toxic", pairs.alias("pairs")).collect()  # max_examples rows of telling terms
-    counted.unpersist()
-    vectors = [weigh([p[0] for p in r.pairs], [p[1] for p in r.pairs], idf) for r in rows]
-    return ExampleIndex([r.doc_id for r in rows], [r.toxic for r in rows], vectors, idf)
+    counted = examples.mapInArrow(_count_terms, EXAMPLE).dropDuplicates(["doc_id"])
+    return make_index(counted.toArrow())  # max_examples rows
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """``documents`` with ``toxicity`` (0 to 1) and ``toxic_evidence`` (ids of the voting examples).
 
     Only the column ``text`` is looked at, whole. A null or empty text, or one
-    without a telling term, has no neighbours and gets a low score that follows
+    that shares no word with an example, has no neighbours and gets a low score that follows
     from the toxic share of the examples. Equal texts get equal scores.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
@@ -172,24 +222,10 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        known = np.array(sorted(index.idf), np.int64)
-        seen: dict[tuple, tuple[float, list[int]]] = {}
         for batch in batches:
             for part in words.slices(batch):
-                hashed, texts, _ = _terms(part["text"])
-                place = np.minimum(np.searchsorted(known, hashed), max(0, len(known) - 1))
-                hit = known[place] == hashed if len(known) else np.zeros(len(hashed), bool)
-                found: list[Counter] = [Counter() for _ in range(part.num_rows)]
-                for text, term in zip(texts[hit].tolist(), hashed[hit].tolist(), strict=True):
-                    found[text][term] += 1
-                scores = []
-                for terms in found:
-                    key = tuple(sorted(terms.items()))
-                    if key not in seen:
-                        if len(seen) > 100_000:
-                            seen.clear()
-                        seen[key] = index.score(weigh(terms.keys(), terms.values(), index.idf))
-                    scores.append(seen[key])
+                queries = [index.weigh(*found) for found in _terms(part["text"])]
+                scores = [index.vote(*found) for found in index.search(queries, NEIGHBOURS)]
                 extra = [pa.array(x, t) for x, t in zip(zip(*scores, strict=True), added.types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *extra], names=[*part.schema.names, *added.names])
 

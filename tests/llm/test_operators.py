@@ -183,3 +183,12 @@ def test_toxic_words_are_learned_and_held_out_texts_scored(spark):
     index = toxicity.fit_index(documents, documents.where(~toxicity.held_out()).select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(documents, index).where(toxicity.held_out()).collect()
     assert len(scored) > 50 and all((r.toxicity >= toxicity.CUT) == bool(r.toxic) for r in scored)
+
+
+def test_copy_of_an_example_finds_it_by_words_that_no_other_text_holds(spark):
+    rows = [(i, f"calm {word} lines", 0) for i, word in enumerate(["garden", "weather", "kitchen", "harbour"])]
+    rows += [(7, "rotten insults aimed at somebody", 1), (8, "Rotten insults, aimed at somebody!", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit_index(documents, documents.select("doc_id", "toxic"))
+    found = {r.doc_id: r for r in toxicity.score_toxicity(documents, index).collect()}
+    assert found[8].toxic_evidence == [7] and found[8].toxicity >= toxicity.CUT > found[0].toxicity
