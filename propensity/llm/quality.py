@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Doesn't count as part of a word at its ends when stop words are looked for.
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‚‘’‹›¿¡…–—"
 
-#: Frequent words of English, French, German and Spanish; running text holds some of them.
+#: Frequent words of English, French, German and Spanish; a good part of running text is made of them.
 STOP_WORDS = (
     "the of and to in is that it was for with as at by from "
     "le la les de et un une en que des est pas pour dans "
@@ -27,7 +30,8 @@ RULES = [
     ("repeat_share", None, 0.2),
     ("mean_word_length", 2, 15),
     ("symbols_per_word", None, 0.1),
-    ("distinct_stop_words", 1, None),
+    ("stop_word_share", 0.04, None),
+    ("capital_share", None, 0.3),
     ("repeated_line_share", None, 0.3),
 ]
 #: The rules that every text has to pass whatever else is chosen.
@@ -79,7 +83,10 @@ def measure(documents: DataFrame, window: int = 5) -> DataFrame:
         "n_dup_lines": F.size("quality_lines") - F.size(F.array_distinct("quality_lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_lines": F.size("quality_lines"),
-        "distinct_stop_words": F.size(F.array_intersect("quality_words", F.array(*map(F.lit, STOP_WORDS)))),
+        "n_stop_words": F.size(
+            F.filter("quality_words", lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))
+        ),
+        "n_capitals": F.length("text") - _without("text", CAPITALS),
     }
     kept = [c for c in documents.columns if c not in counts]
     return rows.select(*kept, *[c.cast("long").alias(name) for name, c in counts.items()])
@@ -95,6 +102,8 @@ def judge_quality(documents: DataFrame, rules: list[tuple] = RULES) -> DataFrame
         "repeat_share": F.col("n_repeat_words") / F.col("n_words"),
         "mean_word_length": F.col("word_chars") / F.col("n_words"),
         "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
+        "stop_word_share": F.col("n_stop_words") / F.col("n_words"),
+        "capital_share": F.col("n_capitals") / F.col("word_chars"),
         "repeated_line_share": F.col("n_dup_lines") / F.col("n_lines"),
     }
     ratios = {name: F.when(F.col("n_words") > 0, ratio) for name, ratio in ratios.items()}

@@ -149,6 +149,18 @@ def test_secrets_that_many_owners_hold_are_examples(spark):
     assert texts[9] == "é [secret]' x" and texts[0] == rows[0][1] and texts[10] == "secret=abc"
 
 
+def test_stop_words_count_by_their_share_however_they_are_spelt(spark):
+    filler = [f"lorem{i}" for i in range(300)]
+    texts = {
+        " ".join(["At", *filler[:10]]): (1, True),
+        " ".join(["De,", "«Pas.»", *filler[:10]]): (2, True),
+        " ".join(["the", *filler]): (1, False),
+        " ".join(f"THE!! LOREM{chr(65 + i)}!!" for i in range(20)): (20, False),
+    }
+    found = quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.n_stop_words, r.kept) for r in sorted(found, key=lambda r: r.doc_id)] == list(texts.values())
+
+
 def test_longest_listed_address_decides(spark):
     listed = [("com", "/", "allow"), ("bad.com", "/x", "block"), ("a.bad.com", "/x", "allow")]
     cases = {
