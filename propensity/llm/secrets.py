@@ -27,7 +27,7 @@ PATTERNS = {
 }
 #: Other strings of 20 or more characters that hold letters and digits, as random keys do.
 OPAQUE = (
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}",
     0,
     20,
 )

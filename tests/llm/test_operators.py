@@ -161,6 +161,14 @@ def test_stop_words_count_by_their_share_however_they_are_spelt(spark):
     assert [(r.n_stop_words, r.kept) for r in sorted(found, key=lambda r: r.doc_id)] == list(texts.values())
 
 
+def test_long_keys_are_found_wherever_their_first_digit_or_letter_is(spark):
+    keys = ["kQ" * 30 + "7" + "xZ" * 5, "58+31/" * 10 + "kQ", "kQ7" * 10]  # made up for the test
+    rows = [(i, f"see {key} here", "owner") for i, key in enumerate([*keys, "kQ" * 30])]
+    found = secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in found}
+    assert spans == {**{i: [("opaque", 4, 4 + len(key))] for i, key in enumerate(keys)}, 3: []}
+
+
 def test_longest_listed_address_decides(spark):
     listed = [("com", "/", "allow"), ("bad.com", "/x", "block"), ("a.bad.com", "/x", "allow")]
     cases = {
