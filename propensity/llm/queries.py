@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import mixing, pieces, quality, repeats, secrets, simhash, token_files, toxicity, urls, vectors
+from propensity.llm import (
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    token_files,
+    toxicity,
+    urls,
+    vectors,
+)
 from propensity.sources.tables import read_table
 from propensity.storage import new_run_dir
 
@@ -95,6 +107,12 @@ def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, found by hash prefixes and scored exactly."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 #: Listed hosts and paths, each with its verdict.
 LISTED_URLS = [
     ("com", "/", "allow"),
