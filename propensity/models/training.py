@@ -60,8 +60,12 @@ def fit_logistic(
     settings: LogisticSettings = LogisticSettings(),
     family: str = "binomial",
     label_col: str = LABEL,
+    rows: str | None = None,
 ) -> PipelineModel:
-    """Elastic-net logistic regression on standardized features, intercept free."""
+    """Elastic-net logistic regression on standardized features, intercept free.
+
+    ``rows`` names a column that says how many equal rows each row stands for.
+    """
     lr = LogisticRegression(
         featuresCol="features",
         labelCol=label_col,
@@ -73,11 +77,15 @@ def fit_logistic(
         standardization=True,
         fitIntercept=True,
     )
+    if rows:
+        lr = lr.setWeightCol(rows)
     return Pipeline(stages=[gender_stage(dictionary), assembler(), lr]).fit(train)
 
 
-def fit_forest(train: DataFrame, dictionary: CategoryDictionary, label_col: str = LABEL) -> PipelineModel:
-    """20-tree Gini forest, depth 10, bootstrap rows, gender split as a category.
+def fit_forest(
+    train: DataFrame, dictionary: CategoryDictionary, label_col: str = LABEL, max_depth: int = FOREST_MAX_DEPTH
+) -> PipelineModel:
+    """20-tree Gini forest, bootstrap rows, gender split as a category.
 
     Node ids are cached per row and checkpointed every 10 levels (when the
     session has a checkpoint folder), and each pass over the data grows more
@@ -88,7 +96,7 @@ def fit_forest(train: DataFrame, dictionary: CategoryDictionary, label_col: str
         featuresCol="features",
         labelCol=label_col,
         numTrees=FOREST_TREES,
-        maxDepth=FOREST_MAX_DEPTH,
+        maxDepth=max_depth,
         impurity=FOREST_IMPURITY,
         featureSubsetStrategy=FOREST_SUBSET,
         bootstrap=True,

@@ -50,14 +50,15 @@ class CategoryDictionary:
         return spark.createDataFrame(rows, schema)
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Rows per non-null value of ``col``."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+def value_counts(df: DataFrame, col: str, rows: str | None = None) -> DataFrame:
+    """Rows per non-null value of ``col``; column ``rows``, if given, says how many each row stands for."""
+    each = F.col(rows) if rows else F.lit(1)
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum(each).cast("long").alias("rows"))
 
 
-def fit_dictionary(df: DataFrame, col: str) -> CategoryDictionary:
+def fit_dictionary(df: DataFrame, col: str, rows: str | None = None) -> CategoryDictionary:
     """Learn a frequency-ordered dictionary of the non-null values of ``col``."""
-    counts = value_counts(df, col).collect()
+    counts = value_counts(df, col, rows).collect()
     ordered = sorted(((r[0], r[1]) for r in counts), key=lambda vc: (-vc[1], vc[0]))
     return CategoryDictionary(tuple(v for v, _ in ordered), tuple(n for _, n in ordered))
 

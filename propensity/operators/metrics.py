@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+def _count_if(cond: Column, rows: Column) -> Column:
+    return F.sum(F.when(cond, rows).otherwise(0)).cast("long")
 
 
 def _f1(tp: Column, n_c: Column, p_c: Column) -> Column:
@@ -30,19 +30,24 @@ def binary_quality(
     label: str,
     prediction: str,
     groups: Sequence[str] = (),
+    rows: str | None = None,
 ) -> DataFrame:
-    """n, confusion counts, accuracy and weighted F1 per group of ``groups``."""
+    """n, confusion counts, accuracy and weighted F1 per group of ``groups``.
+
+    ``rows`` names a column that says how many rows each row stands for.
+    """
     y, p = F.col(label), F.col(prediction)
+    each = F.col(rows) if rows else F.lit(1)
     counts = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        _count_if((y == 0) & (p == 0)).alias("true_neg"),
-        _count_if((y == 0) & (p == 1)).alias("false_pos"),
-        _count_if((y == 1) & (p == 0)).alias("false_neg"),
-        _count_if((y == 1) & (p == 1)).alias("true_pos"),
-        _count_if(y == 0).alias("_n0"),
-        _count_if(y == 1).alias("_n1"),
-        _count_if(p == 0).alias("_p0"),
-        _count_if(p == 1).alias("_p1"),
+        F.coalesce(F.sum(each), F.lit(0)).cast("long").alias("n"),
+        _count_if((y == 0) & (p == 0), each).alias("true_neg"),
+        _count_if((y == 0) & (p == 1), each).alias("false_pos"),
+        _count_if((y == 1) & (p == 0), each).alias("false_neg"),
+        _count_if((y == 1) & (p == 1), each).alias("true_pos"),
+        _count_if(y == 0, each).alias("_n0"),
+        _count_if(y == 1, each).alias("_n1"),
+        _count_if(p == 0, each).alias("_p0"),
+        _count_if(p == 1, each).alias("_p1"),
     )
     n = F.col("n")
     accuracy = F.when(n > 0, (F.col("true_neg") + F.col("true_pos")) / n)

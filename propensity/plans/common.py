@@ -100,18 +100,22 @@ def all_deployed_predictions(spark: SparkSession, data_dir: str, df: DataFrame)
     return out
 
 
-def hot_request_users(spark: SparkSession, data_dir: str) -> dict:
-    """Customers holding a large share of scoring requests (such as walk-ins).
+def hot_users(spark: SparkSession, table: DataFrame) -> dict:
+    """Customers holding a large share of a table's rows (such as walk-ins).
 
     Found from a sample of the table's files, reading the key column only;
     the estimated rows per customer are scaled up to the whole table.
     """
-    requests = tables.score_requests(spark, data_dir)
-    sample = tables.sample_files(spark, requests).select("user_id")
-    total, sampled = requests.count(), sample.count()
+    sample = tables.sample_files(spark, table).select("user_id")
+    total, sampled = table.count(), sample.count()
     return hot_keys(sample, "user_id", sample_fraction=1.0, scale=total / max(sampled, 1))
 
 
+def hot_request_users(spark: SparkSession, data_dir: str) -> dict:
+    """Customers holding a large share of scoring requests."""
+    return hot_users(spark, tables.score_requests(spark, data_dir))
+
+
 def written_requests(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """The latest delivery of every request: those that can be scored, and those that lack age or salary.
 

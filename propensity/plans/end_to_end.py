@@ -11,7 +11,10 @@ Returns one row per step output with its row count and location.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensity.models import training as ml
@@ -19,7 +22,13 @@ from propensity.operators.profile import column_profile
 from propensity.operators.reconcile import RECONCILED_COLUMNS, reconcile
 from propensity.plans.common import REQUEST_COLUMNS, run_dir, write_and_read, written_requests
 from propensity.plans.reconciliation import write_cohorts
-from propensity.plans.training import holdout_quality, train_forest, train_logistic
+from propensity.plans.training import (
+    holdout_quality,
+    score_batch_forest,
+    score_batch_logistic,
+    train_forest,
+    train_logistic,
+)
 from propensity.sources import tables, uploads
 
 LEAD_PROFILE = ["user_id", "gender", "age", "estimated_salary", "purchased"]
@@ -71,3 +80,18 @@ def purchase_prediction_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
         ]
     )
     return spark.createDataFrame(results, schema)
+
+
+def profile_whole_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profiles of the leads, and of both trained models' predictions and reconciled rows."""
+    leads = tables.leads(spark, data_dir)
+
+    def profile(stage: str, model: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+        return column_profile(rows, columns, ["gender"]).select(F.lit(stage).alias("stage"), F.lit(model).alias("model"), "*")
+
+    profiles = [profile("input", "none", leads, LEAD_PROFILE)]
+    for name, score in (("logistic", score_batch_logistic), ("forest", score_batch_forest)):
+        predictions = score(spark, data_dir)
+        profiles.append(profile("predictions", name, predictions, PREDICTION_PROFILE))
+        profiles.append(profile("reconciled", name, reconcile(leads, predictions), RECONCILED_COLUMNS))
+    return reduce(DataFrame.unionByName, profiles)

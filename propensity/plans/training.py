@@ -50,7 +50,7 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, in
     return training_side(usable), holdout_side(usable), left_out
 
 
-def _keep(spark: SparkSession, trained: TrainedModel, job: str) -> None:
+def keep_model(spark: SparkSession, trained: TrainedModel, job: str) -> None:
     """Save the pipeline (dictionary included) and a one-row training summary."""
     folder = run_dir(spark, job)
     trained.path = f"{folder}/model"
@@ -73,7 +73,7 @@ def train_logistic(spark: SparkSession, data_dir: str, save: bool = True) -> Tra
     dictionary = fit_dictionary(train, "gender")
     trained = TrainedModel(ml.fit_logistic(train, dictionary), dictionary, train, holdout, left_out)
     if save:
-        _keep(spark, trained, "logistic_model")
+        keep_model(spark, trained, "logistic_model")
     return trained
 
 
@@ -83,7 +83,7 @@ def train_forest(spark: SparkSession, data_dir: str, save: bool = True) -> Train
     dictionary = fit_dictionary(train, "gender")
     trained = TrainedModel(ml.fit_forest(train, dictionary), dictionary, train, holdout, left_out)
     if save:
-        _keep(spark, trained, "forest_model")
+        keep_model(spark, trained, "forest_model")
     return trained
 
 

@@ -14,13 +14,14 @@ from propensity.plans import (
     publishing,
     reconciliation,
     requests,
+    sales,
     training,
     uploads,
 )
 from propensity.streaming import jobs as streaming
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "propensity" / "plans"
-MODULES = [deployed, leads, outcomes, publishing, reconciliation, requests, training, uploads, streaming]
+MODULES = [deployed, leads, outcomes, publishing, reconciliation, requests, sales, training, uploads, streaming]
 TABLES = ["leads", "score_requests", "outcomes", "csv_lines", "dealers", "model_weights", "category_codes",
           "forest_nodes"]
 CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
