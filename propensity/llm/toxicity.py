@@ -2,14 +2,17 @@
 
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors over all words. Words that toxic examples hold far more, or far less, often
-than others weigh more. The cosines are exact: the commonest words of the examples
-lie in a dense table that is multiplied with many documents at once, all others in
-posting lists.
+than others weigh more. The nearest examples vote, and near ones count more.
+How often examples with such votes turned out toxic makes the votes a chance.
+
+The index deals similar examples into blocks. For every word it knows the largest
+weight in each block, so the sum of these bounds all cosines in the block, and blocks
+that cannot hold one of the nearest examples are skipped. The neighbours are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -22,10 +25,16 @@ from propensity.llm import words
 
 #: Labelled rows that the index is made of at most. They are taken by a hash of their id.
 MAX_EXAMPLES = 16_000
-#: Terms in the dense table; the others have posting lists.
-COMMON = 512
+#: Terms in the dense tables; the others have posting lists.
+COMMON = 1024
 #: Documents compared at once, which bounds memory.
-TOGETHER = 64
+TOGETHER = 128
+#: Examples in a block, groups of similar ones by which they are dealt into blocks, and blocks compared in any case.
+BLOCK = 64
+GROUPS = 32
+FIRST_BLOCKS = 3
+#: Examples that calibrate scores at most.
+MAX_JUDGED = 2000
 #: Examples that vote.
 NEIGHBOURS = 15
 #: Documents that score this much or more are called toxic.
@@ -70,44 +79,88 @@ def term_weights(held: np.ndarray, toxic: np.ndarray, n_examples: int, n_toxic:
     return (np.log((1 + n_examples) / (1 + held)) + 1) * np.maximum(1, surprise) ** 1.5
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[0]`` numbers from ``starts[0]`` on, then ``sizes[1]`` from ``starts[1]`` on, and so forth."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _rising(values: np.ndarray) -> np.ndarray:
+    """The values that never fall and lie nearest to the given ones (pools neighbours that are out of order)."""
+    pools: list[list[float]] = []
+    for value in values.tolist():
+        pools.append([value, 1])
+        while len(pools) > 1 and pools[-2][0] >= pools[-1][0]:
+            (a, m), (b, n) = pools[-2:]
+            pools[-2:] = [[(a * m + b * n) / (m + n), m + n]]
+    return np.repeat([p[0] for p in pools], [int(p[1]) for p in pools])
+
+
 class ExampleIndex:
-    """The unit vectors of all examples by term.
+    """The unit vectors of all examples by term, in blocks of similar examples.
 
-    ``vectors`` holds the weight of each term of each example, ``weights`` that of one
-    occurrence of each term in a document.
+    An example holds each of its terms (a number into ``terms``) with a weight; ``weights`` is that of one
+    occurrence of each term in a document. ``shares`` says how many of the examples with votes up to
+    ``votes`` are toxic.
     """
 
     def __init__(
-        self, ids: list[int], labels: list[int], vectors: Iterable[dict[int, float]], weights: dict[int, float]
+        self,
+        ids: np.ndarray,
+        labels: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        example: np.ndarray,
+        term: np.ndarray,
+        weight: np.ndarray,
     ):
-        self.terms = np.array(sorted(weights), np.int64)
-        self.weights = np.array([weights[t] for t in self.terms.tolist()], float)
-        self.unseen = float(np.log(1 + len(ids)) + 1)  # weight of a term that no example holds
-        order = np.argsort(np.array(ids, np.int64), kind="stable")
-        self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, float)[order]
-        self.share = float(self.labels.mean()) if len(order) else 0.0
-        columns, parts = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
-        for vector in vectors:
-            weight = np.fromiter(vector.values(), float, len(vector))
-            columns.append(np.searchsorted(self.terms, np.fromiter(vector, np.int64, len(vector))).astype(np.int32))
-            parts.append((weight / (np.sqrt(weight @ weight) or 1.0)).astype(np.float32))
+        n = len(ids)
+        self.terms, self.weights = terms, weights
+        self.unseen = float(np.log(1 + n) + 1)  # weight of a term that no example holds
+        self.share = float(labels.mean()) if n else 0.0
+        self.votes = self.shares = np.array([0.0, 1.0])
+        weight = weight / np.sqrt(np.bincount(example, weight**2, n))[example]
+        order = self._similar_together(labels, len(terms), example, term, weight)
+        self.ids, self.labels = ids[order], labels[order].astype(float)
         # The small types keep what every executor gets small.
-        position = np.argsort(order).astype(np.min_scalar_type(len(order)))
-        at, column = np.repeat(position, [len(c) for c in columns[1:]]), np.concatenate(columns)
-        by_term = np.argsort(column, kind="stable")
-        self.posted, self.posted_weight = at[by_term], np.concatenate(parts)[by_term]
-        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(column, minlength=len(self.terms)))])
+        place = np.argsort(order).astype(np.min_scalar_type(n))[example]
+        by_term = np.lexsort((place, term))
+        self.posted, self.posted_weight = place[by_term], weight[by_term].astype(np.float32)
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
+
+    @staticmethod
+    def _similar_together(labels: np.ndarray, n_terms: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """An order in which the examples nearest to the same one of a few others follow each other, by length."""
+        n, held = len(labels), np.bincount(term, minlength=n_terms)
+        column = np.full(n_terms, -1)
+        common = np.argsort(-held, kind="stable")[:COMMON]
+        column[common] = np.arange(len(common))
+        some = column[term] >= 0
+        table = np.zeros((n, len(common)), np.float32)
+        table[example[some], column[term[some]]] = weight[some]
+        table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+        groups = (table @ table[:: max(1, n // GROUPS)].T).argmax(1) if n else np.zeros(0, int)
+        return np.lexsort((np.bincount(example, minlength=n), labels, groups))
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each term in the dense table, or -1, and the table; made where it is used."""
+    def common(self) -> tuple[np.ndarray, ...]:
+        """Which terms lie in dense tables (-1: none), the table of each block, and its largest weights; made where used."""
         chosen = np.argsort(-np.diff(self.bounds), kind="stable")[:COMMON]
-        place, table = np.full(len(self.terms), -1), np.zeros((len(chosen), len(self.ids)))
+        place, table = np.full(len(self.terms), -1), np.zeros((-(-len(self.ids) // BLOCK), len(chosen), BLOCK), np.float32)
         place[chosen] = np.arange(len(chosen))
-        for row, term in zip(table, chosen, strict=True):
+        for row, term in enumerate(chosen):
             listed = slice(self.bounds[term], self.bounds[term + 1])
-            row[self.posted[listed]] = self.posted_weight[listed]
-        return place, table
+            table[self.posted[listed] // BLOCK, row, self.posted[listed] % BLOCK] = self.posted_weight[listed]
+        return place, table, table.max(2).T.copy()
+
+    @cached_property
+    def blocks(self) -> tuple[np.ndarray, ...]:
+        """Where each term's blocks start in the lists of blocks, of their largest weights and of their first postings."""
+        term = np.repeat(np.arange(len(self.terms)), np.diff(self.bounds))
+        block = (self.posted // BLOCK).astype(np.int32)
+        new = np.concatenate([[True], (np.diff(term) != 0) | (np.diff(block) != 0)])[: len(term)]
+        first = np.flatnonzero(new).astype(np.int32)
+        largest = np.maximum.reduceat(self.posted_weight, first) if len(first) else np.zeros(0, np.float32)
+        return np.searchsorted(first, self.bounds), block[first], largest, np.append(first, np.int32(len(term)))
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the known terms and their weights in the text's unit vector, to which unknown ones count too."""
@@ -118,77 +171,115 @@ class ExampleIndex:
         weight[~known] *= self.unseen
         return column[known], weight[known] / (np.sqrt(weight @ weight) or 1.0)
 
-    def cosines(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of every query, given as term numbers and weights, with every example."""
-        n = len(self.ids)
+    def cosines(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cosine of every query, given as term numbers and weights, with the examples of the blocks compared.
+
+        No cosine in a block exceeds the sum of its largest weights times the query's. The blocks with the
+        greatest bounds are compared first, then those whose bound reaches the ``k``-th best cosine found; the
+        rest is 0. The second result says which blocks were compared with which query.
+        """
         row = np.repeat(np.arange(len(queries)), [len(q[0]) for q in queries])
         column, weight = (np.concatenate(x) for x in zip(*queries, strict=True))
-        places, common = self.common
+        places, common, largest_common = self.common
+        starts, block, largest, first = self.blocks
+        n_blocks = len(common)
         place = places[column]
         dense = place >= 0
-        table = np.zeros((len(queries), len(common)))
+        table = np.zeros((len(queries), len(largest_common)), np.float32)
         table[row[dense], place[dense]] = weight[dense]
         row, column, weight = row[~dense], column[~dense], weight[~dense]
-        size = self.bounds[column + 1] - self.bounds[column]
-        post = np.arange(size.sum()) + np.repeat(self.bounds[column] - np.cumsum(size) + size, size)
-        near = np.bincount(
-            self.posted[post] + np.repeat(row * n, size),
-            self.posted_weight[post] * np.repeat(weight, size),
-            len(queries) * n,
-        )
-        return table @ common + near.reshape(len(queries), n)
-
-    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, positions and cosines of the ``k`` nearest examples that share a term; ties go to the first."""
-        for start in range(0, len(queries), TOGETHER):
-            near = self.cosines(queries[start : start + TOGETHER])
-            k = min(k, near.shape[1])
-            least = np.partition(near, -k, axis=1)[:, -k] if k else np.zeros(len(near))
+        size = starts[column + 1] - starts[column]
+        entry, row, weight = _ranges(starts[column], size), np.repeat(row, size), np.repeat(weight, size)
+        pair = row * n_blocks + block[entry]
+        bound = np.bincount(pair, largest[entry] * weight, len(queries) * n_blocks)
+        bound = table @ largest_common + bound.reshape(len(queries), n_blocks)
+        near = np.zeros((len(queries), n_blocks, BLOCK))
+
+        def compare(wanted: np.ndarray) -> None:
+            some = np.flatnonzero(wanted.ravel()[pair])
+            begin = first[entry[some]]
+            size = first[entry[some] + 1] - begin
+            post = _ranges(begin, size)
+            at = self.posted[post] + np.repeat(row[some] * n_blocks * BLOCK, size)
+            near.ravel()[:] += np.bincount(at, self.posted_weight[post] * np.repeat(weight[some], size), near.size)
+            for number in np.flatnonzero(wanted.any(0)):
+                rows = np.flatnonzero(wanted[:, number])
+                near[rows, number] += table[rows] @ common[number]
+
+        best = np.argsort(-bound, axis=1)[:, : FIRST_BLOCKS + k // BLOCK]
+        compared = np.zeros(bound.shape, bool)
+        np.put_along_axis(compared, best, True, axis=1)
+        compare(compared)
+        found = np.take_along_axis(near, best[:, :, None], 1).reshape(len(queries), -1)
+        least = np.partition(found, -min(k, found.shape[1]), axis=1)[:, -min(k, found.shape[1])]
+        others = ~compared & (bound >= np.maximum(least - 1e-5, 1e-9)[:, None])
+        compare(others)
+        return near.reshape(len(queries), -1)[:, : len(self.ids)], compared | others
+
+    def search(
+        self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, own: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, positions and cosines of the ``k`` nearest examples that share a term; ties go to the smaller id.
+
+        ``own`` says which example each query is itself; it is left out.
+        """
+        for start in range(0, len(queries) if len(self.ids) else 0, TOGETHER):
+            near, _ = self.cosines(queries[start : start + TOGETHER], k + (own is not None))
+            if own is not None:
+                near[np.arange(len(near)), own[start : start + TOGETHER]] = 0
+            least = np.partition(near, -min(k, near.shape[1]), axis=1)[:, -min(k, near.shape[1])]
             for cosine, bound in zip(near, least, strict=True):
-                at = np.flatnonzero(cosine >= max(bound - 1e-9, 1e-9))
-                found = cosine[at].round(9)
-                best = np.lexsort((at, -found))[:k]
+                at = np.flatnonzero(cosine >= max(bound - 1e-6, 1e-6))
+                found = cosine[at].round(6)
+                best = np.lexsort((self.ids[at], -found))[:k]
                 yield at[best], found[best]
+        if not len(self.ids):
+            yield from ((np.zeros(0, int), np.zeros(0)) for _ in queries)
 
-    def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The same for one query, given as the weight of each term."""
-        weight = np.array(list(query.values()), float)
-        column = np.searchsorted(self.terms, np.array(list(query), np.int64))
-        return next(self.search([(column, weight / (np.sqrt(weight @ weight) or 1.0))], k))
-
-    def vote(self, at: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, each weighed by its squared cosine, and the ids of the voters."""
+    def vote(self, at: np.ndarray, near: np.ndarray) -> float:
+        """Share of toxic votes, each weighed by its squared cosine."""
         weight = near**2
-        score = (weight @ self.labels[at] + PRIOR_WEIGHT * self.share) / (weight.sum() + PRIOR_WEIGHT)
-        return float(min(1.0, max(0.0, score))), self.ids[at].tolist()
-
-    def score(self, query: dict[int, float]) -> tuple[float, list[int]]:
-        return self.vote(*self.nearest(query))
+        return float((weight @ self.labels[at] + PRIOR_WEIGHT * self.share) / (weight.sum() + PRIOR_WEIGHT))
 
+    def calibrate(self, most: int) -> None:
+        """Learns how often examples are toxic whose neighbours vote in a given way.
 
-def unit(vector: dict[int, float]) -> dict[int, float]:
-    norm = sum(w * w for w in vector.values()) ** 0.5 or 1.0
-    return {t: w / norm for t, w in vector.items()}
+        Up to ``most`` examples, evenly chosen, are scored by all others.
+        """
+        chosen = np.sort(np.argsort(self.ids * np.int64(0x9E3779B97F4A7C15 >> 1), kind="stable")[:most])
+        place = np.full(len(self.ids), -1)
+        place[chosen] = np.arange(len(chosen))
+        mine = np.flatnonzero(place[self.posted] >= 0)
+        mine = mine[np.argsort(place[self.posted[mine]], kind="stable")]
+        term = np.searchsorted(self.bounds, mine, side="right") - 1
+        cuts = np.cumsum(np.bincount(place[self.posted[mine]], minlength=len(chosen)))[:-1]
+        queries = list(zip(np.split(term, cuts), np.split(self.posted_weight[mine].astype(float), cuts), strict=True))
+        votes = np.array([self.vote(*found) for found in self.search(queries, NEIGHBOURS, chosen)])
+        for made in ("common", "blocks"):  # every executor makes its own
+            self.__dict__.pop(made, None)
+        order = np.argsort(votes, kind="stable")
+        groups = [g for g in np.array_split(order, max(1, min(len(order) // 20, 200))) if len(g)]
+        if len(groups) > 1:
+            self.votes = np.array([votes[g].mean() for g in groups])
+            self.shares = _rising(np.array([(self.labels[chosen[g]].sum() + self.share) / (len(g) + 1) for g in groups]))
+
+    def score(self, at: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
+        """The chance that a document with these neighbours is toxic, and their ids as evidence."""
+        return float(np.interp(self.vote(at, near), self.votes, self.shares)), self.ids[at].tolist()
 
 
 def make_index(examples: pa.Table) -> ExampleIndex:
     """An index of examples ``(doc_id, toxic, terms, counts)``."""
-    ids, labels = examples["doc_id"].to_pylist(), examples["toxic"].to_pylist()
-    chunks = examples["terms"].chunks
-    ends = np.cumsum([n for c in chunks for n in c.value_lengths().to_pylist()], dtype=int)
-    flat = np.concatenate([np.zeros(0, np.int64), *[c.flatten().to_numpy() for c in chunks]])
-    counts = np.concatenate([np.zeros(0, np.int32), *[c.flatten().to_numpy() for c in examples["counts"].chunks]])
-    terms, column = np.unique(flat, return_inverse=True)
-    held = np.bincount(column, minlength=len(terms))
-    toxic = np.bincount(column, np.repeat(np.array(labels, float), np.diff(ends, prepend=0)), len(terms))
-    weights = term_weights(held, toxic, len(ids), sum(labels))
-
-    def vectors() -> Iterator[dict[int, float]]:
-        for a, b in zip(ends - np.diff(ends, prepend=0), ends, strict=True):
-            weight = (1 + np.log(counts[a:b])) * weights[column[a:b]]
-            yield dict(zip(flat[a:b].tolist(), weight.tolist(), strict=True))
-
-    return ExampleIndex(ids, labels, vectors(), dict(zip(terms.tolist(), weights.tolist(), strict=True)))
+    ids, labels = (examples[name].to_numpy().astype(np.int64) for name in ("doc_id", "toxic"))
+    lists = examples["terms"].combine_chunks()
+    example = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy().astype(int)) if len(ids) else np.zeros(0, int)
+    terms, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    counts = examples["counts"].combine_chunks().flatten().to_numpy()
+    toxic = np.bincount(column, labels[example], len(terms))
+    weights = term_weights(np.bincount(column, minlength=len(terms)), toxic, len(ids), int(labels.sum()))
+    index = ExampleIndex(ids, labels, terms, weights, example, column, (1 + np.log(counts)) * weights[column])
+    index.calibrate(MAX_JUDGED)
+    return index
 
 
 def fit_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -215,7 +306,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
 
     Only the column ``text`` is looked at, whole. A null or empty text, or one
     that shares no word with an example, has no neighbours and gets a low score that follows
-    from the toxic share of the examples. Equal texts get equal scores.
+    from the toxic share of the examples. Equal texts get equal scores, up to rounding.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
     added = pa.schema([("toxicity", pa.float64()), ("toxic_evidence", pa.list_(pa.int64()))])
@@ -225,7 +316,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
         for batch in batches:
             for part in words.slices(batch):
                 queries = [index.weigh(*found) for found in _terms(part["text"])]
-                scores = [index.vote(*found) for found in index.search(queries, NEIGHBOURS)]
+                scores = [index.score(*found) for found in index.search(queries, NEIGHBOURS)]
                 extra = [pa.array(x, t) for x, t in zip(zip(*scores, strict=True), added.types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *extra], names=[*part.schema.names, *added.names])
 

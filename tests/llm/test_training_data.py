@@ -40,7 +40,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd):
         assert mixing.mix_sources(table).count() == n
         assert repeats.remove_repeats(table).count() == n
         assert quality.judge_quality(table).count() == n
-    assert toxicity.fit_index(odd, labels.limit(0)).score({}) == (0.0, [])
+    assert all(r.toxicity == 0 for r in toxicity.score_toxicity(odd, toxicity.fit_index(odd, labels.limit(0))).collect())
 
 
 @pytest.mark.parametrize("window", [4, 15])
@@ -185,15 +185,38 @@ def test_longest_listed_address_decides(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == cases
 
 
-def test_nearest_examples_are_exact():
-    rng = random.Random(4)
-    idf = {t: 1 + rng.random() for t in range(20)}
-    made = [{t: rng.random() for t in rng.sample(range(20), rng.randint(1, 4))} for _ in range(700)]
-    index = toxicity.ExampleIndex(list(range(700)), [i % 2 for i in range(700)], made, idf)
-    for query in made[:40]:
-        q = toxicity.unit(query)
-        cosines = sorted((sum(q.get(t, 0) * w for t, w in toxicity.unit(v).items()) for v in made), reverse=True)
-        assert index.nearest(query)[1] == pytest.approx(cosines[: toxicity.NEIGHBOURS])
+def test_nearest_examples_are_exact_though_blocks_are_skipped(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 20)
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    rng = np.random.default_rng(4)
+    # Ten kinds of texts: each draws most of its words from a few of its own.
+    vectors = np.array([rng.random(200) * (rng.random(200) < np.where(np.arange(200) // 20 == i % 10, 0.5, 0.02)) for i in range(700)])
+    vectors[:, 0] += 0.01
+    example, term = np.nonzero(vectors)
+    index = toxicity.ExampleIndex(
+        np.arange(700), np.arange(700) % 2, np.arange(200), np.ones(200), example, term, vectors[example, term]
+    )
+    queries = rng.random((60, 200)) * vectors[:60].astype(bool)
+    given = [(np.flatnonzero(q), q[q > 0] / np.linalg.norm(q)) for q in queries]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ units.T
+    for (at, found), expected in zip(index.search(given, 9), cosines, strict=True):
+        assert found == pytest.approx(np.sort(expected)[::-1][:9], abs=2e-6)
+        assert expected[index.ids[at]] == pytest.approx(found, abs=2e-6)
+    assert index.cosines(given, 9)[1].mean() < 0.5
+
+
+def test_scores_are_the_share_of_toxic_examples():
+    rng = np.random.default_rng(7)
+    chance = np.repeat([0.02, 0.5, 0.9], 800)  # three kinds of texts, each with words of its own
+    example, term = np.repeat(np.arange(2400), 5), np.repeat(np.arange(3), 4000) * 10 + rng.integers(0, 10, 12_000)
+    toxic = (rng.random(2400) < chance).astype(int)
+    index = toxicity.ExampleIndex(np.arange(2400), toxic, np.arange(30), np.ones(30), example, term, np.ones(12_000))
+    index.calibrate(2400)
+    queries = [(np.arange(10) + 10 * kind, np.full(10, 10**-0.5)) for kind in range(3)]
+    scores = [index.score(*found)[0] for found in index.search(queries, toxicity.NEIGHBOURS)]
+    assert scores == sorted(scores) and scores[0] < 0.1 < scores[2]
+    assert np.interp(index.votes, index.votes, index.shares).mean() == pytest.approx(toxic.mean(), abs=0.05)
 
 
 def test_toxic_words_are_learned_and_held_out_texts_scored(spark):
