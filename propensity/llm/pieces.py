@@ -8,8 +8,9 @@ can be searched in parallel (a max-plus scan):
 1. A long text is cut into chunks, wherever that falls. The state at a cut is the
    piece that reaches it. For each chunk a matrix says which states at its end can
    follow which states at its begin. Only finite entries are kept.
-2. The matrices of a text are multiplied, which gives the one state at each cut
-   that lies on the best path.
+2. The matrices of a text are multiplied. Products can be taken in any grouping, so
+   tasks first multiply stretches of chunks, and one multiplies their results. That
+   gives the state on the best path at the ends of each stretch, and then at each cut.
 3. With its two states known, each chunk finds its pieces on its own.
 
 Short texts are a single chunk with a single state on either side. Pieces never
@@ -19,6 +20,7 @@ by word, and words are remembered.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from propensity.llm import words
+from propensity.storage import checkpoint
 
 #: Texts of more characters are split into chunks of this size.
 CHUNK_CHARS = 1 << 16
@@ -249,12 +252,25 @@ def coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def best_states(matrices: list[list[tuple]], last: int = 0) -> list[tuple[tuple[int, int], tuple[int, int]]]:
-    """The states before and after each chunk on the one path from the start of a text to its end."""
-    alive = [{START}]
+def multiply(matrices: list[list[tuple]]) -> list[tuple]:
+    """The matrix of several chunks in a row: the states at their begin and end between which there is a path."""
+    product = matrices[0]
+    for pairs in matrices[1:]:
+        after: dict = {}
+        for before, state in pairs:
+            after.setdefault(before, []).append(state)
+        product = list({(before, end): None for before, state in product for end in after.get(state, ())})
+    return product
+
+
+def best_states(
+    matrices: list[list[tuple]], begin: tuple[int, int] = START, end: tuple[int, int] | None = None
+) -> list[tuple[tuple[int, int], tuple[int, int]]]:
+    """The states before and after each matrix on the one path from ``begin`` to ``end``, or to the end of the text."""
+    alive = [{begin}]
     for pairs in matrices:
         alive.append({after for before, after in pairs if before in alive[-1]})
-    state = next(s for s in alive[-1] if s[1] == last)
+    state = end or next(s for s in alive[-1] if s[1] == 0)
     out = []
     for pairs, known in zip(matrices[::-1], alive[-2::-1], strict=True):
         before = next(b for b, a in pairs if a == state and b in known)
@@ -308,22 +324,39 @@ def encode_texts(documents: DataFrame, model: bytes, chunk_chars: int = CHUNK_CH
     piece = "doc_id long, version long, chunk int, part string, first int, until int"
     chunks = long.mapInPandas(cut, piece).repartition("doc_id", "version", "chunk")
     key = ["doc_id", "version", "chunk"]
+    # No string has more than 2^31 characters, so this many stretches of this many chunks are enough for any.
+    stretch = math.isqrt((1 << 31) // chunk_chars) + 1
 
     def matrix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = coder(shared.value)
         for batch in batches:
             pairs = [pieces.transfers(*x) for x in zip(batch.part, batch["first"], batch.until, strict=True)]
-            yield batch[key].assign(pairs=[[[*a, *b] for a, b in p] for p in pairs])
-
-    def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("chunk").sort_values("chunk")  # rows that repeat give equal matrices
-        matrices = [[((p[0], p[1]), (p[2], p[3])) for p in pairs] for pairs in group.pairs]
-        return group[key].assign(states=[[*a, *b] for a, b in best_states(matrices)])
-
-    matrices = chunks.mapInPandas(matrix, "doc_id long, version long, chunk int, pairs array<array<int>>")
-    states = matrices.groupBy("doc_id", "version").applyInPandas(
-        multiply, "doc_id long, version long, chunk int, states array<int>"
-    )
+            yield batch[key].assign(stretch=batch.chunk // stretch, pairs=[[[*a, *b] for a, b in p] for p in pairs])
+
+    def in_order(group: pd.DataFrame, by: str) -> tuple[pd.DataFrame, list[list[tuple]]]:
+        group = group.drop_duplicates(by).sort_values(by)  # rows that repeat give equal matrices
+        return group, [[((p[0], p[1]), (p[2], p[3])) for p in pairs] for pairs in group.pairs]
+
+    def multiply_stretch(group: pd.DataFrame) -> pd.DataFrame:
+        group, matrices = in_order(group, "chunk")
+        return group[of_stretch].head(1).assign(pairs=[[[*a, *b] for a, b in multiply(matrices)]])
+
+    def find_ends(group: pd.DataFrame) -> pd.DataFrame:
+        group, matrices = in_order(group, "stretch")
+        return group[of_stretch].assign(states=[[*a, *b] for a, b in best_states(matrices)])
+
+    def find_states(group: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
+        group, matrices = in_order(group, "chunk")
+        a, b, c, d = map(int, ends.states.iloc[0])
+        return group[key].assign(states=[[*x, *y] for x, y in best_states(matrices, (a, b), (c, d))])
+
+    of_stretch = ["doc_id", "version", "stretch"]
+    stretched = "doc_id long, version long, stretch int"
+    matrices = checkpoint(chunks.mapInPandas(matrix, "doc_id long, version long, chunk int, stretch int, pairs array<array<int>>"))
+    products = matrices.groupBy(*of_stretch).applyInPandas(multiply_stretch, f"{stretched}, pairs array<array<int>>")
+    ends = products.groupBy("doc_id", "version").applyInPandas(find_ends, f"{stretched}, states array<int>")
+    states = matrices.groupBy(*of_stretch).cogroup(ends.groupBy(*of_stretch))
+    states = states.applyInPandas(find_states, "doc_id long, version long, chunk int, states array<int>")
     states = states.select(F.struct("doc_id", "version", "chunk").alias("of"), "states")
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

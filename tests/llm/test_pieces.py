@@ -33,7 +33,11 @@ def split_encode(text: str, size: int) -> list[int]:
     for at in range(0, len(text), size):
         lead, end = min(at, 64), min(len(text), at + size)
         chunks.append((text[at - lead : end + 64], lead, lead + end - at))
-    states = pieces.best_states([CODER.transfers(*c) for c in chunks])
+    matrices = [CODER.transfers(*c) for c in chunks]
+    stretches = [matrices[i : i + 3] for i in range(0, len(matrices), 3)]
+    ends = pieces.best_states([pieces.multiply(s) for s in stretches])
+    states = [state for s, e in zip(stretches, ends, strict=True) for state in pieces.best_states(s, *e)]
+    assert states == pieces.best_states(matrices)
     found = b"".join(CODER.trace(*c, *s) for c, s in zip(chunks, states, strict=True))
     return pieces.np.frombuffer(found, pieces.np.int32).tolist()
 
@@ -69,7 +73,9 @@ def test_ids_that_are_no_text_decode_alike():
     assert decoded == [CODER.decode(i) for i in ids]
 
 
-def test_table_of_short_and_long_texts(spark):
+@pytest.mark.parametrize("stretch", [1, 4, 4000])
+def test_table_of_short_and_long_texts(spark, monkeypatch, stretch):
+    monkeypatch.setattr(pieces.math, "isqrt", lambda _: stretch - 1)
     texts = [*TEXTS, "", None, "word " * 400, "nospace" * 200, "twice " * 90, "twice " * 90]
     rows = [(i if i % 5 else None, t, "x") for i, t in enumerate(texts)] + [(77, "same " * 60, "y")] * 2
     documents = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")

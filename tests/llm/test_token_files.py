@@ -35,6 +35,23 @@ def test_words_have_the_tokenizers_ids():
         assert np.frombuffer(known[text.encode()], np.uint32).tolist() == model.encode(text, add_special_tokens=False).ids
 
 
+def test_random_words_with_stops_have_the_tokenizers_ids():
+    """Letters of all kinds, also those that lower case or normal forms turn into several characters."""
+    rng = np.random.default_rng(12)
+    letters = [chr(i) for i in range(33, 0x3100) if chr(i).isprintable() and not chr(i).isspace()]
+    special = "İıßẞǅŉΐﬁΣςÅéñ한漢"
+    texts = ["TARİHİ,", "DENİZLİ.", "İ."]
+    for _ in range(6000):
+        pool = special if rng.random() < 0.3 else letters
+        word = "".join(pool[rng.integers(len(pool))] if rng.random() < 0.5 else "aBcdE"[rng.integers(5)] for _ in range(rng.integers(1, 6)))
+        texts.append(word + ["", ".", ",", "..", ".,"][rng.integers(5)])
+    model, known = Tokenizer.from_str(MODEL), token_files.word_ids.__wrapped__(MODEL)
+    known.learn(t.encode() for t in texts)
+    expected = [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
+    found = [np.frombuffer(known[t.encode()], np.uint32).tolist() for t in texts]
+    assert [t for t, f, e in zip(texts, found, expected, strict=True) if f != e] == []
+
+
 def test_words_that_bring_no_new_letters():
     model = Tokenizer.from_str(MODEL)
     known = token_files.word_ids.__wrapped__(MODEL)
