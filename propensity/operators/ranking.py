@@ -1,4 +1,4 @@
-"""The first rows of every group, without sorting a whole group in one task."""
+"""Ranks of rows, overall and within groups, without sorting a whole table or group in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.storage import checkpoint
+
 #: Parts into which each group is split for the first round.
 PARTS = 200
 
@@ -22,3 +24,18 @@ def top_per_group(df: DataFrame, group: str, order: Sequence[Column], n: int, ra
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         df = df.withColumn(rank, place).where(F.col(rank) <= n)
     return df
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with each row's place in the given order, counted from 0 in column ``name``.
+
+    Ranges of the order are sorted on their own; what lies before each range gives its first number. The
+    sorted rows are checkpointed, since ranges are drawn from a sample and may differ from one run to the next.
+    """
+    in_range = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = checkpoint(rows.select("*", F.spark_partition_id().alias("_range"), in_range.alias("_at")))
+    ranges = rows.groupBy("_range").count()
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranges.select("_range", before.alias("_before"))  # one row per partition
+    return rows.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_before") + F.col("_at")).alias(name))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.splitting import SPLIT_SEED, TRAIN_BUCKETS, split_bucket
 from propensity.models.features import rows_left_out, training_side, usable_leads
 from propensity.models.training import assembler, gender_stage
 from propensity.operators.dedupe import latest_per_key
-from propensity.operators.indexing import CategoryDictionary, fit_dictionary, label_index
+from propensity.operators.indexing import CategoryDictionary, fit_dictionary, label_index, value_counts
 from propensity.operators.joins import join_small
 from propensity.operators.profile import column_profile
+from propensity.operators.ranking import numbered
 from propensity.plans.common import run_dir, write_and_read
 from propensity.sources import tables
 from propensity.streaming.runner import append_new_files
@@ -30,6 +31,10 @@ LEAD_COLUMNS = [
 ]
 
 
+def _most_frequent_first(counts: DataFrame, rank: str) -> DataFrame:
+    return numbered(counts, [F.desc("rows"), F.asc("gender")], rank)
+
+
 def training_dictionary(leads: DataFrame) -> CategoryDictionary:
     """Gender dictionary learned from the usable training rows of leads."""
     return fit_dictionary(training_side(usable_leads(leads)), "gender")
@@ -129,16 +134,11 @@ def reject_incomplete_rows(spark: SparkSession, data_dir: str, write: bool = Tru
 
 
 def gender_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per raw gender value (null as its own row) and the frequency rank.
-
-    The rank is computed over the grouped table, one row per distinct value.
-    """
+    """Rows per raw gender value (null as its own row) and the frequency rank."""
     leads = tables.leads(spark, data_dir)
-    counts = leads.groupBy("gender").agg(F.count(F.lit(1)).alias("rows"))
-    w = F.row_number().over(Window.partitionBy(F.col("gender").isNull()).orderBy(F.desc("rows"), F.asc("gender")))
-    return counts.select(
-        "gender", "rows", F.when(F.col("gender").isNotNull(), (w - 1).cast("int")).alias("rank")
-    )
+    ranked = _most_frequent_first(value_counts(leads, "gender"), "rank")
+    unnamed = leads.where("gender IS NULL").groupBy("gender").agg(F.count(F.lit(1)).alias("rows"))
+    return ranked.withColumn("rank", F.col("rank").cast("int")).unionByName(unnamed, allowMissingColumns=True)
 
 
 def label_balance_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,8 @@ def approx_quantiles_leads(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def index_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender dictionary learned on training rows, most frequent first."""
-    return training_dictionary(tables.leads(spark, data_dir)).to_frame(spark, "gender")
+    counts = value_counts(training_side(usable_leads(tables.leads(spark, data_dir))), "gender")
+    return _most_frequent_first(counts, "code").withColumn("code", F.col("code").cast("double"))
 
 
 def apply_gender_index_keep_invalid(spark: SparkSession, data_dir: str) -> DataFrame:

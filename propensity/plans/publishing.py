@@ -44,13 +44,17 @@ def write_predictions_partitioned(spark: SparkSession, data_dir: str, model_id:
     return stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+#: Batches that one commit scores at most.
+BATCHES_PER_COMMIT = 1000
+
+
 class IncrementalScorer:
     """Scores request batches that the predictions table doesn't hold yet.
 
     The table is a commit log with, per batch, the latest delivery of each request and
     its prediction. Deliveries without age or salary are kept unscored, as they replace
-    earlier ones, too. Each run is one commit, so a run that stops midway leaves nothing
-    that readers or later runs would see.
+    earlier ones, too. Batches are committed ``BATCHES_PER_COMMIT`` at a time: a run that
+    stops midway keeps what it committed and leaves nothing else that readers would see.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_id: str, data_dir: str):
@@ -64,15 +68,24 @@ class IncrementalScorer:
         return scored.select(*SAVED_PREDICTION_COLUMNS, "received_at", "scorable")
 
     def run(self, max_batches: int | None = None) -> int:
-        """Score the batches that are missing (at most ``max_batches`` of them); returns how many.
+        """Score the batches that are missing (at most ``max_batches`` of them); returns how many."""
+        done = 0
+        while max_batches is None or done < max_batches:
+            most = BATCHES_PER_COMMIT if max_batches is None else min(BATCHES_PER_COMMIT, max_batches - done)
+            scored = self._commit_next(most)
+            done += scored
+            if scored < most:
+                break
+        return done
+
+    def _commit_next(self, most: int) -> int:
+        """Score and commit up to ``most`` missing batches.
 
         Their ids are checkpointed, so that the scoring doesn't see another set than the count.
         """
         pending = self.requests.select("batch_id").distinct()
         pending = pending.join(self.log.read().select("batch_id").distinct(), "batch_id", "left_anti")
-        if max_batches is not None:
-            pending = pending.orderBy("batch_id").limit(max_batches)
-        pending = checkpoint(pending)
+        pending = checkpoint(pending.orderBy("batch_id").limit(most))
         count = pending.count()
         if count:
             rows = join_small(self.requests, pending, "batch_id", how="left_semi")

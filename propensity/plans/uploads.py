@@ -21,6 +21,7 @@ def _ingest(spark: SparkSession, data_dir: str, kind: str, state_dir: str | None
     landing = UploadLanding(spark, folder, (kind,))
     lines = parquet_stream(spark, tables.table_path(data_dir, tables.CSV_LINES))
     run_until_caught_up(lines, landing.on_batch, f"{folder}/checkpoint")
+    landing.end_run()
     return landing.read(kind)
 
 

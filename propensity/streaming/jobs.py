@@ -258,6 +258,7 @@ def stream_ingest_csv_files(
     folder = state_dir or run_dir(spark, "stream_uploads")
     landing = UploadLanding(spark, folder)
     _run(spark, source or tables.table_path(data_dir, tables.CSV_LINES), landing.on_batch, folder, max_files)
+    landing.end_run()
     leads = landing.read("leads").withColumn("kind", F.lit("leads"))
     score = landing.read("score").withColumn("kind", F.lit("score")).withColumn("purchased", F.lit(None).cast("int"))
     cols = ["kind", "file_name", "line_no", "user_id", "gender", "age", "estimated_salary", "purchased"]

@@ -13,7 +13,8 @@ class UploadLanding:
     """Typed rows per kind of upload, and the lines that don't load with their reasons.
 
     An upload's lines may come in several batches and in any order. The headers seen so
-    far are kept, and lines that come before their file's header wait for it.
+    far are kept, and lines that come before their file's header wait for it. Those that
+    still wait when a run ends count as quarantined until their header arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str, kinds: tuple[str, ...] = tuple(uploads.KINDS)):
@@ -22,6 +23,7 @@ class UploadLanding:
         self.quarantine = CommitLog(spark, f"{folder}/quarantine")
         self.headers = CommitLog(spark, f"{folder}/headers")
         self.waiting = CommitLog(spark, f"{folder}/waiting")
+        self.headless = CommitLog(spark, f"{folder}/quarantine_without_header")
 
     def on_batch(self, lines: DataFrame, epoch: int) -> None:
         lines = lines.where(uploads.file_kind(F.col("file_name")).isin(list(self.landing)))
@@ -44,5 +46,22 @@ class UploadLanding:
         self.quarantine.append(uploads.quarantined(classified), epoch)
         classified.unpersist()
 
+    def end_run(self) -> None:
+        """Lists the lines without a header as quarantined, and lets go of those that have waited long enough."""
+        if not self.waiting.next_commit():
+            return
+        known = self.headers.read()
+        self.waiting.compact(lambda lines: lines.join(known, "file_name", "left_anti"))
+        left = uploads.classify_lines(self.waiting.read(), known)
+        self.headless.append(uploads.quarantined(left), self.headless.next_commit())
+
+    def quarantined(self) -> DataFrame:
+        """All lines that didn't load, each with its reason."""
+        last = self.headless.next_commit() - 1
+        if last < 0:
+            return self.quarantine.read()
+        headless = self.headless.read(with_commit=True).where(F.col(COMMIT) == last).drop(COMMIT)
+        return self.quarantine.read().unionByName(headless)
+
     def read(self, kind: str) -> DataFrame:
         return self.landing[kind].read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity.plans import deployed, leads, outcomes, publishing, uploads
 from propensity.streaming import jobs
+from propensity.streaming.landing import UploadLanding
 
 T0 = datetime(2025, 6, 1)
 REQUESTS = (
@@ -120,3 +121,25 @@ def test_upload_whose_lines_span_files_loads_fully(spark, tmp_path):
         assert rows(uploads.ingest_labelled_csv(spark, data, state).select("line_no", "user_id")) == [(2, 2), (3, 3), (4, 4)]
     streamed = jobs.stream_ingest_csv_files(spark, data, max_files=1)
     assert rows(streamed.select("line_no")) == [(2,), (3,), (4,)]
+
+
+def test_lines_are_quarantined_until_their_header_comes(spark, tmp_path):
+    data, state = f"{tmp_path}/data", f"{tmp_path}/state"
+    one, other = "in/leads-1.csv", "in/leads-2.csv"
+    add(spark, data, "csv_lines", [(one, 2, "2,Male,30,40000,0", T0), (one, 3, "", T0), (other, 2, "x", T0)], LINES)
+    landing = UploadLanding(spark, state, ("leads",))
+    for _ in range(2):
+        assert uploads.ingest_labelled_csv(spark, data, state).count() == 0
+        assert rows(landing.quarantined()) == [(one, 2, "2,Male,30,40000,0", "bad_header"), (other, 2, "x", "bad_header")]
+    add(spark, data, "csv_lines", [(one, 1, "User ID,Gender,Age,EstimatedSalary,Purchased", T0), (one, 4, "y", T0)], LINES)
+    assert rows(uploads.ingest_labelled_csv(spark, data, state).select("line_no")) == [(2,)]
+    assert rows(landing.quarantined()) == [(one, 4, "y", "field_count"), (other, 2, "x", "bad_header")]
+    assert landing.waiting.read().count() == 1
+
+
+def test_each_group_of_batches_is_a_commit(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "BATCHES_PER_COMMIT", 2)
+    add(spark, data, "score_requests", [request(i, i, 30, 1) for i in range(5)], REQUESTS)
+    scorer = publishing.IncrementalScorer(spark, f"{tmp_path}/state", "lr_2class_v2", data)
+    assert scorer.run(max_batches=1) == 1 and scorer.run() == 4
+    assert scorer.log.next_commit() == 3 and scorer.table().count() == 5

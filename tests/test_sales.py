@@ -11,7 +11,7 @@ from test_resume import LEADS, LINES, OUTCOMES, REQUESTS, add
 from test_small_reports import CODES, MODEL, WEIGHTS, lead
 
 from propensity.operators.asof import asof_join
-from propensity.operators.ranking import top_per_group
+from propensity.operators.ranking import numbered, top_per_group
 from propensity.plans import sales, uploads
 
 T0 = datetime(2025, 6, 1)
@@ -70,6 +70,16 @@ def test_top_per_group_splits_large_groups(spark):
     assert {(r.g, r["rank"], r.v) for r in found} == {(g, i + 1, v) for g, vs in best.items() for i, v in enumerate(vs)}
 
 
+def test_rows_are_numbered_over_many_ranges(spark):
+    rows = spark.range(3000).select((F.col("id") * 7 % 3001).alias("v")).union(spark.range(5).select(F.lit(9999)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = numbered(rows, [F.desc("v")], "place").collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.place for r in found) == list(range(3005))
+    assert [r.v for r in sorted(found, key=lambda r: r.place)] == sorted((r.v for r in found), reverse=True)
+    assert numbered(rows.limit(0), [F.desc("v")], "place").count() == 0
+
+
 def test_call_list_leaves_out_known_buyers(spark, data):
     ages = {1: 60, 2: 70, 3: 45, 4: 45, 5: 30, 6: 80}
     requests = [request(i, i, age) for i, age in ages.items()] + [request(7, 5, 52, day=1, dealer="B"), request(7, 5, 52, 1, "B")]
