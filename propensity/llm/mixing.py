@@ -95,7 +95,9 @@ def mix_sources(
 
     # The rank of each row in its source, from ranks within ranges of the hash and what lies before each range.
     sizes = spark.createDataFrame([(s, -(-counts[s] // RANKED_ROWS)) for s in order], "mix_source string, ranges long")
-    rows = documents.withColumns({"mix_key": F.col(source).cast("string"), "mix_hash": F.xxhash64("doc_id")})
+    # Each row travels as one column, so that its columns may have any names.
+    whole = F.struct(*documents.columns).alias("document")
+    rows = documents.select(whole, "doc_id", F.col(source).cast("string").alias("mix_key"), F.xxhash64("doc_id").alias("mix_hash"))
     rows = rows.join(F.broadcast(sizes), F.col("mix_key").eqNullSafe(F.col("mix_source"))).drop("mix_source")
     share = F.shiftrightunsigned("mix_hash", 32) * F.col("ranges")
     rows = rows.withColumn("mix_range", F.shiftrightunsigned(share, 32)).drop("ranges")
@@ -121,10 +123,11 @@ def mix_sources(
         & (F.col("mix_block") >= F.col("first_block"))
         & (F.col("mix_block") < F.col("end_block"))
     )
-    kept = [c for c in documents.columns if c not in ("mix_slot", "mix_place")]
+    kept = [F.col("document").getField(c).alias(c) for c in documents.columns if c not in ("mix_slot", "mix_place")]
     return ranked.join(planned, here).select(*kept, slot.alias("mix_slot"), (F.col("mix_rank") % block_rows).alias("mix_place"))
 
 
 def in_mix_order(documents: DataFrame, weights: dict[str | None, int] | None = None) -> DataFrame:
     """``documents`` sorted into the mix: part files, read by name, hold the sources interleaved."""
-    return mix_sources(documents, weights).orderBy("mix_slot", "mix_place").select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "source")
+    return mix_sources(rows, weights).orderBy("mix_slot", "mix_place").select("row.*")

@@ -156,9 +156,12 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         ),
         lambda state: state["text"],
     )
+    # The whole row travels as one column, so that its columns may have any names.
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", "text")
     same = F.col("doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64("text") == F.col("secret_version"))
     text = F.when(F.col("live").isNull(), F.col("text")).otherwise(cleaned)
-    joined = documents.join(found, same, "left").withColumn("text", text)
+    joined = rows.join(found, same, "left").select("document", "live", text.alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("live").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*documents.columns)
+        changed["n_chars"] = F.when(F.col("live").isNull(), F.col("document.n_chars")).otherwise(F.length("text"))
+    return joined.select(*[changed.get(c, F.col("document").getField(c)).alias(c) for c in documents.columns])

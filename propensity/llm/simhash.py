@@ -302,6 +302,6 @@ def keep_one_each(documents: DataFrame, shingle: int = 3, distance: int = 3) ->
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first")
     kept = found.groupBy("component_id", alone.alias("alone")).agg(first)
     kept = kept.select(F.struct("first.doc_id", "first.version").alias("kept"))
-    rows = documents.withColumn("row_version", F.xxhash64("text"))
-    same = F.struct("doc_id", F.col("row_version").alias("version")).eqNullSafe(F.col("kept"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "row_version"]).drop("row_version")
+    # The whole row travels as one column, so that its columns may have any names.
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"))
+    return rows.join(kept, F.col("key").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["key"]).select("document.*")

@@ -59,7 +59,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     words = bloom_filter(rules.select("rule")).scalar()
 
     host, path = split_url(F.col("url"))
-    kept = pages.drop("host", "path", "rule", "verdict")
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     asked = pages.select("url").where("url is not null").distinct()
     asked = asked.select("url", F.split(host, "\\.").alias("parts"), path.alias("path"), labels.alias("labels"), lengths.alias("lengths"))
     ends = F.transform(
@@ -74,8 +74,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     possible = asked.where(F.get(words, block).bitwiseAND(bits) == bits)
     best = F.struct(F.length("rule").alias("length"), "host_length", "rule", "verdict")
     found = possible.join(rules.drop("host", "path"), "rule").groupBy("url").agg(F.max(best).alias("best"))
-    return kept.join(found, "url", "left").select(
-        *kept.columns,
+    # Each row travels as one column, so that its columns may have any names.
+    return pages.select(F.struct(*pages.columns).alias("page"), "url").join(found, "url", "left").select(
+        *[F.col("page").getField(c).alias(c) for c in kept],
         host.alias("host"),
         path.alias("path"),
         F.col("best.rule").alias("rule"),

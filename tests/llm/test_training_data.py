@@ -43,6 +43,19 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd):
     assert all(r.toxicity == 0 for r in toxicity.score_toxicity(odd, toxicity.fit_index(odd, labels.limit(0))).collect())
 
 
+def test_columns_of_any_name_stay_as_they_are(spark):
+    names = ["frame", "per_frame", "before", "ranges", "live", "secret_id", "kept", "best", "mix_slot", "document", "page", "row", "key"]
+    rows = [(i, f"text number {i} password=hunter2{i}", "s", "http://a.com/", *range(len(names))) for i in range(3)]
+    columns = ["doc_id", "text", "source", "url", *names]
+    table = spark.createDataFrame(rows, columns)
+    listed = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    for found in (
+        mixing.in_mix_order(table), secrets.redact_secrets(table), simhash.keep_one_each(table), urls.judge_urls(table, listed)
+    ):
+        assert found.columns[: len(columns)] == columns
+        assert [r[4 : len(columns)] for r in found.collect()] == [tuple(range(len(names)))] * 3
+
+
 @pytest.mark.parametrize("window", [4, 15])
 def test_repeats_equal_brute_force(spark, window, monkeypatch):
     rng = random.Random(window)
