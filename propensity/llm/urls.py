@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 64-bit words of the filter, 128 KB in all. A longer list only lets more chance hits through to the join.
-FILTER_WORDS = 1 << 14
+#: The filter has a 64-bit word for every eight entries, within these bounds (128 KB and 32 MB). A list that is
+#: too long for the largest filter only lets more chance hits through to the join.
+LEAST_WORDS, MOST_WORDS = 1 << 14, 1 << 22
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -26,19 +27,19 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _bloom(key: str) -> tuple[Column, Column]:
+def _bloom(key: str, words: int) -> tuple[Column, Column]:
     """The block of a key and its four bits there."""
-    block = F.expr(f"cast(pmod(xxhash64({key}), {FILTER_WORDS}) as int)")
+    block = F.expr(f"cast(pmod(xxhash64({key}), {words}) as int)")
     bits = [f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({key}, 7), {6 * i}) & 63 as int))" for i in range(4)]
     return block, F.expr(" | ".join(bits))
 
 
-def bloom_filter(keys: DataFrame) -> DataFrame:
+def bloom_filter(keys: DataFrame, words: int) -> DataFrame:
     """One row: the words of the filter over ``keys(rule)``, as an array."""
-    block, bits = _bloom("rule")
+    block, bits = _bloom("rule", words)
     used = keys.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    every = keys.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("block"))
-    full = every.join(F.broadcast(used), "block", "left").select("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    every = keys.sparkSession.range(words).select(F.col("id").cast("int").alias("block"))
+    full = every.join(used, "block", "left").select("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
     ordered = F.array_sort(F.collect_list(F.struct("block", "bits")))
     return full.agg(F.transform(ordered, lambda x: x["bits"]).alias("words"))
 
@@ -56,7 +57,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     # Only host endings and path beginnings as long as listed ones are worth a look.
     labels = rules.agg(F.array_sort(F.collect_set(F.size(F.split("host", "\\.")))).alias("x")).scalar()
     lengths = rules.agg(F.array_sort(F.collect_set(F.length("path"))).alias("x")).scalar()
-    words = bloom_filter(rules.select("rule")).scalar()
+    size = min(MOST_WORDS, max(LEAST_WORDS, rules.count() // 8))
+    words = bloom_filter(rules.select("rule"), size).scalar()
 
     host, path = split_url(F.col("url"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
@@ -70,7 +72,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     asked = asked.select("url", F.explode(ends).alias("end"), begins.alias("begins"))
     asked = asked.select("url", "end", F.explode("begins").alias("begin"))
     asked = asked.select("url", F.concat("end", "begin").alias("rule"))
-    block, bits = _bloom("rule")
+    block, bits = _bloom("rule", size)
     possible = asked.where(F.get(words, block).bitwiseAND(bits) == bits)
     best = F.struct(F.length("rule").alias("length"), "host_length", "rule", "verdict")
     found = possible.join(rules.drop("host", "path"), "rule").groupBy("url").agg(F.max(best).alias("best"))

@@ -6,6 +6,7 @@ All texts, credentials, addresses and labels are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -198,6 +199,42 @@ def test_longest_listed_address_decides(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == cases
 
 
+@pytest.mark.parametrize("words", [1, 1 << 10])
+def test_addresses_equal_brute_force(spark, monkeypatch, words):
+    """With one word the filter lets nearly all addresses through, and the join decides alone."""
+    monkeypatch.setattr(urls, "LEAST_WORDS", words)
+    rng = random.Random(words)
+
+    def made(most: int) -> tuple[str, str]:
+        return ".".join(rng.choice("ab") for _ in range(rng.randint(1, most))), "/" + "".join(rng.choice("x/") for _ in range(rng.randint(0, 3)))
+
+    listed = {made(3): rng.choice(["allow", "block"]) for _ in range(25)}
+    addresses = {f"http://{host}{path}?q" for host, path in (made(5) for _ in range(300))}
+    found = urls.judge_urls(
+        spark.createDataFrame([(a,) for a in addresses], "url string"),
+        spark.createDataFrame([(*k, v) for k, v in listed.items()], "host string, path string, verdict string"),
+        "none",
+    )
+    for row in found.collect():
+        fitting = [k for k in listed if f".{row.host}".endswith(f".{k[0]}") and row.path.startswith(k[1])]
+        best = max(fitting, key=lambda k: (len(k[0] + k[1]), len(k[0]), k), default=None)
+        assert (row.rule, row.verdict) == (("".join(best), listed[best]) if best else (None, "none"))
+
+
+def test_base_counts_of_quality_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(["a", "b ", "é\t", "#", "*x ", "\n", "\n\n", " ", "|>"]) for _ in range(rng.randint(0, 80))) for _ in range(150)]
+    texts += ["one two three four five six\n" * 3, "same\nsame \nsame", ""]
+    found = quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id])
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+        lines = [line for line in texts[row.doc_id].split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", texts[row.doc_id])), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
+
+
 def test_nearest_examples_are_exact_though_blocks_are_skipped(monkeypatch):
     monkeypatch.setattr(toxicity, "COMMON", 20)
     monkeypatch.setattr(toxicity, "BLOCK", 8)
