@@ -26,9 +26,10 @@ from propensity.llm import words
 #: Labelled rows that the index is made of at most. They are taken by a hash of their id.
 MAX_EXAMPLES = 16_000
 #: Terms in the dense tables; the others have posting lists.
-COMMON = 1024
-#: Documents compared at once, which bounds memory.
-TOGETHER = 128
+COMMON = 512
+#: Documents compared at once and terms that they hold in all, which bounds memory; a longer document is alone.
+TOGETHER = 64
+TERMS_TOGETHER = 8192
 #: Examples in a block, groups of similar ones by which they are dealt into blocks, and blocks compared in any case.
 BLOCK = 64
 GROUPS = 32
@@ -118,13 +119,13 @@ class ExampleIndex:
         self.unseen = float(np.log(1 + n) + 1)  # weight of a term that no example holds
         self.share = float(labels.mean()) if n else 0.0
         self.votes = self.shares = np.array([0.0, 1.0])
-        weight = weight / np.sqrt(np.bincount(example, weight**2, n))[example]
+        weight = (weight / np.sqrt(np.bincount(example, weight**2, n)).astype(np.float32)[example]).astype(np.float32)
         order = self._similar_together(labels, len(terms), example, term, weight)
         self.ids, self.labels = ids[order], labels[order].astype(float)
         # The small types keep what every executor gets small.
         place = np.argsort(order).astype(np.min_scalar_type(n))[example]
-        by_term = np.lexsort((place, term))
-        self.posted, self.posted_weight = place[by_term], weight[by_term].astype(np.float32)
+        by_term = np.argsort(term.astype(np.int64) * n + place)
+        self.posted, self.posted_weight = place[by_term], weight[by_term]
         self.bounds = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
 
     @staticmethod
@@ -155,12 +156,13 @@ class ExampleIndex:
     @cached_property
     def blocks(self) -> tuple[np.ndarray, ...]:
         """Where each term's blocks start in the lists of blocks, of their largest weights and of their first postings."""
-        term = np.repeat(np.arange(len(self.terms)), np.diff(self.bounds))
-        block = (self.posted // BLOCK).astype(np.int32)
-        new = np.concatenate([[True], (np.diff(term) != 0) | (np.diff(block) != 0)])[: len(term)]
+        block = (self.posted // BLOCK).astype(np.int16 if len(self.ids) < BLOCK << 15 else np.int32)
+        new = np.ones(len(block), bool)
+        new[1:] = block[1:] != block[:-1]
+        new[self.bounds[:-1][np.diff(self.bounds) > 0]] = True
         first = np.flatnonzero(new).astype(np.int32)
         largest = np.maximum.reduceat(self.posted_weight, first) if len(first) else np.zeros(0, np.float32)
-        return np.searchsorted(first, self.bounds), block[first], largest, np.append(first, np.int32(len(term)))
+        return np.searchsorted(first, self.bounds), block[first], largest, np.append(first, np.int32(len(block)))
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the known terms and their weights in the text's unit vector, to which unknown ones count too."""
@@ -223,10 +225,14 @@ class ExampleIndex:
 
         ``own`` says which example each query is itself; it is left out.
         """
-        for start in range(0, len(queries) if len(self.ids) else 0, TOGETHER):
-            near, _ = self.cosines(queries[start : start + TOGETHER], k + (own is not None))
+        held, start = np.cumsum([len(q[0]) for q in queries]), 0
+        while len(self.ids) and start < len(queries):
+            most = np.searchsorted(held, (held[start - 1] if start else 0) + TERMS_TOGETHER, side="right")
+            some = slice(start, max(start + 1, min(start + TOGETHER, int(most))))
+            start = some.stop
+            near, _ = self.cosines(queries[some], k + (own is not None))
             if own is not None:
-                near[np.arange(len(near)), own[start : start + TOGETHER]] = 0
+                near[np.arange(len(near)), own[some]] = 0
             least = np.partition(near, -min(k, near.shape[1]), axis=1)[:, -min(k, near.shape[1])]
             for cosine, bound in zip(near, least, strict=True):
                 at = np.flatnonzero(cosine >= max(bound - 1e-6, 1e-6))
@@ -247,12 +253,10 @@ class ExampleIndex:
         Up to ``most`` examples, evenly chosen, are scored by all others.
         """
         chosen = np.sort(np.argsort(self.ids * np.int64(0x9E3779B97F4A7C15 >> 1), kind="stable")[:most])
-        place = np.full(len(self.ids), -1)
-        place[chosen] = np.arange(len(chosen))
-        mine = np.flatnonzero(place[self.posted] >= 0)
-        mine = mine[np.argsort(place[self.posted[mine]], kind="stable")]
+        mine = np.flatnonzero(np.isin(np.arange(len(self.ids)), chosen)[self.posted])
+        mine = mine[np.argsort(self.posted[mine], kind="stable")]
         term = np.searchsorted(self.bounds, mine, side="right") - 1
-        cuts = np.cumsum(np.bincount(place[self.posted[mine]], minlength=len(chosen)))[:-1]
+        cuts = np.cumsum(np.bincount(self.posted[mine], minlength=len(self.ids))[chosen])[:-1]
         queries = list(zip(np.split(term, cuts), np.split(self.posted_weight[mine].astype(float), cuts), strict=True))
         votes = np.array([self.vote(*found) for found in self.search(queries, NEIGHBOURS, chosen)])
         for made in ("common", "blocks"):  # every executor makes its own
@@ -268,16 +272,27 @@ class ExampleIndex:
         return float(np.interp(self.vote(at, near), self.votes, self.shares)), self.ids[at].tolist()
 
 
+def _flat(lists: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[c.flatten().to_numpy() for c in lists.chunks]])
+
+
 def make_index(examples: pa.Table) -> ExampleIndex:
-    """An index of examples ``(doc_id, toxic, terms, counts)``."""
+    """An index of examples ``(doc_id, toxic, terms, counts)``.
+
+    Arrays are as small as can be, since all examples are in the driver's memory here.
+    """
     ids, labels = (examples[name].to_numpy().astype(np.int64) for name in ("doc_id", "toxic"))
-    lists = examples["terms"].combine_chunks()
-    example = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy().astype(int)) if len(ids) else np.zeros(0, int)
-    terms, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    counts = examples["counts"].combine_chunks().flatten().to_numpy()
-    toxic = np.bincount(column, labels[example], len(terms))
+    sizes = np.concatenate([np.zeros(0, int), *[c.value_lengths().to_numpy() for c in examples["terms"].chunks]])
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    flat = _flat(examples["terms"], np.int64)
+    weight = (1 + np.log(_flat(examples["counts"], np.int32), dtype=np.float32)).astype(np.float32)
+    terms = np.unique(flat)
+    column = np.concatenate([np.zeros(0, np.int32), *[np.searchsorted(terms, part).astype(np.int32) for part in np.array_split(flat, 50)]])
+    del flat
+    toxic = np.bincount(column[labels[example] > 0], minlength=len(terms))
     weights = term_weights(np.bincount(column, minlength=len(terms)), toxic, len(ids), int(labels.sum()))
-    index = ExampleIndex(ids, labels, terms, weights, example, column, (1 + np.log(counts)) * weights[column])
+    weight *= weights.astype(np.float32)[column]
+    index = ExampleIndex(ids, labels, terms, weights, example, column, weight)
     index.calibrate(MAX_JUDGED)
     return index
 
