@@ -136,7 +136,7 @@ def word_ids(tokenizer: str) -> Remembered:
 
     def encode_words(texts: list[bytes]) -> list[bytes]:
         stems = [t.lower().rstrip(b".,") for t in texts]
-        plain = [s.isalpha() or normal(s.decode()).isalpha() for s in stems]  # marks may join the stop behind them
+        plain = [s.isalpha() or not s.isascii() and normal(s.decode()).isalpha() for s in stems]  # marks may join the stop behind them
         rest = [t[len(s) :] if p else t for t, s, p in zip(texts, stems, plain, strict=True)]
         letters.learn(s for s, p in zip(stems, plain, strict=True) if p)
         stops.learn(r for r in rest if r)
