@@ -35,6 +35,8 @@ def join_small(
 # Rows one salted task should receive, and the most salts one key may get.
 ROWS_PER_TASK = 2_000_000
 MAX_SALTS = 10_000
+# Rows of both sides that a task sorts in a join whose number of tasks is set.
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def hot_keys(
@@ -70,6 +72,15 @@ def salts_for(estimated_rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
     return int(min(MAX_SALTS, max(2, math.ceil(estimated_rows / rows_per_task))))
 
 
+def tasks_for(*tables: DataFrame, rows_per_task: int = SORTED_ROWS_PER_TASK) -> int:
+    """Tasks for a join of these tables, so that each gets about ``rows_per_task`` rows however large they are.
+
+    Left to itself, Spark merges tasks by their compressed bytes, and narrow rows compress to very few.
+    """
+    rows = sum(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def skew_safe_join(
     large: DataFrame,
     other: DataFrame,
@@ -79,6 +90,7 @@ def skew_safe_join(
     keys: dict | list | None = None,
     salt_by: Sequence[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``large`` joined to ``other`` on ``key`` with hot keys of ``large`` salted.
 
@@ -88,21 +100,23 @@ def skew_safe_join(
     over enough salts that a task receives about ``rows_per_task`` rows, by a
     hash of ``salt_by`` (default: the whole row), which is stable under task
     retries; the matching rows of ``other`` are copied to every salt of their
-    key. All other keys join normally.
+    key. Rows of ``large`` without a key match nothing and are spread likewise.
+    All other keys join normally, in ``tasks`` tasks if given (see ``tasks_for``).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports 'inner' and 'left'")
     hot = hot_keys(large, key, min_share=min_share) if keys is None else keys
+    dealt = (lambda df: df.repartition(tasks, key)) if tasks else (lambda df: df)
     if not hot:
-        return large.join(other, on=key, how=how)
+        return dealt(large).join(other, on=key, how=how)
     if not isinstance(hot, dict):
         hot = {k: 32 * rows_per_task for k in hot}
     salts = {k: salts_for(n, rows_per_task) for k, n in hot.items()}
     is_hot = F.col(key).isin(list(salts))
     count_of = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])[F.col(key)]
-    cold = large.where(~is_hot | F.col(key).isNull()).join(other.where(~is_hot), on=key, how=how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or large.columns)]), count_of).cast("int")
-    large_hot = large.where(is_hot).withColumn("_salt", salt)
+    cold = dealt(large.where(~is_hot)).join(other.where(~is_hot), on=key, how=how)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or large.columns)]), F.coalesce(count_of, F.lit(MAX_SALTS))).cast("int")
+    large_hot = large.where(is_hot | F.col(key).isNull()).withColumn("_salt", salt)
     other_hot = other.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), count_of - 1)))
     warm = large_hot.join(other_hot, on=[key, "_salt"], how=how).drop("_salt")
     return cold.unionByName(warm)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators.profile import column_profile
 from propensity.operators.reconcile import RECONCILED_COLUMNS, cohort, pair_predictions, reconcile
-from propensity.operators.joins import skew_safe_join
+from propensity.operators.joins import skew_safe_join, tasks_for
 from propensity.plans import common
 from propensity.plans.common import DEFAULT_LOGISTIC, run_dir, write_and_read
 from propensity.sources import tables
@@ -103,10 +103,12 @@ def unmatched_requests(spark: SparkSession, data_dir: str, model_id: str = DEFAU
     predictions = common.saved_logistic_predictions(spark, data_dir, model_id).select(
         "request_id", "batch_id", "user_id"
     )
-    known = tables.leads(spark, data_dir).select("user_id").distinct().withColumn("_known", F.lit(True))
+    leads = tables.leads(spark, data_dir)
+    tasks = tasks_for(tables.score_requests(spark, data_dir), leads)
+    known = leads.select("user_id").repartition(tasks, "user_id").distinct().withColumn("_known", F.lit(True))
     flagged = skew_safe_join(
         predictions, known, "user_id", how="left", keys=common.hot_request_users(spark, data_dir),
-        salt_by=["request_id"]
+        salt_by=["request_id"], tasks=tasks
     )
     per_batch = flagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("scored"),

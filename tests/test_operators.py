@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators.dedupe import latest_per_key
 from propensity.operators.indexing import encode, fit_dictionary, label_index
-from propensity.operators.joins import skew_safe_join
+from propensity.operators.joins import skew_safe_join, tasks_for
 from propensity.operators.metrics import binary_quality, majority_weighted_f1
 from propensity.operators.profile import column_profile
 from propensity.operators.reconcile import pair_predictions, reconcile
@@ -44,6 +44,17 @@ def test_skew_safe_join_equals_plain_join(spark):
         assert found == plain
 
 
+def test_join_tasks_stay_small(spark):
+    """Narrow rows, with and without a key, are spread over tasks by their number."""
+    left = spark.range(40_000).selectExpr("if(id % 4 = 0, null, if(id % 4 = 1, 7, id)) AS key", "id")
+    right = spark.range(40_000).toDF("key")
+    tasks = tasks_for(left, right, rows_per_task=4000)
+    assert tasks >= 20
+    joined = skew_safe_join(left, right.repartition(tasks, "key"), "key", "left", keys=[7], salt_by=["id"], tasks=tasks)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and len(sizes) > 20 and max(sizes) < 10_000
+
+
 def test_reconcile_keeps_distinct_rows_and_drops_null_keys(spark):
     leads = spark.createDataFrame(
         [(1, "F", 30, 100, 1), (2, "M", 40, 200, 0), (3, "F", 50, 300, 1), (None, "M", 1, 1, 1)],
