@@ -11,8 +11,12 @@ only coefficients and trees reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -109,6 +113,51 @@ def fit_forest(
     return Pipeline(stages=[gender_stage(dictionary), assembler(), rf]).fit(train)
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def draws(counts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """For every tree of a forest, how often its bootstrap draws one of so many equal rows."""
+    rng = np.random.default_rng([FOREST_SEED, TaskContext.get().partitionId()])
+    for rows in counts:
+        drawn = rng.poisson(rows.to_numpy()[:, None], (len(rows), FOREST_TREES))
+        yield pd.Series(list(drawn.astype(float)))
+
+
+def fit_trees(train: DataFrame, dictionary: CategoryDictionary, max_depth: int = FOREST_MAX_DEPTH) -> PipelineModel:
+    """The trees of a forest as ``fit_forest`` grows it, from rows that each stand for many equal ones.
+
+    Column ``drawn`` holds the ``draws`` of each row. MLlib's forest would draw all equal rows together or not at
+    all, so every tree is a stage of its own, weighted by its draws. ``score_trees`` lets them vote.
+    """
+    prepared = PipelineModel([gender_stage(dictionary), assembler()])
+    rows = prepared.transform(train).select("features", LABEL, "drawn")
+    trees = [
+        RandomForestClassifier(
+            featuresCol="features",
+            labelCol=LABEL,
+            weightCol="weight",
+            probabilityCol=f"tree_{tree}",
+            rawPredictionCol="",
+            predictionCol="",
+            numTrees=1,
+            maxDepth=max_depth,
+            impurity=FOREST_IMPURITY,
+            featureSubsetStrategy=FOREST_SUBSET,
+            bootstrap=False,
+            seed=FOREST_SEED + tree,
+            maxBins=max(32, dictionary.size + 1),
+        ).fit(rows.withColumn("weight", F.col("drawn")[tree]))
+        for tree in range(FOREST_TREES)
+    ]
+    return PipelineModel([*prepared.stages, *trees])
+
+
+def score_trees(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` plus prob_buy and predicted, as ``score`` adds them, by the trees of ``fit_trees``."""
+    shares = [vector_to_array(F.col(f"tree_{tree}"))[1] for tree in range(FOREST_TREES)]
+    scored = model.transform(df).withColumn("prob_buy", sum(shares[1:], shares[0]) / FOREST_TREES)
+    return scored.select(*df.columns, "prob_buy", (F.col("prob_buy") > 0.5).cast("int").alias("predicted"))
+
+
 def classifier(model: PipelineModel):
     return model.stages[-1]
 

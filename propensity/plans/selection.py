@@ -2,7 +2,8 @@
 
 Leads with equal features and outcome are counted once and weighted, so that the many
 fits of these jobs read a table that grows with the variety of customers, not with their
-number. A forest draws rows at random and is grown from the single rows.
+number. A forest draws rows at random; how often each tree draws some of the equal rows is
+drawn once for all of them. The forest that is kept is grown from the single rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from propensity.storage import checkpoint
 
 FOLDS = 5
 #: Models that are fitted at the same time.
-AT_ONCE = 4
+AT_ONCE = 8
 
 
 class Setting(NamedTuple):
@@ -59,7 +60,7 @@ def _fit_counted(train: DataFrame, settings: ml.LogisticSettings = ml.LogisticSe
 def _all_of(work: Callable[..., DataFrame], items: Iterable) -> DataFrame:
     """The results for all items together; several are worked on at once, as each is too small to fill a cluster."""
     with ThreadPool(AT_ONCE) as pool:
-        return reduce(DataFrame.unionByName, pool.starmap(work, items))
+        return reduce(DataFrame.unionByName, pool.starmap(work, items, chunksize=1))
 
 
 def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,25 +97,32 @@ def tune_models(spark: SparkSession, data_dir: str, settings: list[Setting] = SE
     fold = split_bucket(F.col("user_id")) % FOLDS
     train = training_side(usable_leads(leads)).select("user_id", "gender", "age", "estimated_salary", "purchased")
     train = checkpoint(with_label(train).withColumn("fold", fold))
-    counted = _counted(train, "fold")
+    counted = checkpoint(_counted(train, "fold").withColumn("drawn", ml.draws("rows")))
 
-    def fit(setting: Setting, single: DataFrame, together: DataFrame) -> PipelineModel:
-        if setting.model == "forest":
-            return ml.fit_forest(single, fit_dictionary(single, "gender"), max_depth=setting.max_depth)
-        return _fit_counted(together, ml.LogisticSettings(setting.reg_param, setting.elastic_net, tol=1e-8))
+    def fit_logistic(setting: Setting, rows: DataFrame) -> PipelineModel:
+        return _fit_counted(rows, ml.LogisticSettings(setting.reg_param, setting.elastic_net, tol=1e-8))
 
     def predicted(place: int, left_out: int) -> DataFrame:
-        others = F.col("fold") != left_out
-        scored = ml.score(fit(settings[place], train.where(others), counted.where(others)), counted.where(~others))
+        setting, others = settings[place], counted.where(F.col("fold") != left_out)
+        rows = counted.where(F.col("fold") == left_out)
+        if setting.model == "forest":
+            trees = ml.fit_trees(others, fit_dictionary(others, "gender", "rows"), setting.max_depth)
+            scored = ml.score_trees(trees, rows)
+        else:
+            scored = ml.score(fit_logistic(setting, others), rows)
         return scored.select(F.lit(place).alias("place"), "purchased", "predicted", "rows")
 
     predictions = _all_of(predicted, [(place, left_out) for place in range(len(settings)) for left_out in range(FOLDS)])
     quality = binary_quality(predictions, "purchased", "predicted", ["place"], "rows")
     found = {r.place: r for r in quality.collect()}  # one row per setting
     best = max(found, key=lambda place: (found[place].weighted_f1, -place))
-    model = fit(settings[best], train, counted)
+    dictionary = fit_dictionary(counted, "gender", "rows")
+    if settings[best].model == "forest":
+        model = ml.fit_forest(train, dictionary, max_depth=settings[best].max_depth)
+    else:
+        model = fit_logistic(settings[best], counted)
     left_out = leads.count() - usable_leads(leads).count()
-    keep_model(spark, TrainedModel(model, fit_dictionary(train, "gender"), train, holdout_side(leads), left_out), "tuned_model")
+    keep_model(spark, TrainedModel(model, dictionary, train, holdout_side(leads), left_out), "tuned_model")
     return spark.createDataFrame(
         [(*settings[place], r.n, r.weighted_f1, place == best) for place, r in sorted(found.items())],
         "model string, reg_param double, elastic_net double, max_depth int, rows long, weighted_f1 double, best boolean",

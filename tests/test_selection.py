@@ -77,6 +77,25 @@ def test_tuning_predicts_each_row_once_and_keeps_the_best(spark, data, kept):
     assert ml.score(kept[0].model, kept[0].holdout.where("age IS NOT NULL")).count()
 
 
+def test_trees_from_counted_rows_predict_like_a_forest_from_single_rows(spark):
+    rows = with_label(made_leads(spark, 3000).where("age IS NOT NULL AND estimated_salary IS NOT NULL"))
+    counted = rows.groupBy("gender", "age", "estimated_salary", "purchased", "label").agg(F.count("*").alias("rows"))
+    counted = counted.withColumn("drawn", ml.draws("rows")).localCheckpoint()
+    drawn = counted.select(F.sum(F.aggregate("drawn", F.lit(0.0), lambda a, b: a + b)) / F.sum("rows")).first()[0]
+    assert drawn == pytest.approx(ml.FOREST_TREES, rel=0.05)
+    dictionary = fit_dictionary(rows, "gender")
+    trees = ml.score_trees(ml.fit_trees(counted, dictionary, 4), rows).toPandas()
+    forest = ml.score(ml.fit_forest(rows, dictionary, max_depth=4), rows).toPandas()
+    assert abs((trees.predicted == trees.purchased).mean() - (forest.predicted == forest.purchased).mean()) < 0.03
+
+
+def test_tuning_grows_one_forest_from_single_rows(spark, data, kept, monkeypatch):
+    grown, fit = [], ml.fit_forest
+    monkeypatch.setattr(ml, "fit_forest", lambda *args, **named: grown.append(1) or fit(*args, **named))
+    selection.tune_models(spark, data, [selection.Setting("forest", max_depth=2)])
+    assert len(grown) == len(kept) == 1
+
+
 def test_retraining_keeps_the_model_that_knows_the_outcomes(spark, data, kept):
     current, updated = sorted(selection.retrain_with_outcomes(spark, data).collect())
     assert (current.model, current.keep, updated.model, updated.keep) == ("current", False, "updated", True)
