@@ -68,6 +68,15 @@ class Remembered(dict):
         else:
             self.others = made
 
+    def look_up(self, keys: list) -> list:
+        """The results of all ``keys``, made where they are new."""
+        found = list(map(self.get, keys))
+        missing = [i for i, value in enumerate(found) if value is None]
+        self.learn([keys[i] for i in missing])
+        for i in missing:
+            found[i] = self[keys[i]]
+        return found
+
 
 class PieceCoder:
     """Encodes and decodes with a SentencePiece BPE model that takes texts as they are."""

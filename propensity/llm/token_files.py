@@ -13,16 +13,20 @@ by name, and their rows, read in order, hold the documents by ascending id.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from propensity.llm import words
 from propensity.llm.pieces import Remembered
@@ -110,43 +114,72 @@ def word_ids(tokenizer: str) -> Remembered:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        found = model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def encode(texts: list[bytes], by: Tokenizer = model) -> list[bytes]:
+        found = by.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
     suffix = getattr(model.model, "end_of_word_suffix", None)
-    probe = encode([b"Word.", b"word", b".", b"word,", b","])
-    if not suffix or probe[0] != probe[1] + probe[2] or probe[3] != probe[1] + probe[4]:
+    stops = [bytes([b]) for b in string.punctuation.encode()]
+    word, *probe = encode([b"word", *stops, *[b"Word" + s for s in stops]])
+    alone, behind = probe[: len(stops)], probe[len(stops) :]
+    parted = b"".join(s for s, a, b in zip(stops, alone, behind, strict=True) if b == word + a)
+    if not suffix or not parted:
         return Remembered(encode)
 
     # The model lower-cases, parts letters from stops, and marks each part's last id. So one call can take many
-    # words, and words that differ in case or in the stop behind them share their letters' ids.
+    # words, and words that differ in case or in the stops behind them share their letters' ids.
     last = np.zeros(model.get_vocab_size(), bool)
     last[[i for piece, i in model.get_vocab().items() if piece.endswith(suffix)]] = True
 
-    def encode_letters(texts: list[bytes]) -> list[bytes]:
-        joined = b"".join(encode([b" ".join(texts[at : at + 500]) for at in range(0, len(texts), 500)]))
-        ends = 4 * (np.flatnonzero(last[np.frombuffer(joined, np.uint32)]) + 1)
-        if len(ends) != len(texts):  # some letter became several parts
-            return encode(texts)
-        return [joined[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    # Small ASCII letters need no normal form if the model's pieces spell them as they are.
+    simple = Tokenizer(model.model)
+    simple.pre_tokenizer = WhitespaceSplit()
+    pairs = " ".join(map("".join, product(string.ascii_lowercase, repeat=2)))
+    if simple.encode(pairs).ids != model.encode(pairs, add_special_tokens=False).ids:
+        simple = model
 
-    letters, stops = Remembered(encode_letters), Remembered(encode)
+    def encode_letters(texts: list[bytes]) -> list[bytes]:
+        found = {}
+        for by, some in ((simple, [t for t in texts if t.isascii()]), (model, [t for t in texts if not t.isascii()])):
+            joined = b"".join(encode([b" ".join(some[at : at + 500]) for at in range(0, len(some), 500)], by))
+            ends = 4 * (np.flatnonzero(last[np.frombuffer(joined, np.uint32)]) + 1)
+            if len(ends) != len(some):  # some letter became several parts
+                return encode(texts)
+            found |= zip(some, [joined[a:b] for a, b in pairwise([0, *ends.tolist()])], strict=True)
+        return [found[t] for t in texts]
+
+    letters, others = Remembered(encode_letters), Remembered(encode)
     normal = model.normalizer.normalize_str if model.normalizer else str
 
     def encode_words(texts: list[bytes]) -> list[bytes]:
-        stems = [t.lower().rstrip(b".,") for t in texts]
-        plain = [s.isalpha() or not s.isascii() and normal(s.decode()).isalpha() for s in stems]  # marks may join the stop behind them
-        rest = [t[len(s) :] if p else t for t, s, p in zip(texts, stems, plain, strict=True)]
-        letters.learn(s for s, p in zip(stems, plain, strict=True) if p)
-        stops.learn(r for r in rest if r)
-        return [
-            (letters[s] if p else b"") + (stops[r] if r else b"") for s, p, r in zip(stems, plain, rest, strict=True)
-        ]
+        stems = [t.lower().rstrip(parted) for t in texts]
+        spelt = [s.decode() for s in stems]
+        used = set().union(*(s for s in spelt if not s.isascii()))
+        marked = {c for c in used if c.isalpha() and not normal(c).isalpha()}  # marks may join the stop behind them
+        plain = [s.isalpha() and (s.isascii() or marked.isdisjoint(s)) for s in spelt]
+        begins = iter(letters.look_up([s for s, p in zip(stems, plain, strict=True) if p]))
+        rest = others.look_up([t[len(s) :] if p else t for t, s, p in zip(texts, stems, plain, strict=True)])
+        return [next(begins) + r if p else r for r, p in zip(rest, plain, strict=True)]
 
     return Remembered(encode_words)
 
 
+def encode_texts(texts: pa.Array, known: Remembered, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each with the end id behind it, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = split.flatten().dictionary_encode()
+    found = known.look_up(coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    codes = coded.indices.to_numpy()
+    each = sizes[codes]
+    ends = np.append(0, np.cumsum(each))
+    place = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], each) + np.arange(ends[-1])
+    ids = np.frombuffer(b"".join(found), np.uint32)[place]
+    offsets = split.offsets.to_numpy()
+    cuts = ends[offsets - offsets[0]]
+    return np.insert(ids, cuts[1:], end_id), np.diff(cuts) + 1
+
+
 def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Encodes every text, adds ``end_id`` to each, and writes token files below ``path``.
 
@@ -157,14 +190,12 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end, row = word_ids(shared.value), np.array([end_id], np.uint32).tobytes(), 0
+        known, row = word_ids(shared.value), 0
         for batch in batches:
             for part in words.slices(batch):
-                split = [(t.as_buffer().to_pybytes() if t.is_valid else b"").split() for t in part["text"]]
-                known.learn(w for s in split for w in s)
-                texts = [b"".join(map(known.__getitem__, s)) + end for s in split]
-                packed, blocks, at, escaped = pack(np.frombuffer(b"".join(texts), np.uint32).astype(np.uint64))
-                lists = [part["doc_id"].to_pylist(), [len(t) // 4 for t in texts]]
+                ids, lengths = encode_texts(part["text"], known, end_id)
+                packed, blocks, at, escaped = pack(ids.astype(np.uint64))
+                lists = [part["doc_id"].to_pylist(), lengths]
                 columns = [[TaskContext.get().partitionId()], [row], *[[x] for x in lists], [packed.tobytes()]]
                 columns += [[blocks], [at], [escaped.astype(np.int64)]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)

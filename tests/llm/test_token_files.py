@@ -6,10 +6,12 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from propensity.llm import token_files
+from propensity.llm.pieces import Remembered
 
 MODEL = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
 
@@ -62,6 +64,32 @@ def test_words_that_bring_no_new_letters():
             assert np.frombuffer(known[text.encode()], np.uint32).tolist() == ids
 
 
+def test_texts_have_the_tokenizers_ids():
+    texts = pa.array(["not in the slice", None, " Été!!  été*** ÉTÉ\n", "", "\t", "a\u00a0b \u3000 \0 İ!! (word) it's'", None])[1:]
+    model, known = Tokenizer.from_str(MODEL), token_files.word_ids.__wrapped__(MODEL)
+    for part in (texts, texts[:1]):
+        expected = [[*model.encode(t or "", add_special_tokens=False).ids, 1] for t in part.to_pylist()]
+        ids, lengths = token_files.encode_texts(part, known, 1)
+        assert ids.tolist() == sum(expected, [])
+        assert lengths.tolist() == [len(e) for e in expected]
+
+
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    known, asked = token_files.word_ids.__wrapped__(MODEL), []
+    look_up = known.look_up
+    monkeypatch.setattr(known, "look_up", lambda keys: asked.extend(keys) or look_up(keys))
+    token_files.encode_texts(pa.array(["one two one", "two one two"] * 50), known, 1)
+    assert sorted(asked) == [b"one", b"two"]
+
+
+def test_remembered_words_beyond_the_limit():
+    made = []
+    known = Remembered(lambda keys: made.extend(keys) or [k * 2 for k in keys], most=3)
+    for keys in (["a", "b"], ["b", "c", "d", "c"], ["a", "e"], ["e", "f", "a"]):
+        assert known.look_up(keys) == [k * 2 for k in keys]
+    assert len(known) == 3 and made.count("a") == 1
+
+
 def test_files_hold_documents_in_order(spark, tmp_path):
     texts = {3: "one two", 1: None, 2: "", 9: "long words " * 3000, 4: "Tab\tand\nline"}
     rows = [*texts.items(), (3, "one two")]
